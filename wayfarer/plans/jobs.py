@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.operators import analytics, cleaning, labels, model
-from wayfarer.plans.lake import Lake
+from wayfarer.operators import analytics, approx, cleaning, labels, learning, model, quality, timeseries
+from wayfarer.plans.lake import Lake, scratch_root
+from wayfarer.schemas import RAW_TABLES
 
 
 # --- code lists ---------------------------------------------------------------------------
@@ -293,3 +294,152 @@ def star_join_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return analytics.star_join_arrivals(
         lake.fact, lake.ports, lake.airport_dim, lake.countries, lake.states, lake.mode_labels, lake.visa_labels
     )
+
+
+# --- approximate, sampled, time series and learned --------------------------------------
+
+
+def approx_distinct_travellers_by_port(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct admission numbers per port."""
+    return approx.approx_distinct_travellers_by_port(Lake(spark, root).fact_all)
+
+
+def approx_age_quantiles_by_origin(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated age quartiles per citizenship country."""
+    return approx.approx_age_quantiles_by_origin(Lake(spark, root).fact)
+
+
+def approx_stay_quantiles_by_visa(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated stay-length percentiles per visa class."""
+    return approx.approx_stay_quantiles_by_visa(Lake(spark, root).fact_all)
+
+
+def approx_heavy_hitter_ports(spark: SparkSession, root: str) -> DataFrame:
+    """Ports taking at least one percent of arrivals."""
+    return approx.approx_heavy_hitter_ports(Lake(spark, root).fact)
+
+
+SAMPLE_SEED = 2016
+
+
+def stratified_arrival_sample(spark: SparkSession, root: str, seed: int = SAMPLE_SEED) -> DataFrame:
+    """A one-percent sample of fact arrivals within each file month."""
+    return approx.stratified_arrival_sample(Lake(spark, root).fact, seed)
+
+
+def daily_arrivals_by_port(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per port and arrival day."""
+    return timeseries.daily_arrivals_by_port(Lake(spark, root).fact)
+
+
+def rolling_7day_port_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Seven-day moving arrival totals per port."""
+    return timeseries.rolling_7day_port_arrivals(timeseries.daily_arrivals_by_port(Lake(spark, root).fact))
+
+
+def arrival_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a port received unusually many arrivals."""
+    return timeseries.arrival_volume_anomalies(timeseries.daily_arrivals_by_port(Lake(spark, root).fact))
+
+
+def origin_month_over_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly arrivals per citizenship country with the change from the month before."""
+    return timeseries.origin_month_over_month(Lake(spark, root).fact)
+
+
+def temperature_monthly_climatology(spark: SparkSession, root: str) -> DataFrame:
+    """Mean temperature per home-country state and calendar month."""
+    return timeseries.temperature_monthly_climatology(cleaning.us_temperature_readings(Lake(spark, root).temperatures))
+
+
+def temperature_trend_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Warming trend per home-country state in degrees per decade."""
+    return timeseries.temperature_trend_by_state(cleaning.us_temperature_readings(Lake(spark, root).temperatures))
+
+
+def forecast_monthly_port_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Next month's arrivals per port."""
+    return timeseries.forecast_monthly_port_arrivals(Lake(spark, root).fact)
+
+
+def iterative_state_temperature_imputation(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly state temperatures with gaps filled by smoothing until values settle."""
+    scratch_root(spark)
+    readings = cleaning.us_temperature_readings(Lake(spark, root).temperatures)
+    return timeseries.iterative_state_temperature_imputation(spark, readings)
+
+
+def predict_visa_category(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted visa category of held-out arrivals."""
+    return learning.predict_visa_category(Lake(spark, root).fact_all)
+
+
+def predict_stay_length(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted stay length of held-out arrivals."""
+    return learning.predict_stay_length(Lake(spark, root).fact_all)
+
+
+def cluster_origins_by_visa_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Citizenship countries grouped by their visa-category mix."""
+    lake = Lake(spark, root)
+    return learning.cluster_origins_by_visa_mix(analytics.origin_visa_crosstab(lake.fact, lake.countries))
+
+
+# --- quality -------------------------------------------------------------------------------
+
+def _model_tables(lake: Lake) -> dict[str, DataFrame]:
+    return {
+        "immigrations": lake.fact,
+        "airport": lake.airport_dim,
+        "transportation_mode": model.dim_transportation_mode(lake.enums),
+        "country": model.dim_country(lake.countries),
+        "state": model.dim_state(lake.demographics, lake.temperatures),
+        "visa_status": model.dim_visa_status(lake.enums),
+    }
+
+
+def _raw_tables(lake: Lake) -> dict[str, DataFrame]:
+    return {name: lake.table(name) for name in RAW_TABLES}
+
+
+def check_not_empty(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the airport and immigrations tables hold rows."""
+    lake = Lake(spark, root)
+    return quality.check_not_empty({"airport": lake.airport_dim, "immigrations": lake.fact})
+
+
+def check_no_nulls(spark: SparkSession, root: str) -> DataFrame:
+    """Whether airport names and arrival ports are ever missing."""
+    lake = Lake(spark, root)
+    return quality.check_no_nulls([("airport", lake.airport_dim, "airport_name"), ("immigrations", lake.fact, "i94port")])
+
+
+def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
+    """Violations of the declared keys of the model tables."""
+    return quality.check_primary_key(_model_tables(Lake(spark, root)))
+
+
+def check_column_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """Values breaking a declared width or not-null rule of the model tables."""
+    return quality.check_column_constraints(_model_tables(Lake(spark, root)))
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every data-quality check over the model tables."""
+    return quality.quality_report(_model_tables(Lake(spark, root)))
+
+
+def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of each raw table."""
+    return quality.table_row_counts(_raw_tables(Lake(spark, root)))
+
+
+def null_counts_by_column(spark: SparkSession, root: str) -> DataFrame:
+    """Missing values per column of every raw table."""
+    return quality.null_counts_by_column(_raw_tables(Lake(spark, root)))
+
+
+def quarantine_invalid_arrivals_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival records failing each quarantine rule, and those accepted."""
+    lake = Lake(spark, root)
+    return cleaning.quarantine_summary(cleaning.quarantine_reasons(lake.arrivals, lake.ports))
