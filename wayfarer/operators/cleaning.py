@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.functions.dates import day_number_to_date, mmddyyyy, whole_number_text, yyyymmdd
+from wayfarer.functions.names import sanitize_names
 from wayfarer.functions.text import strip_blanks
 from wayfarer.operators.lookup import broadcast_if_bounded
 from wayfarer.schemas import ARRIVAL_NAMES
@@ -203,3 +204,11 @@ def quarantine_summary(checked: DataFrame) -> DataFrame:
     wide = checked.agg(*aggs)
     names = QUARANTINE_RULES + ["accepted"]
     return wide.unpivot([], names, "rule", "rows_failed").select("rule", F.col("rows_failed").cast("bigint"))
+
+
+def sanitize_column_mapping(df: DataFrame) -> DataFrame:
+    """``position, original_name, sanitized_name`` for each column of ``df``; raises when two names collide."""
+    names = df.columns
+    clean = sanitize_names(names)
+    rows = [(i + 1, o, c) for i, (o, c) in enumerate(zip(names, clean))]
+    return df.sparkSession.createDataFrame(rows, "position int, original_name string, sanitized_name string")

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from wayfarer.operators import analytics, approx, cleaning, labels, learning, model, quality, timeseries
 from wayfarer.plans.lake import Lake, scratch_root
 from wayfarer.schemas import RAW_TABLES
+from wayfarer.sources import arrivals as arrivals_source
+from wayfarer.sources.tables import table_path
 
 
 # --- code lists ---------------------------------------------------------------------------
@@ -106,6 +108,11 @@ def late_arrival_records(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.late_arrival_records(Lake(spark, root).arrivals)
 
 
+def read_arrivals_checked(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival records by their 28 declared columns; fails when one is missing."""
+    return arrivals_source.read_arrivals_checked(spark, table_path(root, "arrivals"))
+
+
 def preview_rows(spark: SparkSession, root: str) -> DataFrame:
     """The first five arrival records in a stable order."""
     return cleaning.preview_rows(Lake(spark, root).arrivals)
@@ -438,8 +445,3 @@ def null_counts_by_column(spark: SparkSession, root: str) -> DataFrame:
     """Missing values per column of every raw table."""
     return quality.null_counts_by_column(_raw_tables(Lake(spark, root)))
 
-
-def quarantine_invalid_arrivals_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Arrival records failing each quarantine rule, and those accepted."""
-    lake = Lake(spark, root)
-    return cleaning.quarantine_summary(cleaning.quarantine_reasons(lake.arrivals, lake.ports))

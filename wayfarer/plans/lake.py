@@ -7,7 +7,7 @@ job. Everything stays a lazy DataFrame; nothing is collected.
 
 from __future__ import annotations
 
-import os
+import tempfile
 import uuid
 from functools import cached_property
 
@@ -25,6 +25,9 @@ def scratch_root(spark: SparkSession) -> str:
     never chosen here, only read from the session.
     """
     path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared file system to name; it gets a fresh folder of its own.
+        path = tempfile.mkdtemp(prefix="wayfarer-")
     if not path:
         raise RuntimeError("set spark.checkpoint.dir (a shared folder) before running jobs that write")
     if spark.sparkContext.getCheckpointDir() is None:

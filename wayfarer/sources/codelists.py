@@ -17,7 +17,7 @@ LINE_BREAK = r"\r\n|\r|\n"
 
 def read_code_list_text(spark: SparkSession, path: str) -> DataFrame:
     """Rows of ``list_name, line_no`` (1-based) and ``value`` (the line without its break)."""
-    files = spark.read.option("wholetext", True).text(path)
+    files = spark.read.text(path, wholetext=True)
     body = F.regexp_replace(F.col("value"), r"(\r\n|\r|\n)$", "")
     lines = files.select(
         F.regexp_extract(F.col("_metadata.file_name"), r"^(.*?)(\.[^.]*)?$", 1).alias("list_name"),
