@@ -134,8 +134,8 @@ def origin_visa_association(fact: DataFrame, origin: str = "i94cit") -> DataFram
     )
     chi = F.greatest(F.col("ratio") - 1, F.lit(0.0))
     levels = F.least("origins", "categories") - 1
-    v = F.when(levels >= 1, F.sqrt(chi / levels))
-    return summary.select(F.least(v, F.lit(1.0)).alias("cramers_v"), F.coalesce("pairs", F.lit(0).cast("bigint")).alias("pairs"), "origins", "categories")
+    v = F.when(levels >= 1, F.least(F.sqrt(chi / levels), F.lit(1.0)))
+    return summary.select(v.alias("cramers_v"), F.coalesce("pairs", F.lit(0).cast("bigint")).alias("pairs"), "origins", "categories")
 
 
 def citizenship_residence_pairs(fact: DataFrame) -> DataFrame:

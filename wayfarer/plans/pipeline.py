@@ -176,7 +176,9 @@ def merge_arrival_versions(current: DataFrame | None, delivered: DataFrame) -> D
     """Merge delivered arrival rows into the per-record table, keeping each record's latest version.
 
     The winner has the latest filing date (a missing date is earliest), then a
-    departure over none, then the later departure. ``versions`` counts the
+    departure over none, then the later departure; remaining ties go to the
+    larger month, port, days, filing text, flags (a value over null), so the
+    choice is deterministic. ``versions`` counts the
     distinct rows ever seen for the id (fingerprints of all 28 columns), so
     merging the same rows again changes nothing and merge order does not
     matter. Exact copies collapse map-side before the shuffle on ``cicid``.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wayfarer.plans import pipeline
 from wayfarer.plans.lake import Lake, exists, new_output_dir
 from wayfarer.sources import sinks
-from wayfarer.sources.delimited import read_csv_with_header
+from wayfarer.sources import delimited
 
 
 def convert_code_lists(spark: SparkSession, root: str) -> DataFrame:
@@ -101,4 +101,4 @@ def write_code_list_csv(spark: SparkSession, root: str) -> DataFrame:
     target = new_output_dir(spark, "write_code_list_csv") + "/ports_csv"
     ports = Lake(spark, root).ports.select("airport_code", "city", "state_code")
     sinks.write_csv(ports, target)
-    return read_csv_with_header(spark, target).select(F.col("airport_code"), F.col("city"), F.col("state_code"))
+    return delimited.read_csv_with_header(spark, target).select(F.col("airport_code"), F.col("city"), F.col("state_code"))
