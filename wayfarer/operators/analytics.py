@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.dates import day_number_to_date, mmddyyyy, yyyymmdd
 from wayfarer.operators.cleaning import filled_mode
-from wayfarer.operators.lookup import broadcast_if_bounded
+from wayfarer.operators.lookup import broadcast_each_if_bounded, broadcast_if_bounded
 
 VISA_CATEGORIES = {1: "business", 2: "pleasure", 3: "student"}
 
@@ -343,25 +343,22 @@ def star_join_arrivals(
     size check), so the fact streams through a chain of hash lookups with no
     shuffle.
     """
-    port = broadcast_if_bounded(first_by_line(ports, "airport_code", ["city", "state_code"]).select(
-        F.col("airport_code").alias("_port"), F.col("city").alias("port_city"), F.col("state_code").alias("port_state")))
-    airport = broadcast_if_bounded(
-        airports_dim.groupBy(F.col("airport_code").alias("_ap")).agg(
-            F.min(F.struct(
-                F.col("airport_name").isNull().alias("name_missing"), "airport_name",
-                F.col("airport_type").isNull().alias("type_missing"), "airport_type",
-            )).alias("best")
-        ).select("_ap", F.col("best.airport_name").alias("airport_name"))
-    )
+    port = first_by_line(ports, "airport_code", ["city", "state_code"]).select(
+        F.col("airport_code").alias("_port"), F.col("city").alias("port_city"), F.col("state_code").alias("port_state"))
+    airport = airports_dim.groupBy(F.col("airport_code").alias("_ap")).agg(
+        F.min(F.struct(
+            F.col("airport_name").isNull().alias("name_missing"), "airport_name",
+            F.col("airport_type").isNull().alias("type_missing"), "airport_type",
+        )).alias("best")
+    ).select("_ap", F.col("best.airport_name").alias("airport_name"))
     names = country_names(countries)
-    cit = broadcast_if_bounded(names.select(F.col("country_code").alias("_cit"), F.col("country_name").alias("citizenship")))
-    res = broadcast_if_bounded(names.select(F.col("country_code").alias("_res"), F.col("country_name").alias("residence")))
-    addr = broadcast_if_bounded(first_by_line(states, "state_id", ["state_name"]).select(F.col("state_id").alias("_addr")))
-    bucket = broadcast_if_bounded(
-        first_by_line(states, "state_id", ["state_name"]).select(F.col("state_id").alias("_sid"), F.col("state_name").alias("state_name"))
-    )
-    mode = broadcast_if_bounded(first_by_line(modes_dim, "code", ["transportation_mode"]).select(F.col("code").alias("_mode"), "transportation_mode"))
-    visa = broadcast_if_bounded(first_by_line(visas_dim, "code", ["visa_type"]).select(F.col("code").alias("_visa"), "visa_type"))
+    cit = names.select(F.col("country_code").alias("_cit"), F.col("country_name").alias("citizenship"))
+    res = names.select(F.col("country_code").alias("_res"), F.col("country_name").alias("residence"))
+    addr = first_by_line(states, "state_id", ["state_name"]).select(F.col("state_id").alias("_addr"))
+    bucket = first_by_line(states, "state_id", ["state_name"]).select(F.col("state_id").alias("_sid"), F.col("state_name").alias("state_name"))
+    mode = first_by_line(modes_dim, "code", ["transportation_mode"]).select(F.col("code").alias("_mode"), "transportation_mode")
+    visa = first_by_line(visas_dim, "code", ["visa_type"]).select(F.col("code").alias("_visa"), "visa_type")
+    port, airport, cit, res, addr, bucket, mode, visa = broadcast_each_if_bounded(port, airport, cit, res, addr, bucket, mode, visa)
 
     base = fact.select(
         "cicid",

@@ -7,7 +7,7 @@ stays small however large or skewed a group is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.operators.analytics import stay_days
@@ -43,13 +43,12 @@ def approx_heavy_hitter_ports(fact: DataFrame, share: float = 0.01) -> DataFrame
 
     Port codes form a bounded domain, so map-side partial counts per port are
     already a small summary; the counts are exact, which meets any error bound.
-    The total comes from the same per-port table, without a second scan.
+    The per-port table is cached and the total is summed from it, so the fact
+    is read once.
     """
-    per_port = fact.groupBy("i94port").agg(F.count("*").alias("n"))
-    total = F.sum("n").over(Window.partitionBy())
-    return per_port.withColumn("_total", total).where(F.col("n") >= F.col("_total") * share).select(
-        "i94port", F.col("n").cast("double").alias("est_arrivals")
-    )
+    per_port = fact.groupBy("i94port").agg(F.count("*").alias("n")).cache()
+    total = per_port.agg(F.sum("n")).first()[0] or 0
+    return per_port.where(F.col("n") >= F.lit(total * share)).select("i94port", F.col("n").cast("double").alias("est_arrivals"))
 
 
 def stratified_arrival_sample(fact: DataFrame, seed: int, fraction: float = 0.01) -> DataFrame:

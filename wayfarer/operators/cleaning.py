@@ -159,10 +159,12 @@ def row_fingerprint(cols: list[str]) -> Column:
 def repeated_arrival_records(arrivals: DataFrame) -> DataFrame:
     """Record ids delivered more than once: ``rows``, ``distinct_rows`` and ``copies_only``.
 
-    Rows are hash-partitioned once by ``cicid``; the per-version count and the
-    per-id count both reuse that partitioning, so the raw rows shuffle once.
+    First each distinct row is counted (hashed on all columns, so even an id
+    with very many versions spreads over tasks, and exact copies collapse
+    map-side), then the versions of each id are summed, again with map-side
+    partial aggregation. No group is ever gathered into one task.
     """
-    keyed = arrivals.withColumn("cicid", F.col("cicid").cast("bigint")).repartition("cicid")
+    keyed = arrivals.withColumn("cicid", F.col("cicid").cast("bigint"))
     versions = keyed.groupBy(*ARRIVAL_NAMES).agg(F.count("*").alias("n"))
     per_id = versions.groupBy("cicid").agg(F.sum("n").alias("rows"), F.count("*").alias("distinct_rows"))
     return per_id.where(F.col("rows") > 1).select(

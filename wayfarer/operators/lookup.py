@@ -11,6 +11,8 @@ skewed partitions.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,26 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 500_000
 
 
+# Row counts already measured in this process, keyed by the lookup's plan and
+# the exact files it reads. Rewritten data gets new file names, so a key never
+# outlives the data it describes.
+_measured: dict[tuple[int, tuple[str, ...], int], int] = {}
+
+
+def bounded_rows(df: DataFrame, max_rows: int) -> int:
+    """The rows of ``df``, counted up to ``max_rows + 1``; remembered per plan and input files."""
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    if key not in _measured:
+        _measured[key] = df.limit(max_rows + 1).count()
+    return _measured[key]
+
+
 def broadcast_if_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` itself."""
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    return F.broadcast(df) if bounded_rows(df, max_rows) <= max_rows else df
+
+
+def broadcast_each_if_bounded(*dfs: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> list[DataFrame]:
+    """``broadcast_if_bounded`` for several independent lookups, their size checks run as concurrent jobs."""
+    with ThreadPoolExecutor(max_workers=max(1, len(dfs))) as pool:
+        return list(pool.map(lambda df: broadcast_if_bounded(df, max_rows), dfs))

@@ -8,6 +8,8 @@ second pass over the data.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,18 @@ def write_counted(df: DataFrame, path: str, name: str) -> int:
     return int(obs.get["rows"])
 
 
+def write_all(frames: dict[str, DataFrame], target: str, workers: int = 8) -> dict[str, int]:
+    """Write each frame to ``target/<name>`` as concurrent Spark jobs; return the rows written per name.
+
+    The writes are independent, so submitting them together lets the
+    scheduler run their tasks side by side instead of leaving cores idle
+    between small jobs.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(frames)))) as pool:
+        futures = {name: pool.submit(write_counted, df, f"{target}/{name}", name) for name, df in frames.items()}
+        return {name: fut.result() for name, fut in futures.items()}
+
+
 def counts_frame(spark: SparkSession, key: str, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame([(k, int(v)) for k, v in counts.items()], f"{key} string, rows bigint")
 
@@ -55,9 +69,9 @@ def convert_code_lists(spark: SparkSession, lines: DataFrame, target: str) -> Da
     Writes ``target/<list>`` for each list and ``target/rejected``; returns per
     list the parsed, rejected, blank and header line counts.
     """
-    for name, df in parsed_code_lists(lines).items():
-        write_parquet_overwrite(df, f"{target}/{name}")
-    write_parquet_overwrite(labels.reject_malformed_labels(lines), f"{target}/rejected")
+    outputs = dict(parsed_code_lists(lines))
+    outputs["rejected"] = labels.reject_malformed_labels(lines)
+    write_all(outputs, target)
     return labels.line_kind_counts(lines, CODE_LISTS)
 
 
@@ -76,7 +90,7 @@ def stage_sources(spark: SparkSession, lake: Lake, target: str) -> DataFrame:
         "airport_codes": lake.airports,
         **lists,
     }
-    counts = {name: write_counted(frames[name], f"{target}/{name}", name) for name in STAGING_DATASETS}
+    counts = write_all({name: frames[name] for name in STAGING_DATASETS}, target)
     return counts_frame(spark, "dataset", counts)
 
 
@@ -103,12 +117,10 @@ def load_star_schema(spark: SparkSession, staged_root: str, target: str, namespa
     ``namespace.<table>``. Returns ``table_name, rows``.
     """
     catalog.create_namespace(spark, namespace, f"{target}/_{namespace}")
-    counts = {}
-    for name, df in build_model_tables(spark, staged_root).items():
-        path = f"{target}/{name}"
-        counts[name] = write_counted(df, path, name)
+    counts = write_all(build_model_tables(spark, staged_root), target)
+    for name in counts:
         catalog.drop_table_if_exists(spark, namespace, name)
-        spark.sql(f"CREATE TABLE {catalog.quote(namespace)}.{catalog.quote(name)} USING parquet LOCATION '{path}'")
+        spark.sql(f"CREATE TABLE {catalog.quote(namespace)}.{catalog.quote(name)} USING parquet LOCATION '{target}/{name}'")
     return counts_frame(spark, "table_name", counts)
 
 
@@ -147,12 +159,9 @@ def monthly_partition_refresh(spark: SparkSession, lake: Lake, target: str, mont
 
 # --- merging corrected arrival records ------------------------------------------------------
 
-UPSERT_COLUMNS = "cicid bigint, versions bigint, i94mon int, i94port string, arrdate bigint, depdate bigint, dtadfile string, entdepd string, matflag string"
-
-
-def _versions(arrivals: DataFrame) -> DataFrame:
-    """One row per record id: the winning version's fields, its ordering key, and the set of version fingerprints."""
-    ranked = arrivals.select(
+def _version_rows(arrivals: DataFrame) -> DataFrame:
+    """Each delivered row as ``cicid``, its fingerprint ``fp`` and ``v``: ordering key, then output fields."""
+    return arrivals.select(
         F.col("cicid").cast("bigint").alias("cicid"),
         row_fingerprint(ARRIVAL_NAMES).alias("fp"),
         F.struct(
@@ -166,38 +175,45 @@ def _versions(arrivals: DataFrame) -> DataFrame:
             F.col("dtadfile"),
             F.col("entdepd"),
             F.col("matflag"),
-            row_fingerprint(ARRIVAL_NAMES).alias("k_fp"),
         ).alias("v"),
     )
-    return ranked.groupBy("cicid").agg(F.max("v").alias("best"), F.array_sort(F.collect_set("fp")).alias("fps"))
 
 
-def merge_arrival_versions(current: DataFrame | None, delivered: DataFrame) -> DataFrame:
-    """Merge delivered arrival rows into the per-record table, keeping each record's latest version.
+def merge_arrival_versions(
+    current: tuple[DataFrame, DataFrame] | None, delivered: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Merge delivered arrival rows into the per-record state: ``(winners, versions)``.
+
+    ``winners`` holds one row per record id with its latest version: the
+    latest filing date (a missing date is earliest), then a departure over
+    none, then the later departure; remaining ties go to the larger month,
+    port, days, filing text and flags (a value over null), so the choice is
+    deterministic. ``versions`` holds each distinct (record id, row
+    fingerprint) pair ever delivered, so merging the same rows again changes
+    nothing and merge order does not matter.
 
-    The winner has the latest filing date (a missing date is earliest), then a
-    departure over none, then the later departure; remaining ties go to the
-    larger month, port, days, filing text, flags (a value over null), so the
-    choice is deterministic. ``versions`` counts the
-    distinct rows ever seen for the id (fingerprints of all 28 columns), so
-    merging the same rows again changes nothing and merge order does not
-    matter. Exact copies collapse map-side before the shuffle on ``cicid``.
+    Both are plain aggregations: the winner is a ``max`` that combines
+    map-side, and the version pairs are a ``distinct`` hashed on id and
+    fingerprint, so a record id with very many rows never lands whole in one
+    task and no per-id list is built.
     """
-    incoming = _versions(delivered)
+    rows = _version_rows(delivered)
+    winners = rows.groupBy("cicid").agg(F.max("v").alias("best"))
+    versions = rows.select("cicid", "fp").distinct()
     if current is not None:
-        incoming = incoming.unionByName(current.select("cicid", "best", "fps"))
-        incoming = incoming.groupBy("cicid").agg(
-            F.max("best").alias("best"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("fps")))).alias("fps")
-        )
-    return incoming
+        old_winners, old_versions = current
+        winners = winners.unionByName(old_winners).groupBy("cicid").agg(F.max("best").alias("best"))
+        versions = versions.unionByName(old_versions).distinct()
+    return winners, versions
 
 
-def upsert_view(merged: DataFrame) -> DataFrame:
+def upsert_view(winners: DataFrame, versions: DataFrame) -> DataFrame:
     """The readable merged table: ``cicid, versions`` and the winning version's fields."""
+    counts = versions.groupBy("cicid").agg(F.count("*").cast("bigint").alias("versions"))
     b = "best."
-    return merged.select(
+    return winners.join(counts, "cicid").select(
         "cicid",
-        F.size("fps").cast("bigint").alias("versions"),
+        "versions",
         F.col(b + "i94mon").alias("i94mon"),
         F.col(b + "i94port").alias("i94port"),
         F.col(b + "arrdate").alias("arrdate"),
@@ -211,14 +227,18 @@ def upsert_view(merged: DataFrame) -> DataFrame:
 def upsert_arrivals(spark: SparkSession, delivered: DataFrame, table_path: str, exists: bool) -> DataFrame:
     """Merge ``delivered`` rows into the merged table stored at ``table_path`` and rewrite it.
 
-    The merge result is checkpointed to the shared checkpoint folder before the
-    table is replaced, so the new files never depend on the files being
-    overwritten and a lost executor recomputes from the checkpoint.
+    The table is two datasets, ``winners`` and ``versions``. When it already
+    exists, the merge result is checkpointed to the shared checkpoint folder
+    before the old files are replaced, so the new files never depend on the
+    files being overwritten and a lost executor recomputes from the
+    checkpoint.
     """
-    current = spark.read.parquet(table_path) if exists else None
-    merged = merge_arrival_versions(current, delivered).checkpoint(eager=True)
-    write_parquet_overwrite(merged, table_path)
-    return upsert_view(spark.read.parquet(table_path))
+    current = (spark.read.parquet(f"{table_path}/winners"), spark.read.parquet(f"{table_path}/versions")) if exists else None
+    winners, versions = merge_arrival_versions(current, delivered)
+    if exists:
+        winners, versions = winners.checkpoint(eager=True), versions.checkpoint(eager=True)
+    write_all({"winners": winners, "versions": versions}, table_path)
+    return upsert_view(spark.read.parquet(f"{table_path}/winners"), spark.read.parquet(f"{table_path}/versions"))
 
 
 # --- appending into a typed table --------------------------------------------------------------
@@ -292,11 +312,12 @@ def drop_staging_tables(spark: SparkSession, staged_root: str, namespace: str =
 def quarantine_invalid_arrivals(spark: SparkSession, lake: Lake, target: str) -> DataFrame:
     """Split arrival records into ``target/accepted`` and ``target/quarantined`` (with reasons).
 
-    Each record is checked once; the checked records are written to a
-    checkpoint so both outputs and the summary read the same rows without
-    recomputing the checks. Returns ``rule, rows_failed`` plus 'accepted'.
+    Checking is a narrow pass over the records (one broadcast lookup of the
+    port list), so each output recomputes it rather than materializing an
+    extra copy. Returns ``rule, rows_failed`` plus 'accepted', counted from the
+    written outputs.
     """
-    checked = cleaning.quarantine_reasons(lake.arrivals, lake.ports).checkpoint(eager=True)
-    write_parquet_overwrite(checked.where(F.size("reasons") == 0).drop("reasons"), f"{target}/accepted")
-    write_parquet_overwrite(checked.where(F.size("reasons") > 0), f"{target}/quarantined")
-    return cleaning.quarantine_summary(spark.read.parquet(f"{target}/accepted").withColumn("reasons", F.array().cast("array<string>")).unionByName(spark.read.parquet(f"{target}/quarantined")))
+    checked = cleaning.quarantine_reasons(lake.arrivals, lake.ports)
+    write_all({"accepted": checked.where(F.size("reasons") == 0).drop("reasons"), "quarantined": checked.where(F.size("reasons") > 0)}, target)
+    accepted = spark.read.parquet(f"{target}/accepted").withColumn("reasons", F.array().cast("array<string>"))
+    return cleaning.quarantine_summary(accepted.unionByName(spark.read.parquet(f"{target}/quarantined")))
