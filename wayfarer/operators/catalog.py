@@ -57,3 +57,15 @@ def insert_select(spark: SparkSession, df: DataFrame, table: str, columns: list[
     cols = ", ".join(quote(c) for c in columns)
     spark.sql(f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {view}")
     spark.catalog.dropTempView(view)
+
+
+def drop_model_table(spark: SparkSession, namespace: str, name: str) -> None:
+    """Drop a model table if present; its rows go with it unless it was created over external files."""
+    spark.sql(f"DROP TABLE IF EXISTS {quote(namespace)}.{quote(name)}")
+
+
+def create_model_tables(spark: SparkSession, namespace: str, root: str, ddl: dict[str, str]) -> None:
+    """Create each typed model table of ``ddl`` under ``root/<name>`` if it is absent."""
+    create_namespace(spark, namespace, f"{root}/_{namespace}")
+    for name, columns in ddl.items():
+        create_model_table(spark, namespace, name, columns, f"{root}/{name}")

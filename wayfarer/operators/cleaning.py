@@ -13,6 +13,7 @@ from wayfarer.functions.dates import day_number_to_date, mmddyyyy, whole_number_
 from wayfarer.functions.names import sanitize_names
 from wayfarer.functions.text import strip_blanks
 from wayfarer.operators.lookup import broadcast_if_bounded
+from wayfarer.operators.relational import drop_missing_codes, filter_equals, filter_is_null
 from wayfarer.schemas import ARRIVAL_NAMES
 
 HOME_COUNTRY = "United States"
@@ -48,17 +49,17 @@ def unlisted_port_arrivals(arrivals: DataFrame, ports: DataFrame) -> DataFrame:
 
 def drop_missing_port_codes(arrivals: DataFrame) -> DataFrame:
     """``cicid, i94mon, i94port`` of records with a port code (empty or unlisted codes kept)."""
-    return arrivals.where(F.col("i94port").isNotNull()).select("cicid", "i94mon", "i94port")
+    return drop_missing_codes(arrivals, ["i94port"]).select("cicid", "i94mon", "i94port")
 
 
 def arrivals_missing_port(arrivals: DataFrame) -> DataFrame:
     """``cicid, i94mon, arrdate`` of records with a null port (an empty string is not null)."""
-    return arrivals.where(F.col("i94port").isNull()).select("cicid", "i94mon", "arrdate")
+    return filter_is_null(arrivals, "i94port").select("cicid", "i94mon", "arrdate")
 
 
 def us_temperature_readings(temperatures: DataFrame, country: str = HOME_COUNTRY) -> DataFrame:
     """Readings whose ``Country`` equals ``country`` exactly (case and padding matter)."""
-    return temperatures.where(F.col("Country") == F.lit(country))
+    return filter_equals(temperatures, "Country", country)
 
 
 def bucket_unknown_states(rows: DataFrame, states: DataFrame) -> DataFrame:

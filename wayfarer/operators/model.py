@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wayfarer.functions.dates import whole_number_text
 from wayfarer.operators.cleaning import HOME_COUNTRY, strict_number, us_temperature_readings
 from wayfarer.operators.lookup import broadcast_if_bounded
+from wayfarer.operators.relational import filter_equals, project_rename
 from wayfarer.schemas import FACT_COLUMNS, FACT_LOADED
 
 
@@ -62,14 +63,11 @@ def dim_airport(ports: DataFrame, airports: DataFrame, country: str = "US") -> D
     broadcast; the airport table, which grows with the data, is only scanned.
     """
     port_side = broadcast_if_bounded(ports.select("airport_code", "city", "state_code"))
-    home = airports.where(F.col("iso_country") == F.lit(country)).select("iata_code", "name", "type")
+    home = filter_equals(airports, "iso_country", country).select("iata_code", "name", "type")
     joined = home.join(port_side, home["iata_code"] == port_side["airport_code"], "inner")
-    return joined.select(
-        F.col("iata_code").alias("airport_code"),
-        "city",
-        "state_code",
-        F.col("name").alias("airport_name"),
-        F.col("type").alias("airport_type"),
+    return project_rename(
+        joined,
+        {"iata_code": "airport_code", "city": "city", "state_code": "state_code", "name": "airport_name", "type": "airport_type"},
     )
 
 

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfarer.operators.relational import count_nulls, count_rows
 from wayfarer.schemas import MODEL_KEYS, MODEL_NOT_NULL, MODEL_WIDTHS
 
 REPORT_SCHEMA = "check_name string, table_name string, column_name string, observed bigint, passed boolean"
@@ -131,7 +132,7 @@ def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """``table_name, rows`` for every table, repeated rows included."""
-    parts = [df.agg(F.count("*").cast("bigint").alias("rows")).select(F.lit(name).alias("table_name"), "rows") for name, df in tables.items()]
+    parts = [count_rows(df).select(F.lit(name).alias("table_name"), "rows") for name, df in tables.items()]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -139,8 +140,9 @@ def null_counts_by_column(tables: dict[str, DataFrame]) -> DataFrame:
     """``table_name, column_name, nulls`` for every column of every table, one scan per table."""
     parts = []
     for name, df in tables.items():
-        wide = df.agg(*[F.count_if(F.col(f"`{c}`").isNull()).cast("bigint").alias(f"c{i}") for i, c in enumerate(df.columns)])
-        stacked = wide.unpivot([], [f"c{i}" for i in range(len(df.columns))], "_pos", "nulls")
+        positional = df.toDF(*[f"c{i}" for i in range(len(df.columns))])
+        wide = count_nulls(positional, positional.columns)
+        stacked = wide.unpivot([], positional.columns, "_pos", "nulls")
         names = F.element_at(F.array(*[F.lit(c) for c in df.columns]), F.substring("_pos", 2, 10).cast("int") + 1)
         parts.append(stacked.select(F.lit(name).alias("table_name"), names.alias("column_name"), "nulls"))
     return reduce(DataFrame.unionByName, parts)

@@ -250,8 +250,8 @@ def insert_select_append(spark: SparkSession, fact: DataFrame, target: str, name
     null_visatype`` read back from the table.
     """
     catalog.create_namespace(spark, namespace, f"{target}/_{namespace}")
-    catalog.drop_table_if_exists(spark, namespace, "immigrations")
-    catalog.create_model_table(spark, namespace, "immigrations", MODEL_DDL["immigrations"], f"{target}/immigrations")
+    catalog.drop_model_table(spark, namespace, "immigrations")
+    catalog.create_model_tables(spark, namespace, target, {"immigrations": MODEL_DDL["immigrations"]})
     for _ in range(times):
         catalog.insert_select(spark, fact, f"{namespace}.immigrations", FACT_LOADED)
     table = spark.table(f"{namespace}.immigrations")
