@@ -115,17 +115,20 @@ def origin_visa_association(fact: DataFrame, origin: str = "i94cit") -> DataFram
     """Cramer's V between origin and visa category, with the pair, origin and category counts.
 
     ``V = sqrt(max(0, sum(n_ij^2 / (r_i * c_j)) - 1) / (min(r, c) - 1))``, null
-    when either side has a single level. Margins are taken over the cell
-    table, which has one row per (origin, category).
+    when either side has a single level. The fact is scanned once; margins
+    are windows over the cell table, which has one row per (origin,
+    category).
     """
     cells = (
         fact.where(F.col(origin).isNotNull() & F.col("i94visa").isNotNull())
         .groupBy(origin, "i94visa")
         .agg(F.count("*").alias("n"))
     )
-    rows = cells.groupBy(origin).agg(F.sum("n").alias("row_total"))
-    cols = cells.groupBy("i94visa").agg(F.sum("n").alias("col_total"))
-    framed = cells.join(rows, origin).join(cols, "i94visa")
+    framed = cells.select(
+        origin, "i94visa", "n",
+        F.sum("n").over(Window.partitionBy(origin)).alias("row_total"),
+        F.sum("n").over(Window.partitionBy("i94visa")).alias("col_total"),
+    )
     summary = framed.agg(
         F.sum(F.col("n") * F.col("n") / (F.col("row_total") * F.col("col_total"))).alias("ratio"),
         F.sum("n").cast("bigint").alias("pairs"),

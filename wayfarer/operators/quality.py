@@ -19,26 +19,32 @@ from wayfarer.schemas import MODEL_KEYS, MODEL_NOT_NULL, MODEL_WIDTHS
 REPORT_SCHEMA = "check_name string, table_name string, column_name string, observed bigint, passed boolean"
 
 
+def _lookup(key, pairs: dict[str, object]):
+    """``pairs[key]`` as a column expression (a literal map lookup)."""
+    items = []
+    for k, v in pairs.items():
+        items += [F.lit(k), F.lit(v)]
+    return F.create_map(*items)[key]
+
+
 def _report(wide: DataFrame, specs: list[tuple[str, str, str | None, str, str]]) -> DataFrame:
-    """Turn one wide aggregate row into report rows.
+    """Turn one wide aggregate row into report rows, evaluating the aggregate once.
 
     ``specs`` holds (alias, check_name, column_name, table_name, pass_rule);
     ``pass_rule`` is 'zero' (observed must be 0) or 'positive' (above 0).
     """
-    rows = []
-    for alias, check, column, table, rule in specs:
-        observed = F.coalesce(F.col(alias), F.lit(0)).cast("bigint")
-        passed = observed == 0 if rule == "zero" else observed > 0
-        rows.append(
-            wide.select(
-                F.lit(check).alias("check_name"),
-                F.lit(table).alias("table_name"),
-                F.lit(column).cast("string").alias("column_name"),
-                observed.alias("observed"),
-                passed.alias("passed"),
-            )
-        )
-    return reduce(DataFrame.unionByName, rows)
+    aliases = [s[0] for s in specs]
+    long = wide.select([F.col(a).cast("bigint").alias(a) for a in aliases]).unpivot([], aliases, "_alias", "observed")
+    key = F.col("_alias")
+    observed = F.coalesce(F.col("observed"), F.lit(0).cast("bigint"))
+    rule = _lookup(key, {a: r for a, _, _, _, r in specs})
+    return long.select(
+        _lookup(key, {a: c for a, c, _, _, _ in specs}).alias("check_name"),
+        _lookup(key, {a: t for a, _, _, t, _ in specs}).alias("table_name"),
+        _lookup(key, {a: col for a, _, col, _, _ in specs}).cast("string").alias("column_name"),
+        observed.alias("observed"),
+        F.when(rule == "zero", observed == 0).otherwise(observed > 0).alias("passed"),
+    )
 
 
 def check_not_empty(tables: dict[str, DataFrame]) -> DataFrame:
@@ -84,32 +90,35 @@ def check_column_constraints(
 ) -> DataFrame:
     """One row per width or not-null rule: ``table_name, column_name, rule, observed, passed``.
 
-    All rules of a table are evaluated in one aggregation over it.
+    All rules of a table are evaluated in one aggregation over it, which is
+    then unpivoted into one row per rule.
     """
     parts = []
     for table, df in tables.items():
-        aggs, specs = [], []
+        aggs, specs = [], {}
         for t, column, width in widths:
             if t == table:
                 alias = f"w_{column}"
-                aggs.append(F.count_if(F.length(F.col(column)) > width).alias(alias))
-                specs.append((alias, column, f"max_length_{width}"))
+                aggs.append(F.count_if(F.length(F.col(column)) > width).cast("bigint").alias(alias))
+                specs[alias] = (column, f"max_length_{width}")
         for t, column in not_null:
             if t == table:
                 alias = f"n_{column}"
-                aggs.append(F.count_if(F.col(column).isNull()).alias(alias))
-                specs.append((alias, column, "not_null"))
+                aggs.append(F.count_if(F.col(column).isNull()).cast("bigint").alias(alias))
+                specs[alias] = (column, "not_null")
         if not aggs:
             continue
-        wide = df.agg(*aggs)
-        for alias, column, rule in specs:
-            observed = F.col(alias).cast("bigint")
-            parts.append(
-                wide.select(
-                    F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(rule).alias("rule"),
-                    observed.alias("observed"), (observed == 0).alias("passed"),
-                )
+        long = df.agg(*aggs).unpivot([], list(specs), "_alias", "observed")
+        key = F.col("_alias")
+        parts.append(
+            long.select(
+                F.lit(table).alias("table_name"),
+                _lookup(key, {a: c for a, (c, _) in specs.items()}).alias("column_name"),
+                _lookup(key, {a: r for a, (_, r) in specs.items()}).alias("rule"),
+                "observed",
+                (F.col("observed") == 0).alias("passed"),
             )
+        )
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -31,22 +31,22 @@ def arrival_volume_anomalies(daily: DataFrame, year: int = 2016, sigmas: float =
     """Days of ``year`` on which a port's arrivals exceed its mean + ``sigmas`` standard deviations.
 
     Mean and population deviation are over every day of the year, days without
-    arrivals counting 0. They come from sums over the days that have arrivals,
-    so no zero rows are generated.
+    arrivals counting 0. They come from sums over the days that have arrivals
+    (a window over each port's at most 366 daily rows), so no zero rows are
+    generated and the daily counts are computed once.
     """
     first, last = datetime.date(year, 1, 1), datetime.date(year, 12, 31)
     n_days = (last - first).days + 1
     in_year = daily.where(F.col("arrival_date").between(F.lit(first), F.lit(last)))
-    stats = in_year.groupBy("i94port").agg(F.sum("arrivals").alias("s"), F.sum(F.col("arrivals") * F.col("arrivals")).alias("ss"))
-    stats = stats.select(
-        "i94port",
-        (F.col("s") / n_days).alias("mean"),
-        F.sqrt(F.greatest(F.col("ss") / n_days - (F.col("s") / n_days) ** 2, F.lit(0.0))).alias("stddev"),
-    )
-    joined = in_year.join(stats, "i94port")
-    return joined.where(F.col("arrivals") > F.col("mean") + sigmas * F.col("stddev")).select(
-        "i94port", "arrival_date", "arrivals", "mean", "stddev"
+    port = Window.partitionBy("i94port")
+    s = F.sum("arrivals").over(port)
+    ss = F.sum(F.col("arrivals") * F.col("arrivals")).over(port)
+    stats = in_year.select(
+        "i94port", "arrival_date", "arrivals",
+        (s / n_days).alias("mean"),
+        F.sqrt(F.greatest(ss / n_days - (s / n_days) ** 2, F.lit(0.0))).alias("stddev"),
     )
+    return stats.where(F.col("arrivals") > F.col("mean") + sigmas * F.col("stddev"))
 
 
 def origin_month_over_month(fact: DataFrame, year: int = 2016) -> DataFrame:
