@@ -6,8 +6,6 @@ import math
 import random
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from wayfarer.operators import analytics, approx, timeseries
 
 
@@ -130,4 +128,3 @@ def test_plan_has_no_python_udf(spark):
     df = fact(spark, [{"i94port": "P", "i94mon": 1, "i94yr": 2016}])
     plan = analytics.top_ports_per_month(df)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert F is not None

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from wayfarer.operators import model
-from wayfarer.schemas import ARRIVAL_SCHEMA
 from tests.test_cleaning import arrivals
 
 

@@ -388,3 +388,46 @@ def star_join_arrivals(
         "cicid", "arrival_date", "port_city", "port_state", "airport_name", "citizenship", "residence",
         "state_name", "transportation_mode", "visa_type",
     )
+
+
+def arrivals_by_airline_month(fact_all: DataFrame) -> DataFrame:
+    """Monthly air arrivals per airline and each airline's share of the month's named-airline air arrivals."""
+    air = fact_all.where((F.col("i94mode") == 1) & F.col("airline").isNotNull())
+    cells = air.groupBy("i94yr", "i94mon", "airline").agg(F.count("*").alias("arrivals"))
+    month_total = F.sum("arrivals").over(Window.partitionBy("i94yr", "i94mon"))
+    return cells.select("i94yr", "i94mon", "airline", "arrivals", (F.col("arrivals") / month_total).alias("share"))
+
+
+def origin_port_flows(fact: DataFrame) -> DataFrame:
+    """Arrivals per citizenship country and port of entry, with the port's share of the country's arrivals."""
+    cells = fact.where(F.col("i94cit").isNotNull()).groupBy("i94cit", "i94port").agg(F.count("*").alias("arrivals"))
+    total = F.sum("arrivals").over(Window.partitionBy("i94cit"))
+    return cells.select("i94cit", "i94port", "arrivals", (F.col("arrivals") / total).alias("share"))
+
+
+def overstay_days_by_visa(staged: DataFrame) -> DataFrame:
+    """Per visa class: records with both a departure and an admitted-until date, overstays, and days overstayed.
+
+    ``median_days_over`` is the exact median of days past the admitted-until
+    date among overstays (the smallest d with at least half of them at most
+    d), found from a per-day histogram; ``max_days_over`` is the largest.
+    """
+    dated = staged.select(
+        "visatype",
+        F.datediff(day_number_to_date(F.col("depdate")), mmddyyyy(F.col("dtaddto"))).alias("over"),
+    ).where(F.col("over").isNotNull())
+    hist = dated.groupBy("visatype", "over").agg(F.count("*").alias("n"))
+    late = F.col("over") > 0
+    w = Window.partitionBy("visatype").orderBy("over").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    staged_hist = hist.select(
+        "visatype", "over", "n",
+        F.sum(F.when(late, F.col("n")).otherwise(0)).over(w).alias("late_below"),
+        F.sum(F.when(late, F.col("n")).otherwise(0)).over(Window.partitionBy("visatype")).alias("late_total"),
+    )
+    out = staged_hist.groupBy("visatype").agg(
+        F.sum("n").cast("bigint").alias("checked"),
+        F.sum(F.when(late, F.col("n")).otherwise(0)).cast("bigint").alias("overstays"),
+        F.min(F.when(late & (F.col("late_below") * 2 >= F.col("late_total")), F.col("over"))).cast("int").alias("median_days_over"),
+        F.max(F.when(late, F.col("over"))).cast("int").alias("max_days_over"),
+    )
+    return out.select("visatype", "checked", "overstays", (F.col("overstays") / F.col("checked")).alias("overstay_rate"), "median_days_over", "max_days_over")

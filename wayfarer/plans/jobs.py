@@ -8,7 +8,6 @@ and ``catalog``; streaming jobs in ``wayfarer.streaming``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wayfarer.operators import analytics, approx, cleaning, labels, learning, model, quality, timeseries
 from wayfarer.plans.lake import Lake, scratch_root
@@ -445,3 +444,18 @@ def null_counts_by_column(spark: SparkSession, root: str) -> DataFrame:
     """Missing values per column of every raw table."""
     return quality.null_counts_by_column(_raw_tables(Lake(spark, root)))
 
+
+
+def arrivals_by_airline_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly air arrivals per airline with its share of the month."""
+    return analytics.arrivals_by_airline_month(Lake(spark, root).fact_all)
+
+
+def origin_port_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per citizenship country and port, with the port's share of the country."""
+    return analytics.origin_port_flows(Lake(spark, root).fact)
+
+
+def overstay_days_by_visa(spark: SparkSession, root: str) -> DataFrame:
+    """Overstay rate and days overstayed per visa class."""
+    return analytics.overstay_days_by_visa(Lake(spark, root).staged)
