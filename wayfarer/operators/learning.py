@@ -48,11 +48,15 @@ def predict_visa_category(fact_all: DataFrame, seed: int = 7) -> DataFrame:
     """Train on records whose id is not a multiple of 5, predict the visa category of the rest.
 
     Inputs are origin, residence, age, gender, port, mode and stay, never the
-    visa class. Returns ``cicid, i94visa`` (actual) and ``predicted`` (1, 2 or 3).
+    visa class. The model learns from rows whose category is 1, 2 or 3 and
+    scores every held-out row with a category. Returns ``cicid, i94visa``
+    (actual) and ``predicted`` (1, 2 or 3).
     """
-    rows = trip_features(fact_all).where(F.col("i94visa").isin(1, 2, 3))
-    train = rows.where(~is_holdout(F.col("cicid"))).withColumn("label", (F.col("i94visa") - 1).cast("double"))
-    test = rows.where(is_holdout(F.col("cicid")))
+    rows = trip_features(fact_all)
+    train = rows.where(~is_holdout(F.col("cicid")) & F.col("i94visa").isin(1, 2, 3)).withColumn(
+        "label", (F.col("i94visa") - 1).cast("double")
+    )
+    test = rows.where(is_holdout(F.col("cicid")) & F.col("i94visa").isNotNull())
     forest = RandomForestClassifier(
         featuresCol="features", labelCol="label", numTrees=20, maxDepth=8, maxBins=1024, seed=seed, subsamplingRate=0.8
     )
