@@ -153,20 +153,28 @@ def late_arrival_records(arrivals: DataFrame, late_days: int = LATE_FILING_DAYS)
 
 
 def row_fingerprint(cols: list[str]) -> Column:
-    """A 64-bit hash of the given columns that tells a null apart from any value."""
-    return F.xxhash64(*[F.col(c).isNull() for c in cols], *[F.col(c) for c in cols])
+    """A 96-bit fingerprint of the given columns (64-bit xxHash and 32-bit Murmur3) that tells a null apart from any value.
+
+    Fingerprints stand in for whole rows when counting distinct versions of
+    one record id; two different versions of the same id would have to
+    collide on both hashes (odds about 2^-96 per pair) to be counted once.
+    """
+    parts = [*[F.col(c).isNull() for c in cols], *[F.col(c) for c in cols]]
+    return F.struct(F.xxhash64(*parts).alias("h64"), F.hash(*parts).alias("h32"))
 
 
 def repeated_arrival_records(arrivals: DataFrame) -> DataFrame:
     """Record ids delivered more than once: ``rows``, ``distinct_rows`` and ``copies_only``.
 
-    First each distinct row is counted (hashed on all columns, so even an id
-    with very many versions spreads over tasks, and exact copies collapse
-    map-side), then the versions of each id are summed, again with map-side
-    partial aggregation. No group is ever gathered into one task.
+    Each row is reduced to its id and a fingerprint of all 28 columns, so only
+    a few bytes per row are shuffled. Rows are first counted per (id,
+    fingerprint), which spreads even an id with very many versions over tasks
+    and collapses exact copies map-side; then the versions of each id are
+    summed, again with map-side partial aggregation. No group is ever gathered
+    into one task.
     """
-    keyed = arrivals.withColumn("cicid", F.col("cicid").cast("bigint"))
-    versions = keyed.groupBy(*ARRIVAL_NAMES).agg(F.count("*").alias("n"))
+    keyed = arrivals.select(F.col("cicid").cast("bigint").alias("cicid"), row_fingerprint(ARRIVAL_NAMES).alias("fp"))
+    versions = keyed.groupBy("cicid", "fp").agg(F.count("*").alias("n"))
     per_id = versions.groupBy("cicid").agg(F.sum("n").alias("rows"), F.count("*").alias("distinct_rows"))
     return per_id.where(F.col("rows") > 1).select(
         "cicid", F.col("rows").cast("bigint"), F.col("distinct_rows").cast("bigint"), (F.col("distinct_rows") == 1).alias("copies_only")
