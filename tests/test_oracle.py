@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import duckdb
 import pytest
 
@@ -23,17 +25,25 @@ def library_job(name):
 LIBRARY_QUERIES = sorted(n for n in sqlfiles.oracle_queries() if library_job(n) is not None)
 
 
+# The smallest lake, and a small lake with nulls, repeated rows and repeated keys.
+LAKES = ["sf0.001", "odd"]
+
+
 @pytest.fixture(scope="module")
-def duck(lake_root):
-    con = duckdb.connect()
-    for t in RAW_TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{lake_root}/{t}.parquet')")
-    return con
+def ducks(data_dir):
+    cons = {}
+    for lake in LAKES:
+        con = duckdb.connect()
+        for t in RAW_TABLES:
+            con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, lake)}/{t}.parquet')")
+        cons[lake] = con
+    return cons
 
 
+@pytest.mark.parametrize("lake", LAKES)
 @pytest.mark.parametrize("name", LIBRARY_QUERIES)
-def test_query_matches_reference_sql(spark, lake_root, duck, name):
-    df = library_job(name)(spark, lake_root)
-    rel = duck.sql(sqlfiles.query_sql(name))
+def test_query_matches_reference_sql(spark, data_dir, ducks, name, lake):
+    df = library_job(name)(spark, os.path.join(data_dir, lake))
+    rel = ducks[lake].sql(sqlfiles.query_sql(name))
     assert [c.lower() for c in df.columns] == [c.lower() for c in rel.columns]
     assert bag(df.collect()) == bag(rel.fetchall())
