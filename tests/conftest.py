@@ -55,3 +55,14 @@ def norm(v):
 def bag(rows) -> Counter:
     """Rows as a multiset with floats rounded to six places."""
     return Counter(tuple(norm(x) for x in row) for row in rows)
+
+
+def plan_text(df) -> str:
+    """The physical plan as ``explain()`` prints it."""
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()

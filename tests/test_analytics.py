@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 
+from tests.conftest import plan_text
 from wayfarer.operators import analytics, approx, timeseries
 
 
@@ -126,5 +127,5 @@ def test_month_over_month_counts_gaps_as_zero(spark):
 
 def test_plan_has_no_python_udf(spark):
     df = fact(spark, [{"i94port": "P", "i94mon": 1, "i94yr": 2016}])
-    plan = analytics.top_ports_per_month(df)._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(analytics.top_ports_per_month(df))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from tests.conftest import plan_text
 from wayfarer.plans import pipeline
 from wayfarer.sources import arrivals as arrivals_source
 from wayfarer.sources import codelists, delimited, sinks
@@ -70,7 +71,7 @@ def test_monthly_refresh_replaces_only_the_named_month(spark, scratch):
     sinks.write_monthly_partitions(spark.createDataFrame([(2016, 2, "z")], "i94yr int, i94mon int, v string"), path, replace_all=False)
     got = sorted((r.i94mon, r.v) for r in spark.read.parquet(path).collect())
     assert got == [(1, "a"), (2, "z")]
-    plan = spark.read.parquet(path).where("i94mon = 2")._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(spark.read.parquet(path).where("i94mon = 2"))
     assert "PartitionFilters: [isnotnull(i94mon" in plan
 
 

@@ -13,6 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from wayfarer.operators import cleaning, labels, model
 from wayfarer.sources.tables import read_table
@@ -45,12 +46,12 @@ def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its (Hadoop) file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def readable_rows(spark: SparkSession, path: str) -> int:
+    """Rows of the Parquet dataset at ``path``; 0 when nothing readable is there."""
+    try:
+        return spark.read.parquet(path).count()
+    except AnalysisException:
+        return 0
 
 
 class Lake:

@@ -133,11 +133,15 @@ def full_refresh(spark: SparkSession, root: str, target: str) -> DataFrame:
 
     Each step replaces its earlier output under ``target`` (``codes``,
     ``staging``, ``model``), so rerunning after a stop gives the same tables.
+    Code-list conversion and staging are independent and run side by side.
     Returns the four standing checks; a failed check is reported, not raised.
     """
     lake = Lake(spark, root)
-    convert_code_lists(spark, lake.code_lines, f"{target}/codes").collect()
-    stage_sources(spark, lake, f"{target}/staging").collect()
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        converted = pool.submit(lambda: convert_code_lists(spark, lake.code_lines, f"{target}/codes").collect())
+        staged = pool.submit(lambda: stage_sources(spark, lake, f"{target}/staging").collect())
+        converted.result()
+        staged.result()
     load_star_schema(spark, f"{target}/staging", f"{target}/model").collect()
     return quality.core_checks(read_model_tables(spark, f"{target}/model"))
 

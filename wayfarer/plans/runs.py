@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.plans import pipeline
-from wayfarer.plans.lake import Lake, exists, new_output_dir
+from wayfarer.plans.lake import Lake, new_output_dir, readable_rows
 from wayfarer.sources import sinks
 from wayfarer.sources import delimited
 
@@ -91,7 +91,7 @@ def write_parquet_create_only(spark: SparkSession, root: str) -> DataFrame:
             if "already exists" not in str(err).lower() and "PATH_ALREADY_EXISTS" not in str(err):
                 raise
             ok = False
-        rows = spark.read.parquet(target).count() if exists(spark, target) else 0
+        rows = readable_rows(spark, target)
         results.append((attempt, ok, rows))
     return spark.createDataFrame(results, "attempt int, succeeded boolean, rows bigint")
 
