@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfarer.functions.dates import day_number_to_date
+from wayfarer.session import scratch_root
 
 
 def daily_arrivals_by_port(fact: DataFrame) -> DataFrame:
@@ -138,6 +139,7 @@ def iterative_state_temperature_imputation(
     reliable checkpoint every few rounds, so a lost executor recomputes at most
     a few rounds. Returns ``State, dt, average_temperature, imputed, rounds``.
     """
+    scratch_root(spark)
     series = monthly_state_series(us_readings).withColumn("cal", F.col("m") % 12)
     clim = series.groupBy("State", "cal").agg(F.avg("observed").alias("clim"))
     overall = series.groupBy("State").agg(F.avg("observed").alias("overall"))

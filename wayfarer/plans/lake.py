@@ -7,8 +7,6 @@ job. Everything stays a lazy DataFrame; nothing is collected.
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,29 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from wayfarer.operators import cleaning, labels, model
+from wayfarer.session import new_output_dir, scratch_root
 from wayfarer.sources.tables import read_table
 
-
-def scratch_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``, where jobs write their outputs.
-
-    On a cluster this is a shared file system every executor can reach; it is
-    never chosen here, only read from the session.
-    """
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not path and spark.sparkContext.master.startswith("local"):
-        # A single-machine session has no shared file system to name; it gets a fresh folder of its own.
-        path = tempfile.mkdtemp(prefix="wayfarer-")
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir (a shared folder) before running jobs that write")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
-
-
-def new_output_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the scratch root."""
-    return f"{scratch_root(spark)}/wayfarer-out/{job}/{uuid.uuid4().hex}"
+__all__ = ["Lake", "local_path", "new_output_dir", "readable_rows", "scratch_root"]
 
 
 def local_path(path: str) -> str:

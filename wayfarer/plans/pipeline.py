@@ -18,6 +18,7 @@ from wayfarer.functions.names import sanitize_names
 from wayfarer.operators import catalog, cleaning, labels, model, quality
 from wayfarer.operators.cleaning import row_fingerprint
 from wayfarer.plans.lake import Lake
+from wayfarer.session import scratch_root
 from wayfarer.schemas import ARRIVAL_COLUMNS, ARRIVAL_NAMES, CODE_LISTS, FACT_LOADED, MODEL_DDL, MODEL_TABLES
 from wayfarer.sources.sinks import write_monthly_partitions, write_parquet_overwrite
 
@@ -240,6 +241,7 @@ def upsert_arrivals(spark: SparkSession, delivered: DataFrame, table_path: str,
     current = (spark.read.parquet(f"{table_path}/winners"), spark.read.parquet(f"{table_path}/versions")) if exists else None
     winners, versions = merge_arrival_versions(current, delivered)
     if exists:
+        scratch_root(spark)
         winners, versions = winners.checkpoint(eager=True), versions.checkpoint(eager=True)
     write_all({"winners": winners, "versions": versions}, table_path)
     return upsert_view(spark.read.parquet(f"{table_path}/winners"), spark.read.parquet(f"{table_path}/versions"))

@@ -10,6 +10,8 @@ state in streaming lives in RocksDB, on local disk, rather than on the heap.
 from __future__ import annotations
 
 import math
+import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -46,3 +48,26 @@ def build_session(app_name: str = "wayfarer", master: str | None = None, shuffle
     for key, value in conf.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir``, where jobs write outputs and checkpoints.
+
+    On a cluster this is a shared file system every executor can reach; it is
+    only read from the session, never chosen here. A single-machine
+    (``local[...]``) session without the setting gets a fresh folder of its own.
+    """
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not path and sc.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="wayfarer-")
+    if not path:
+        raise RuntimeError("set spark.checkpoint.dir (a shared folder) before running jobs that write")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
+    return path.rstrip("/")
+
+
+def new_output_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` under the scratch root."""
+    return f"{scratch_root(spark)}/wayfarer-out/{job}/{uuid.uuid4().hex}"
