@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.dates import day_number_to_date, mmddyyyy, whole_number_text, yyyymmdd
 from wayfarer.functions.names import sanitize_names
-from wayfarer.functions.text import strip_blanks
+from wayfarer.functions.casts import strict_number
 from wayfarer.operators.lookup import broadcast_if_bounded
-from wayfarer.operators.relational import drop_missing_codes, filter_equals, filter_is_null
+from wayfarer.operators.relational import drop_missing_codes, filter_equals, filter_is_null, preview
 from wayfarer.schemas import ARRIVAL_NAMES
 
 HOME_COUNTRY = "United States"
@@ -83,14 +83,6 @@ def fill_unreported_mode(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("cicid").cast("bigint").alias("cicid"), filled_mode(F.col("i94mode")).alias("i94mode"))
 
 
-def strict_number(c: Column, kind: str, name: str) -> Column:
-    """Text to ``kind``, allowing outer spaces; null stays null and other text fails the job."""
-    value = strip_blanks(c).try_cast(kind)
-    return F.when(c.isNull(), F.lit(None).cast(kind)).when(
-        value.isNull(), F.raise_error(F.concat(F.lit(f"not a number in {name}: "), c)).cast(kind)
-    ).otherwise(value)
-
-
 def typed_demographics(demographics: DataFrame) -> DataFrame:
     """City demographics with numeric measures as int and double."""
     ints = ["male_population", "female_population", "total_population", "number_of_veterans", "foreign_born", "count"]
@@ -183,8 +175,7 @@ def repeated_arrival_records(arrivals: DataFrame) -> DataFrame:
 
 def preview_rows(arrivals: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` records ordered by ``cicid, dtadfile, depdate`` (nulls first): a top-n, not a full sort."""
-    ordered = arrivals.orderBy(F.col("cicid").asc_nulls_first(), F.col("dtadfile").asc_nulls_first(), F.col("depdate").asc_nulls_first())
-    return ordered.limit(n).select("cicid", "dtadfile", "depdate", "i94mon", "i94port", "arrdate")
+    return preview(arrivals, n, ["cicid", "dtadfile", "depdate"]).select("cicid", "dtadfile", "depdate", "i94mon", "i94port", "arrdate")
 
 
 # Quarantine rules for raw arrival records.

@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.labels import code_status
 from wayfarer.functions.text import (
+    field,
+    field_count,
     has_visible_char,
     is_blank,
+    replace_chars,
     split_at_first,
+    split_fields,
     strip_blanks,
     unquote_commas_strip,
     unquote_strip,
@@ -61,21 +65,21 @@ def parse_port_labels(lines: DataFrame) -> DataFrame:
     ``AR(BPS)``; with no comma or several commas it is null.
     """
     labelled = port_label(lines)
-    parts = F.split(F.col("label"), ",", -1)
+    parts = split_fields(F.col("label"), ",")
     return labelled.select(
         "line_no",
         "airport_code",
-        strip_blanks(F.get(parts, 0)).alias("city"),
-        F.when(F.size(parts) == 2, F.regexp_replace(F.get(parts, 1), "[ \t]", "")).alias("state_code"),
+        strip_blanks(field(parts, 0)).alias("city"),
+        F.when(field_count(parts) == 2, replace_chars(field(parts, 1), {" ": "", "\t": ""})).alias("state_code"),
     )
 
 
-def parse_enum_labels(lines: DataFrame) -> DataFrame:
-    """``list_name, line_no, code, label`` for the modes and visas lists.
+def parse_enum_labels(lines: DataFrame, list_names: tuple[str, ...] = ("modes", "visas")) -> DataFrame:
+    """``list_name, line_no, code, label`` for short enumeration lists (by default modes and visas).
 
     Labels may be unquoted, and a closing ``;`` is dropped before a second strip.
     """
-    pairs = _pairs(lines, ["modes", "visas"])
+    pairs = _pairs(lines, list(list_names))
     label = strip_blanks(F.regexp_replace(unquote_strip(F.col("raw_label")), ";$", ""))
     return pairs.select("list_name", "line_no", "code", label.alias("label"))
 

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfarer.functions.dates import whole_number_text
-from wayfarer.operators.cleaning import HOME_COUNTRY, strict_number, us_temperature_readings
+from wayfarer.functions.casts import cast_to_schema, strict_number
+from wayfarer.operators.cleaning import HOME_COUNTRY, us_temperature_readings
 from wayfarer.operators.lookup import broadcast_if_bounded
 from wayfarer.operators.relational import filter_equals, project_rename
 from wayfarer.schemas import FACT_COLUMNS, FACT_LOADED
@@ -25,17 +25,9 @@ def fact_immigrations(staged: DataFrame, all_columns: bool = False) -> DataFrame
     load list stay null unless ``all_columns`` is set, in which case ``admnum``
     comes from ``adnum`` as a bigint so an 11-digit number survives.
     """
-    source = {name: name for name, _ in FACT_COLUMNS}
-    source["admnum"] = "adnum"
-    cols = []
-    for name, kind in FACT_COLUMNS:
-        if name not in FACT_LOADED and not all_columns:
-            cols.append(F.lit(None).cast(kind).alias(name))
-        elif name in ("arrdate", "depdate"):
-            cols.append(whole_number_text(F.col(name)).alias(name))
-        else:
-            cols.append(F.col(source[name]).cast(kind).alias(name))
-    return staged.select(cols)
+    schema = FACT_COLUMNS if all_columns else [(n, t) for n, t in FACT_COLUMNS if n in FACT_LOADED]
+    loaded = cast_to_schema(staged, schema, {"admnum": "adnum"})
+    return loaded.select([F.col(n) if n in loaded.columns else F.lit(None).cast(t).alias(n) for n, t in FACT_COLUMNS])
 
 
 def dim_country(countries: DataFrame) -> DataFrame:
@@ -157,3 +149,12 @@ def dim_state_by_state(demographics: DataFrame, temperatures: DataFrame) -> Data
         "avg_household_size",
         "average_temperature",
     )
+
+
+def dim_state_at(demographics: DataFrame, temperatures: DataFrame, grain: str = "source") -> DataFrame:
+    """The state dimension at ``grain`` 'source' (one row per demographics row) or 'state' (one per state code)."""
+    if grain == "source":
+        return dim_state(demographics, temperatures)
+    if grain == "state":
+        return dim_state_by_state(demographics, temperatures)
+    raise ValueError(f"unknown grain: {grain}")

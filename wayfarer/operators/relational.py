@@ -26,6 +26,13 @@ def project_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     return df.select([F.col(f"`{src}`").alias(dst) for src, dst in mapping.items()])
 
 
+def preview(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows; with ``order_by`` (ascending, nulls first) a stable top-n without a full sort."""
+    if order_by:
+        df = df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
+    return df.limit(n)
+
+
 def count_rows(df: DataFrame) -> DataFrame:
     """One row holding ``rows``, the row count of ``df``."""
     return df.agg(F.count("*").cast("bigint").alias("rows"))
