@@ -1,7 +1,7 @@
 """Reading code-list text files as one row per line.
 
 Each file is one code list, named after the file (``ports.txt`` is list
-``ports``). Code lists are fixed-size reference files (hundreds of lines), so
+``ports``). Code lists are fixed-size lookup files (hundreds of lines), so
 each file is read whole by one task and split into numbered lines there; many
 files are read in parallel. CR LF, LF and lone CR all end a line, and a final
 line break does not start an extra empty line.
