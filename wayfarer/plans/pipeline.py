@@ -193,30 +193,32 @@ def merge_arrival_versions(
     latest filing date (a missing date is earliest), then a departure over
     none, then the later departure; remaining ties go to the larger month,
     port, days, filing text and flags (a value over null), so the choice is
-    deterministic. ``versions`` holds each distinct (record id, row
-    fingerprint) pair ever delivered, so merging the same rows again changes
-    nothing and merge order does not matter.
-
-    Both are plain aggregations: the winner is a ``max`` that combines
-    map-side, and the version pairs are a ``distinct`` hashed on id and
-    fingerprint, so a record id with very many rows never lands whole in one
-    task and no per-id list is built.
+    deterministic. It also carries ``versions``, the number of distinct rows
+    seen for the id. ``versions`` (the second frame) holds each distinct
+    (record id, row fingerprint) pair ever delivered, so merging the same rows
+    again changes nothing and merge order does not matter.
+
+    The winner is a ``max`` that combines map-side and the version pairs are
+    a ``distinct`` hashed on id and fingerprint, so a record id with very many
+    rows never lands whole in one task and no per-id list is built. Both
+    per-id results come out hash-partitioned by ``cicid``, so joining them
+    needs no further shuffle.
     """
     rows = _version_rows(delivered)
-    winners = rows.groupBy("cicid").agg(F.max("v").alias("best"))
+    best = rows.groupBy("cicid").agg(F.max("v").alias("best"))
     versions = rows.select("cicid", "fp").distinct()
     if current is not None:
         old_winners, old_versions = current
-        winners = winners.unionByName(old_winners).groupBy("cicid").agg(F.max("best").alias("best"))
+        best = best.unionByName(old_winners.select("cicid", "best")).groupBy("cicid").agg(F.max("best").alias("best"))
         versions = versions.unionByName(old_versions).distinct()
-    return winners, versions
+    counts = versions.groupBy("cicid").agg(F.count("*").cast("bigint").alias("versions"))
+    return best.join(counts, "cicid"), versions
 
 
-def upsert_view(winners: DataFrame, versions: DataFrame) -> DataFrame:
+def upsert_view(winners: DataFrame) -> DataFrame:
     """The readable merged table: ``cicid, versions`` and the winning version's fields."""
-    counts = versions.groupBy("cicid").agg(F.count("*").cast("bigint").alias("versions"))
     b = "best."
-    return winners.join(counts, "cicid").select(
+    return winners.select(
         "cicid",
         "versions",
         F.col(b + "i94mon").alias("i94mon"),
@@ -244,7 +246,7 @@ def upsert_arrivals(spark: SparkSession, delivered: DataFrame, table_path: str,
         scratch_root(spark)
         winners, versions = winners.checkpoint(eager=True), versions.checkpoint(eager=True)
     write_all({"winners": winners, "versions": versions}, table_path)
-    return upsert_view(spark.read.parquet(f"{table_path}/winners"), spark.read.parquet(f"{table_path}/versions"))
+    return upsert_view(spark.read.parquet(f"{table_path}/winners"))
 
 
 # --- appending into a typed table --------------------------------------------------------------
