@@ -1,4 +1,4 @@
-"""Every library query with reference SQL returns exactly what the SQL states, on the smallest lake."""
+"""Every library query with checking SQL returns exactly what the SQL states, on the smallest and the odd lake."""
 
 from __future__ import annotations
 
@@ -42,7 +42,7 @@ def ducks(data_dir):
 
 @pytest.mark.parametrize("lake", LAKES)
 @pytest.mark.parametrize("name", LIBRARY_QUERIES)
-def test_query_matches_reference_sql(spark, data_dir, ducks, name, lake):
+def test_query_matches_checking_sql(spark, data_dir, ducks, name, lake):
     df = library_job(name)(spark, os.path.join(data_dir, lake))
     rel = ducks[lake].sql(sqlfiles.query_sql(name))
     assert [c.lower() for c in df.columns] == [c.lower() for c in rel.columns]

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each query returns, for checking the Spark jobs.
+"""SQL (DuckDB dialect) stating what each query returns, used to check the Spark jobs.
 
 ``sql/common.sql`` holds shared common table expressions (parsed code lists,
 staged arrivals, the fact); each ``sql/<query>.sql`` holds the rest of one
@@ -13,7 +13,7 @@ SQL_DIR = Path(__file__).parent / "sql"
 
 
 def query_sql(name: str) -> str:
-    """The complete SQL of query ``name``: the shared expressions, then its own text."""
+    """The complete checking SQL of query ``name``: the shared expressions, then its own text."""
     common = (SQL_DIR / "common.sql").read_text().strip()
     body = (SQL_DIR / f"{name}.sql").read_text().strip().rstrip(";")
     joiner = "\n" if body.upper().startswith("SELECT") else ",\n"
@@ -21,5 +21,5 @@ def query_sql(name: str) -> str:
 
 
 def oracle_queries() -> dict[str, str]:
-    """Every query with a reference SQL file."""
+    """Every query with a checking SQL file."""
     return {p.stem: query_sql(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if p.stem != "common"}
