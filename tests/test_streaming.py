@@ -55,3 +55,36 @@ def test_running_counts_equal_the_batch_counts(spark, scratch):
         F.count("*"), F.count_if(F.col("i94port").isNull()), F.count_if(F.col("i94port") == "ZZZ"), F.count_if(F.col("depdate").isNull())
     )
     assert bag(streams.sink_rows(spark, sink).collect()) == bag(want.collect())
+
+
+def test_late_records_go_to_their_own_sink_once(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    main, late, ckpt = (os.path.join(scratch, n) for n in ("main", "late", "ckpt"))
+    first = arrivals(spark, [
+        {"cicid": 1.0, "i94yr": 2016.0, "i94mon": 4.0, "arrdate": 20545.0, "dtadfile": "20160401"},
+        {"cicid": 2.0, "i94yr": 2016.0, "i94mon": 4.0, "arrdate": 20545.0, "dtadfile": "20160601"},
+    ])
+    second = arrivals(spark, [
+        {"cicid": 3.0, "i94yr": 2016.0, "i94mon": 4.0, "arrdate": 20545.0, "dtadfile": None},
+        {"cicid": 4.0, "i94yr": 2016.0, "i94mon": 4.0, "arrdate": 20545.0, "dtadfile": "20160502"},
+    ])
+    for part in (first, second):
+        part.write.mode("append").parquet(landing)
+        streams.late_record_routing(spark, landing, main, late, ckpt)
+    assert sorted(r.cicid for r in streams.sink_rows(spark, main, ARRIVAL_SCHEMA).collect()) == [1.0, 3.0]
+    assert sorted(r.cicid for r in streams.sink_rows(spark, late, ARRIVAL_SCHEMA).collect()) == [2.0, 4.0]
+
+
+def test_most_visited_city_is_recomputed_as_records_arrive(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    sink, ckpt = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
+    waves = [
+        [{"i94yr": 2016.0, "i94mon": 1.0, "i94port": "NYC"}] * 2 + [{"i94yr": 2016.0, "i94mon": 1.0, "i94port": "LAX"}],
+        [{"i94yr": 2016.0, "i94mon": 1.0, "i94port": "LAX"}] * 2,
+    ]
+    results = []
+    for wave in waves:
+        arrivals(spark, wave).write.mode("append").parquet(landing)
+        streams.most_visited_city(spark, landing, ports(spark), sink, ckpt)
+        results.append(sorted((r.city, r.arrivals) for r in streams.sink_rows(spark, sink).collect()))
+    assert results == [[("NEW YORK", 2)], [("LOS ANGELES", 3)]]
