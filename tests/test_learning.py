@@ -62,15 +62,19 @@ def test_forecast_extends_the_least_squares_line(spark):
     assert got["Q"].forecast_arrivals == 1.0
 
 
-def test_imputation_keeps_readings_and_settles_gaps_between_neighbours(spark):
-    readings = [("2000-01-01", "1.0"), ("2000-02-01", None), ("2000-04-01", "7.0"), ("2000-05-01", "9.0")]
+def test_imputation_keeps_readings_and_fills_gaps_along_seasonal_anomalies(spark):
+    readings = [
+        ("2000-01-01", "0.0"), ("2000-02-01", "2.0"), ("2000-03-01", "4.0"), ("2000-04-01", "6.0"),
+        ("2001-01-01", "1.0"), ("2001-02-01", None), ("2001-04-01", "8.0"),
+    ]
     temps = spark.createDataFrame(
         [(dt, t, None, "S", "United States") for dt, t in readings],
         "dt string, AverageTemperature string, AverageTemperatureUncertainty string, State string, Country string",
     )
-    out = {r.dt: r for r in timeseries.iterative_state_temperature_imputation(spark, temps, tolerance=1e-6).collect()}
-    assert set(out) == {"2000-01-01", "2000-02-01", "2000-03-01", "2000-04-01", "2000-05-01"}
-    assert out["2000-01-01"].average_temperature == 1.0 and not out["2000-01-01"].imputed
-    assert out["2000-02-01"].imputed and out["2000-03-01"].imputed
-    assert abs(out["2000-02-01"].average_temperature - 3.0) < 1e-3
-    assert abs(out["2000-03-01"].average_temperature - 5.0) < 1e-3
+    out = {r.dt: r for r in timeseries.iterative_state_temperature_imputation(spark, temps, tolerance=1e-9).collect()}
+    assert len(out) == 16
+    assert out["2001-01-01"].average_temperature == 1.0 and not out["2001-01-01"].imputed
+    assert out["2001-04-01"].average_temperature == 8.0
+    # Climatology: Jan 0.5, Feb 2, Mar 4, Apr 7; anomalies 0.5 (Jan 2001) and 1.0 (Apr 2001) bound the gap.
+    assert out["2001-02-01"].imputed and abs(out["2001-02-01"].average_temperature - (2 + 0.5 + 0.5 / 3)) < 1e-9
+    assert out["2001-03-01"].imputed and abs(out["2001-03-01"].average_temperature - (4 + 0.5 + 1.0 / 3)) < 1e-9

@@ -132,30 +132,41 @@ def iterative_state_temperature_imputation(
 ) -> DataFrame:
     """Fill missing monthly state temperatures by repeated neighbour smoothing until values settle.
 
-    Missing months start at the state's climatology for that calendar month
-    (or the state's overall mean). Each round replaces every missing value by
-    the mean of its previous and next month, observed values staying fixed,
-    until no value moves more than ``tolerance`` degrees. Lineage is cut with a
-    reliable checkpoint every few rounds, so a lost executor recomputes at most
-    a few rounds. Returns ``State, dt, average_temperature, imputed, rounds``.
+    Work is done on anomalies: each month's reading minus the state's mean for
+    that calendar month (its climatology), so the filled values keep the
+    seasonal cycle. A missing anomaly starts at the straight line between the
+    nearest readings before and after it (the nearest one at either end of a
+    series); each round then replaces every missing anomaly by the mean of its
+    previous and next month, readings staying fixed, until no value moves more
+    than ``tolerance`` degrees. The straight line is where that smoothing
+    settles, so few rounds are needed. Every state is one window partition of
+    a few hundred to a few thousand months. Lineage is cut with a reliable
+    checkpoint every few rounds, so a lost executor recomputes at most a few
+    rounds. Returns ``State, dt, average_temperature, imputed, rounds``.
     """
     scratch_root(spark)
     series = monthly_state_series(us_readings).withColumn("cal", F.col("m") % 12)
     clim = series.groupBy("State", "cal").agg(F.avg("observed").alias("clim"))
     overall = series.groupBy("State").agg(F.avg("observed").alias("overall"))
-    cur = (
-        series.join(clim, ["State", "cal"], "left").join(overall, "State", "left")
-        .select("State", "m", "observed", F.coalesce("observed", "clim", "overall").alias("value"))
-        .repartition("State")
-        .checkpoint()
+    base = series.join(clim, ["State", "cal"], "left").join(overall, "State", "left").select(
+        "State", "m", "observed", F.coalesce("clim", "overall").alias("normal")
     )
-    w = Window.partitionBy("State").orderBy("m")
+    anomaly = F.col("observed") - F.col("normal")
+    seen = F.when(F.col("observed").isNotNull(), F.struct(F.col("m").alias("at"), anomaly.alias("a")))
+    order = Window.partitionBy("State").orderBy("m")
+    before = F.last(seen, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    after = F.first(seen, ignorenulls=True).over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    framed = base.select("State", "m", "observed", "normal", before.alias("b"), after.alias("n"))
+    span = F.col("n.at") - F.col("b.at")
+    line = F.when(span > 0, F.col("b.a") + (F.col("n.a") - F.col("b.a")) * (F.col("m") - F.col("b.at")) / span)
+    start = F.coalesce(anomaly, line, F.col("b.a"), F.col("n.a"), F.lit(0.0))
+    cur = framed.select("State", "m", "observed", "normal", start.alias("a")).repartition("State").checkpoint()
     rounds = 0
     for rounds in range(1, max_rounds + 1):
-        prev_v, next_v = F.lag("value").over(w), F.lead("value").over(w)
-        neighbours = F.coalesce((prev_v + next_v) / 2, prev_v, next_v, F.col("value"))
-        step = cur.withColumn("new", F.when(F.col("observed").isNull(), neighbours).otherwise(F.col("value")))
-        step = step.select("State", "m", "observed", F.col("new").alias("value"), F.abs(F.col("new") - F.col("value")).alias("moved"))
+        prev_a, next_a = F.lag("a").over(order), F.lead("a").over(order)
+        neighbours = F.coalesce((prev_a + next_a) / 2, prev_a, next_a, F.col("a"))
+        new = F.when(F.col("observed").isNull(), neighbours).otherwise(F.col("a"))
+        step = cur.select("State", "m", "observed", "normal", new.alias("a"), F.abs(new - F.col("a")).alias("moved"))
         step = step.checkpoint() if rounds % checkpoint_every == 0 else step.cache()
         moved = step.agg(F.max("moved")).first()[0]
         cur.unpersist()
@@ -163,4 +174,7 @@ def iterative_state_temperature_imputation(
         if moved is None or moved <= tolerance:
             break
     dt = F.format_string("%04d-%02d-01", (F.col("m") / 12).cast("int"), F.col("m") % 12 + 1)
-    return cur.select("State", dt.alias("dt"), F.col("value").alias("average_temperature"), F.col("observed").isNull().alias("imputed"), F.lit(rounds).alias("rounds"))
+    return cur.select(
+        "State", dt.alias("dt"), (F.col("normal") + F.col("a")).alias("average_temperature"),
+        F.col("observed").isNull().alias("imputed"), F.lit(rounds).alias("rounds"),
+    )
