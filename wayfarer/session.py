@@ -27,6 +27,8 @@ SCALE_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.showConsoleProgress": "false",
+    # Batch jobs run unattended; pass spark__ui__enabled="true" to build_session to get the web UI.
+    "spark.ui.enabled": "false",
 }
 
 
