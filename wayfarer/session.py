@@ -58,14 +58,19 @@ def scratch_root(spark: SparkSession) -> str:
     On a cluster this is a shared file system every executor can reach; it is
     only read from the session, never chosen here. A single-machine
     (``local[...]``) session without the setting gets a fresh folder of its own.
+    A remote (Spark Connect) session has no context object; there the setting
+    is read from the session configuration alone.
     """
-    sc = spark.sparkContext
-    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not path and sc.master.startswith("local"):
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    path = (sc.getCheckpointDir() if sc is not None else None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not path and sc is not None and sc.master.startswith("local"):
         path = tempfile.mkdtemp(prefix="wayfarer-")
     if not path:
         raise RuntimeError("set spark.checkpoint.dir (a shared folder) before running jobs that write")
-    if sc.getCheckpointDir() is None:
+    if sc is not None and sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path.rstrip("/")
 
