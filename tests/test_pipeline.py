@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.plans import pipeline
 from wayfarer.plans.lake import Lake
-from tests.conftest import bag
+from tests.conftest import bag, plan_text
 from tests.test_cleaning import arrivals
 
 
@@ -64,3 +64,15 @@ def test_merge_keeps_latest_version_whatever_the_order(spark, scratch):
     assert bag(out.collect()) == once
     again = pipeline.upsert_arrivals(spark, delivered, path, exists=True)
     assert bag(again.collect()) == once
+
+
+def test_model_tables_are_readable_through_the_catalog(spark, lake_root, scratch):
+    lake = Lake(spark, lake_root)
+    staged = os.path.join(scratch, "staging")
+    pipeline.stage_sources(spark, lake, staged).collect()
+    counts = {r.table_name: r.rows for r in pipeline.load_star_schema(spark, staged, os.path.join(scratch, "model"), namespace="model_t").collect()}
+    for name, rows in counts.items():
+        assert spark.table(f"model_t.{name}").count() == rows
+    one_month = spark.table("model_t.immigrations").where("i94mon = 3")
+    assert one_month.count() == lake.fact.where("i94mon = 3").count()
+    assert "PartitionFilters: [isnotnull(i94mon" in plan_text(one_month)

@@ -25,10 +25,18 @@ from wayfarer.sources.sinks import write_monthly_partitions, write_parquet_overw
 STAGING_DATASETS = ["temperatures", "immigration", "demographics", "airport_codes", "ports", "countries", "states", "modes", "visas"]
 
 
+# Model tables written partitioned, so readers of one month prune the rest.
+PARTITIONED_TABLES = {"immigrations": ["i94yr", "i94mon"]}
+
+
 def write_counted(df: DataFrame, path: str, name: str) -> int:
     """Write ``df`` to ``path`` (replacing it) and return the rows written, counted during the write."""
     obs = Observation(f"rows_{name}")
-    write_parquet_overwrite(df.observe(obs, F.count(F.lit(1)).alias("rows")), path)
+    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    if name in PARTITIONED_TABLES:
+        observed.write.mode("overwrite").partitionBy(*PARTITIONED_TABLES[name]).parquet(path)
+    else:
+        write_parquet_overwrite(observed, path)
     return int(obs.get["rows"])
 
 
@@ -120,13 +128,22 @@ def load_star_schema(spark: SparkSession, staged_root: str, target: str, namespa
     catalog.create_namespace(spark, namespace, f"{target}/_{namespace}")
     counts = write_all(build_model_tables(spark, staged_root), target)
     for name in counts:
+        table = f"{catalog.quote(namespace)}.{catalog.quote(name)}"
         catalog.drop_table_if_exists(spark, namespace, name)
-        spark.sql(f"CREATE TABLE {catalog.quote(namespace)}.{catalog.quote(name)} USING parquet LOCATION '{target}/{name}'")
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{target}/{name}'")
+        if name in PARTITIONED_TABLES:
+            spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     return counts_frame(spark, "table_name", counts)
 
 
 def read_model_tables(spark: SparkSession, target: str) -> dict[str, DataFrame]:
-    return {name: spark.read.parquet(f"{target}/{name}") for name in MODEL_TABLES}
+    """The six model tables written under ``target``, columns in their declared order."""
+    tables = {}
+    for name in MODEL_TABLES:
+        df = spark.read.parquet(f"{target}/{name}")
+        declared = [c.split()[0] for c in MODEL_DDL[name].split(", ")]
+        tables[name] = df.select(*declared)
+    return tables
 
 
 def full_refresh(spark: SparkSession, root: str, target: str) -> DataFrame:
