@@ -431,3 +431,22 @@ def overstay_days_by_visa(staged: DataFrame) -> DataFrame:
         F.max(F.when(late, F.col("over"))).cast("int").alias("max_days_over"),
     )
     return out.select("visatype", "checked", "overstays", (F.col("overstays") / F.col("checked")).alias("overstay_rate"), "median_days_over", "max_days_over")
+
+
+def demographics_coverage(fact: DataFrame, port_cities: DataFrame) -> DataFrame:
+    """Per port state: ports and fact arrivals, and how many of them have city demographics behind them.
+
+    Shows where reports that lean on city demographics (visitors per capita,
+    the state dimension) rest on thin data. A port counts as covered when its
+    city matched a demographics city.
+    """
+    ports = port_cities.groupBy("state", "airport_code").agg(F.max(F.col("total_population").isNotNull()).alias("covered"))
+    counts = fact.groupBy("i94port").agg(F.count("*").alias("n"))
+    joined = ports.join(counts, ports["airport_code"] == counts["i94port"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    out = joined.groupBy("state").agg(
+        F.count("*").alias("ports"),
+        F.count_if("covered").cast("bigint").alias("covered_ports"),
+        F.sum("n").cast("bigint").alias("arrivals"),
+        F.sum(F.when(F.col("covered"), F.col("n")).otherwise(0)).cast("bigint").alias("covered_arrivals"),
+    )
+    return out.withColumn("coverage", F.when(F.col("arrivals") > 0, F.col("covered_arrivals") / F.col("arrivals")))

@@ -458,3 +458,9 @@ def origin_port_flows(spark: SparkSession, root: str) -> DataFrame:
 def overstay_days_by_visa(spark: SparkSession, root: str) -> DataFrame:
     """Overstay rate and days overstayed per visa class."""
     return analytics.overstay_days_by_visa(Lake(spark, root).staged)
+
+
+def demographics_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per port state, the ports and arrivals backed by city demographics."""
+    lake = Lake(spark, root)
+    return analytics.demographics_coverage(lake.fact, analytics.port_city_demographics(lake.ports, lake.demographics))
