@@ -109,3 +109,16 @@ def test_insert_select_appends_and_leaves_other_columns_null(spark, scratch):
     staged = arrivals(spark, [{"cicid": 1.0, "i94mon": 3.0, "visatype": "B2"}, {"cicid": 2.0, "i94mon": 3.0}])
     got = pipeline.insert_select_append(spark, model.fact_immigrations(staged, all_columns=True), scratch, namespace="append_t").collect()
     assert [(r.i94mon, r.rows, r.null_visatype) for r in got] == [(3, 4, 4)]
+
+
+def test_registering_a_table_binds_by_name_and_fails_on_a_missing_column(spark, scratch):
+    from wayfarer.operators import catalog
+
+    path = os.path.join(scratch, "ports")
+    spark.createDataFrame([("NYC", "NEW YORK")], "Airport_Code string, city string").write.parquet(path)
+    catalog.create_namespace(spark, "bind_t", os.path.join(scratch, "_bind_t"))
+    catalog.register_external_table(spark, "bind_t", "ports", [("airport_code", "string"), ("city", "string")], path)
+    assert [tuple(r) for r in spark.table("bind_t.ports").collect()] == [("NYC", "NEW YORK")]
+    with pytest.raises(MissingColumnError):
+        catalog.register_external_table(spark, "bind_t", "ports2", [("airport_code", "string"), ("state_code", "string")], path)
+    assert not spark.catalog.tableExists("bind_t.ports2")
