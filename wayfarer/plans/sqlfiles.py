@@ -12,14 +12,14 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent / "sql"
 
 
-def query_sql(name: str) -> str:
-    """The complete checking SQL of query ``name``: the shared expressions, then its own text."""
+def query_sql(name: str, directory: Path = SQL_DIR) -> str:
+    """The complete checking SQL of query ``name``: the shared expressions, then its own text from ``directory``."""
     common = (SQL_DIR / "common.sql").read_text().strip()
-    body = (SQL_DIR / f"{name}.sql").read_text().strip().rstrip(";")
+    body = (Path(directory) / f"{name}.sql").read_text().strip().rstrip(";")
     joiner = "\n" if body.upper().startswith("SELECT") else ",\n"
     return f"WITH {common}{joiner}{body}"
 
 
-def oracle_queries() -> dict[str, str]:
-    """Every query with a checking SQL file."""
-    return {p.stem: query_sql(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if p.stem != "common"}
+def oracle_queries(directory: Path = SQL_DIR) -> dict[str, str]:
+    """Every query with a checking SQL file in ``directory``."""
+    return {p.stem: query_sql(p.stem, directory) for p in sorted(Path(directory).glob("*.sql")) if p.stem != "common"}
