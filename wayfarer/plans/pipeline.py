@@ -156,11 +156,11 @@ def full_refresh(spark: SparkSession, root: str, target: str) -> DataFrame:
     """
     lake = Lake(spark, root)
     with ThreadPoolExecutor(max_workers=2) as pool:
-        converted = pool.submit(lambda: convert_code_lists(spark, lake.code_lines, f"{target}/codes").collect())
-        staged = pool.submit(lambda: stage_sources(spark, lake, f"{target}/staging").collect())
+        converted = pool.submit(convert_code_lists, spark, lake.code_lines, f"{target}/codes")
+        staged = pool.submit(stage_sources, spark, lake, f"{target}/staging")
         converted.result()
         staged.result()
-    load_star_schema(spark, f"{target}/staging", f"{target}/model").collect()
+    load_star_schema(spark, f"{target}/staging", f"{target}/model")
     return quality.core_checks(read_model_tables(spark, f"{target}/model"))
 
 

@@ -30,7 +30,7 @@ def stage_sources(spark: SparkSession, root: str) -> DataFrame:
 def load_star_schema(spark: SparkSession, root: str) -> DataFrame:
     """Stage the sources, then build and write the six model tables, reporting their row counts."""
     out = new_output_dir(spark, "load_star_schema")
-    pipeline.stage_sources(spark, Lake(spark, root), f"{out}/staging").collect()
+    pipeline.stage_sources(spark, Lake(spark, root), f"{out}/staging")
     return pipeline.load_star_schema(spark, f"{out}/staging", f"{out}/model")
 
 
@@ -58,15 +58,15 @@ def insert_select_append(spark: SparkSession, root: str) -> DataFrame:
 def register_staging_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Stage the sources and register the nine staging tables; rows read through each."""
     staged = new_output_dir(spark, "register_staging_catalog")
-    pipeline.stage_sources(spark, Lake(spark, root), staged).collect()
+    pipeline.stage_sources(spark, Lake(spark, root), staged)
     return pipeline.register_staging_catalog(spark, staged)
 
 
 def drop_staging_tables(spark: SparkSession, root: str) -> DataFrame:
     """Stage, register, then drop the staging tables; their files stay readable."""
     staged = new_output_dir(spark, "drop_staging_tables")
-    pipeline.stage_sources(spark, Lake(spark, root), staged).collect()
-    pipeline.register_staging_catalog(spark, staged).collect()
+    pipeline.stage_sources(spark, Lake(spark, root), staged)
+    pipeline.register_staging_catalog(spark, staged)
     return pipeline.drop_staging_tables(spark, staged)
 
 
