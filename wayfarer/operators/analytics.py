@@ -450,3 +450,17 @@ def demographics_coverage(fact: DataFrame, port_cities: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("covered"), F.col("n")).otherwise(0)).cast("bigint").alias("covered_arrivals"),
     )
     return out.withColumn("coverage", F.when(F.col("arrivals") > 0, F.col("covered_arrivals") / F.col("arrivals")))
+
+
+def arrivals_by_entry_flags(staged: DataFrame) -> DataFrame:
+    """Records per file month and (arrival, departure, update) flag combination, with departures matched.
+
+    Audits how records are closed: ``matched`` counts records whose departure
+    was matched (``matflag`` 'M'); ``share`` is the combination's share of the
+    month's records. Null flags form their own combinations.
+    """
+    cells = staged.groupBy(
+        F.col("i94yr").cast("int").alias("i94yr"), F.col("i94mon").cast("int").alias("i94mon"), "entdepa", "entdepd", "entdepu"
+    ).agg(F.count("*").alias("records"), F.count_if(F.col("matflag") == "M").cast("bigint").alias("matched"))
+    month_total = F.sum("records").over(Window.partitionBy("i94yr", "i94mon"))
+    return cells.select("i94yr", "i94mon", "entdepa", "entdepd", "entdepu", "records", "matched", (F.col("records") / month_total).alias("share"))

@@ -464,3 +464,8 @@ def demographics_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per port state, the ports and arrivals backed by city demographics."""
     lake = Lake(spark, root)
     return analytics.demographics_coverage(lake.fact, analytics.port_city_demographics(lake.ports, lake.demographics))
+
+
+def arrivals_by_entry_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Staged records per month and entry/departure/update flag combination, with matched departures."""
+    return analytics.arrivals_by_entry_flags(Lake(spark, root).staged)
