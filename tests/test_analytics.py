@@ -1,4 +1,7 @@
-"""Analytics over small fact tables, checked against brute-force Python."""
+"""Analytics over small fact tables, checked against brute-force Python.
+
+All rows built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

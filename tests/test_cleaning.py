@@ -1,4 +1,7 @@
-"""Record-level cleaning: the port semi join, state buckets, modes, casts, dates and names."""
+"""Record-level cleaning: the port semi join, state buckets, modes, casts, dates and names.
+
+All rows built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Scalar column functions and casts on hand-written rows."""
+"""Scalar column functions and casts on hand-written rows.
+
+All rows built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Readers and writers: round trips keep rows and types; overwrite, create-only and partition modes behave."""
+"""Readers and writers: round trips keep rows and types; overwrite, create-only and partition modes behave.
+
+All rows built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

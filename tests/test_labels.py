@@ -1,4 +1,7 @@
-"""Code-list parsing on hand-written lines, including malformed and odd ones."""
+"""Code-list parsing on hand-written lines, including malformed and odd ones.
+
+All rows built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Learned and iterative jobs checked by held-out accuracy and by brute-force properties."""
+"""Learned and iterative jobs checked by held-out accuracy and by brute-force properties.
+
+All rows built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

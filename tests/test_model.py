@@ -1,4 +1,7 @@
-"""Model tables: airport pairing, the fact's casts and the state dimension's grains."""
+"""Model tables: airport pairing, the fact's casts and the state dimension's grains.
+
+All rows built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

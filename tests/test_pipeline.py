@@ -1,4 +1,7 @@
-"""Pipelines: refresh reruns give identical tables; merges are order-free and idempotent."""
+"""Pipelines: refresh reruns give identical tables; merges are order-free and idempotent.
+
+All rows built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

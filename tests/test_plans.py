@@ -1,4 +1,7 @@
-"""Physical plans: lookups are broadcast, filters and columns reach the scan, no Python runs per row."""
+"""Physical plans: lookups are broadcast, filters and columns reach the scan, no Python runs per row.
+
+All rows built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

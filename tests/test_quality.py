@@ -1,4 +1,7 @@
-"""Quality checks report failures as rows and never raise."""
+"""Quality checks report failures as rows and never raise.
+
+All rows built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

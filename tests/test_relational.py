@@ -1,4 +1,7 @@
-"""General building blocks: filters, renames, counts, SQL over named frames, model table DDL."""
+"""General building blocks: filters, renames, counts, SQL over named frames, model table DDL.
+
+All rows built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Streaming jobs: a restart from the checkpoint neither loses nor repeats a record."""
+"""Streaming jobs: a restart from the checkpoint neither loses nor repeats a record.
+
+All rows built here are made up for the tests.
+"""
 
 from __future__ import annotations
 
