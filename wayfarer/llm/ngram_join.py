@@ -6,8 +6,9 @@ shingles are divided: rare ones stand for short inverted lists, which are
 merged to count a candidate's occurrences, frequent ones for long lists, which
 are only probed by binary search for the candidates that remain. With all but
 ``T - k`` of its shingles in the short lists, a document meets each partner in
-at least ``k`` of them. Any common order of shingles is valid for the division;
-counts gathered over all documents put the frequent ones last.
+at least ``k`` of them; one that meets others less often has no partner. Any
+common order of shingles is valid for the division; counts gathered over all
+documents put the frequent ones last.
 
 Equal sets are one entry in every list. A list of many similar sets is not
 turned into pairs: its members are first compared with the list's smallest
@@ -28,12 +29,14 @@ from wayfarer.llm.saved import saved
 from wayfarer.llm.shingles import in_groups, scrambled, shingle_sets
 from wayfarer.operators.lookup import broadcast_if_bounded
 
-# Occurrences that two similar sets must have in the short lists (fewer for sets that share fewer).
-OCCURRENCES = 3
+# Of the shingles of a set, the hundredths (and one more) in which it must meet a partner in the short lists.
+OCCURRENCES = 4
 # The most frequent shingles that are told apart by their counts; all others rank as rare.
 FREQUENT = 1 << 18
 # Shingles are counted in stretches of about so many; those rarer in a stretch than REPEATED aren't reported.
 STRETCH, REPEATED = 2_000_000, 4
+# The list of a frequent shingle is dealt out in so many parts.
+PARTS = 64
 
 
 def needed(n: np.ndarray | int, percent: int):
@@ -77,28 +80,32 @@ def described(length: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.R
 
 
 def short_lists(length: int, percent: int, frequent) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Entries ``shingle, key`` of the short lists; ``frequent`` holds the frequent shingles, sorted, and their ranks."""
+    """Entries ``shingle, part, key`` of the short lists; ``frequent`` holds the frequent shingles, sorted, and their ranks."""
 
     def rows(batches):
         shingles, ranks = frequent.value
         seen = set()
         for part, texts in in_groups(batches):
-            entries, owners = [], []
+            entries, parts, owners = [], [], []
             for s in shingle_sets(texts, length):
                 key = set_key(s)
                 if not len(s) or key in seen:
                     continue
                 seen.add(key)
-                keep = len(s) - needed(len(s), percent) + min(OCCURRENCES, needed(len(s), percent))
+                keep = len(s) - needed(len(s), percent) + 1 + len(s) * OCCURRENCES // 100
+                rank = np.zeros(len(s), np.int8)
                 if len(shingles):
                     at = np.searchsorted(shingles, s)
                     at[at == len(shingles)] = 0
                     rank = np.where(shingles[at] == s, ranks[at], 0)
-                    s = s[np.lexsort((s, rank))] if rank.any() else s
+                    if rank.any():
+                        order = np.lexsort((s, rank))
+                        s, rank = s[order], rank[order]
                 entries.append(s[:keep])
+                parts.append(np.where(rank[:keep] > 0, key % PARTS, -1).astype(np.int32))
                 owners.append(np.full(len(entries[-1]), key))
             if entries:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(entries).view(np.int64)), pa.array(np.concatenate(owners))], ["shingle", "key"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(entries).view(np.int64)), pa.array(np.concatenate(parts)), pa.array(np.concatenate(owners))], ["shingle", "part", "key"])
 
     return rows
 
@@ -130,8 +137,7 @@ def sets_of(docs: DataFrame, keys: DataFrame, reps: DataFrame, length: int) -> D
 
     wanted = saved(keys.join(reps, "key").select("key", F.col("rep").alias("wanted_id")), "join_wanted")
     texts = docs.join(broadcast_if_bounded(wanted), F.col("doc_id") == F.col("wanted_id")).select("key", "text")
-    # A repeated row gives its set twice; both are the same.
-    return texts.mapInArrow(rows, "key long, shingles binary").dropDuplicates(["key"])
+    return texts.mapInArrow(rows, "key long, shingles binary")
 
 
 def checked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -162,11 +168,20 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     shingles = top["shingle"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(shingles)
     frequent = spark.sparkContext.broadcast((shingles[order], np.log2(top["times"].to_numpy(np.float64) + 1).astype(np.int8)[order]))
-    entries = docs.mapInArrow(short_lists(length, percent, frequent), "shingle long, key long")
-    entries = saved(entries, "join_entries")
-
-    first = entries.groupBy("shingle").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last").select("shingle", "first")
-    shared = saved(entries.join(first, "shingle"), "join_shared")
+    entries = docs.mapInArrow(short_lists(length, percent, frequent), "shingle long, part int, key long").repartition("shingle", "part")
+    parts = entries.groupBy("shingle", "part").agg(F.min("key").alias("first"), F.max("key").alias("last"))
+    # Most lists have one entry and one part; they end here.
+    parts = parts.where("part >= 0 or first < last")
+    first = parts.groupBy("shingle").agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first < last").select("shingle", "first")
+    shared = entries.join(parts.select("shingle", "part").join(first, "shingle"), ["shingle", "part"])
+    shared = saved(shared.select("shingle", "key", "first"), "join_shared")
+    least_partner = F.ceil(F.col("n") * percent / 100)
+    meeting = shared.distinct().groupBy("key").count().join(reps, "key").where(F.col("count") > F.floor(least_partner * OCCURRENCES / 100)).select("key", "n")
+    meeting = saved(meeting, "join_meeting")
+    shared = shared.join(meeting, "key").distinct()
+    # Sets that can't have a partner have left the lists, so the first entry is found anew.
+    first = shared.groupBy("shingle").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last").select("shingle", "first")
+    shared = saved(shared.drop("first").join(first, "shingle"), "join_lists")
     pairs = saved(shared.where("key <> first").select(F.col("key").alias("a"), F.col("first").alias("b")).distinct(), "join_pairs")
     sets = saved(sets_of(docs, shared.select("key").distinct(), reps, length), "join_candidates")
     links = saved(checked(pairs, sets, percent), "join_links")
@@ -174,9 +189,8 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
 
     # What is still apart: members of a list outside the group of its first entry, with all that aren't in their group.
     named = saved(
-        shared.distinct().join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("group", F.coalesce("component", "key")).drop("component")
-        .join(groups.select(F.col("node").alias("first"), F.col("component").alias("first_group")), "first", "left").withColumn("first_group", F.coalesce("first_group", "first"))
-        .join(reps.select("key", "n"), "key"), "join_named",
+        shared.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("group", F.coalesce("component", "key")).drop("component")
+        .join(groups.select(F.col("node").alias("first"), F.col("component").alias("first_group")), "first", "left").withColumn("first_group", F.coalesce("first_group", "first")), "join_named",
     )
     apart = named.where(F.col("group") != F.col("first_group")).select("shingle", F.col("key").alias("a"), F.col("group").alias("group_a"), F.col("n").alias("n_a"))
     other = named.select("shingle", F.col("key").alias("b"), F.col("group").alias("group_b"), F.col("n").alias("n_b"), (F.col("group") != F.col("first_group")).alias("apart_b"), "first")
@@ -184,7 +198,7 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     met = apart.join(other, "shingle").where((F.col("group_a") != F.col("group_b")) & near & (~F.col("apart_b") | (F.col("a") < F.col("b"))))
     least = F.least("n_a", "n_b")
     often = met.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count("*").alias("times"), F.min(least).alias("n"))
-    often = often.where(F.col("times") >= F.least(F.lit(OCCURRENCES), F.ceil(F.col("n") * percent / 100))).select("a", "b")
+    often = often.where(F.col("times") > F.floor(F.col("n") * OCCURRENCES / 100)).select("a", "b")
     more = checked(often, sets, percent)
     groups = connected_components(links.union(more))
 
