@@ -10,7 +10,7 @@ from functools import lru_cache
 import numpy as np
 
 # Words whose ids a worker process remembers, at most; texts repeat most of their words.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 200_000
 # Stands between words that are encoded together; words that hold it are encoded alone.
 PARTING = "\x01"
 MARKS = (b".", b",", b";", b":", b"!", b"?")
@@ -84,7 +84,7 @@ class WordIds:
                 yield word, ids[low:high].tobytes()
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def word_ids(path: str) -> WordIds:
     """The encoder of a vocabulary file; a worker process keeps it from task to task."""
     return WordIds(path)
