@@ -13,8 +13,9 @@ every aggregate here is bounded by ports x months (or by distinct record
 fingerprints for deduplication).
 
 Jobs run with ``availableNow``: each call processes every file present, in
-micro-batches of ``files_per_batch`` files, and stops; calling again with the
-same checkpoint resumes with the files that arrived since.
+one micro-batch or, with ``files_per_batch``, in batches of so many files, and
+stops; calling again with the same checkpoint resumes with the files that
+arrived since.
 """
 
 from __future__ import annotations
@@ -28,12 +29,21 @@ from pyspark.sql.streaming import StreamingQuery
 from wayfarer.functions.dates import day_number_to_date, yyyymmdd
 from wayfarer.operators.cleaning import LATE_FILING_DAYS, listed_port_codes
 from wayfarer.operators.lookup import broadcast_if_bounded
-from wayfarer.schemas import ARRIVAL_NAMES, ARRIVAL_SCHEMA
+from wayfarer.schemas import ARRIVAL_COLUMNS, ARRIVAL_NAMES, ARRIVAL_SCHEMA
+from wayfarer.sources.arrivals import select_declared
 
 
-def arrival_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Arrival records as a stream over the Parquet files in ``landing``."""
-    return spark.readStream.schema(ARRIVAL_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+def arrival_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """Arrival records as a stream over the Parquet files in ``landing``.
+
+    Raises MissingColumnError if the files there lack a declared column, which
+    the stream would read as nulls.
+    """
+    select_declared(spark.read.parquet(landing), ARRIVAL_COLUMNS)
+    reader = spark.readStream.schema(ARRIVAL_SCHEMA)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
 def _run(writer) -> StreamingQuery:
@@ -58,7 +68,7 @@ def _replace_each_batch(result: DataFrame, sink: str, checkpoint: str, shape: Ca
     return _run(result.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint))
 
 
-def port_filter(spark: SparkSession, landing: str, ports: DataFrame, sink: str, checkpoint: str, files_per_batch: int = 1) -> StreamingQuery:
+def port_filter(spark: SparkSession, landing: str, ports: DataFrame, sink: str, checkpoint: str, files_per_batch: int | None = None) -> StreamingQuery:
     """Append the records at listed ports to the staging sink, all 28 columns unchanged."""
     codes = broadcast_if_bounded(listed_port_codes(ports))
     stream = arrival_stream(spark, landing, files_per_batch)
@@ -68,10 +78,10 @@ def port_filter(spark: SparkSession, landing: str, ports: DataFrame, sink: str,
 
 def row_digest(cols: list[str]):
     """SHA-256 of the row as JSON: equal rows (null equal to null) give equal digests, others differ."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256))
 
 
-def dedup_arrivals(spark: SparkSession, landing: str, sink: str, checkpoint: str, files_per_batch: int = 1) -> StreamingQuery:
+def dedup_arrivals(spark: SparkSession, landing: str, sink: str, checkpoint: str, files_per_batch: int | None = None) -> StreamingQuery:
     """Append each distinct arrival row once, dropping identical copies seen in any earlier batch.
 
     The deduplication state holds one 256-bit digest per distinct row, not the
@@ -81,7 +91,7 @@ def dedup_arrivals(spark: SparkSession, landing: str, sink: str, checkpoint: str
     return _append_files(stream.dropDuplicates(["_digest"]).drop("_digest"), sink, checkpoint)
 
 
-def late_record_routing(spark: SparkSession, landing: str, main_sink: str, late_sink: str, checkpoint: str, files_per_batch: int = 1) -> list[StreamingQuery]:
+def late_record_routing(spark: SparkSession, landing: str, main_sink: str, late_sink: str, checkpoint: str, files_per_batch: int | None = None) -> list[StreamingQuery]:
     """Route records filed more than 30 days after arrival to ``late_sink`` and the rest to ``main_sink``.
 
     A record without a readable filing date is on time. Each sink is its own
@@ -96,7 +106,7 @@ def late_record_routing(spark: SparkSession, landing: str, main_sink: str, late_
     ]
 
 
-def monthly_port_counts(spark: SparkSession, landing: str, ports: DataFrame, sink: str, checkpoint: str, files_per_batch: int = 1) -> StreamingQuery:
+def monthly_port_counts(spark: SparkSession, landing: str, ports: DataFrame, sink: str, checkpoint: str, files_per_batch: int | None = None) -> StreamingQuery:
     """Running arrivals per (year, file month, port) for records at listed ports; late records update old months."""
     codes = broadcast_if_bounded(listed_port_codes(ports))
     stream = arrival_stream(spark, landing, files_per_batch)
@@ -107,7 +117,7 @@ def monthly_port_counts(spark: SparkSession, landing: str, ports: DataFrame, sin
     return _replace_each_batch(counts, sink, checkpoint)
 
 
-def quality_counts(spark: SparkSession, landing: str, ports: DataFrame, sink: str, checkpoint: str, files_per_batch: int = 1) -> StreamingQuery:
+def quality_counts(spark: SparkSession, landing: str, ports: DataFrame, sink: str, checkpoint: str, files_per_batch: int | None = None) -> StreamingQuery:
     """Running data-quality counts per (year, file month): records, null ports, unlisted ports, no departure."""
     codes = broadcast_if_bounded(listed_port_codes(ports).withColumnRenamed("airport_code", "_listed"))
     stream = arrival_stream(spark, landing, files_per_batch)
@@ -127,7 +137,7 @@ def top_cities(counts: DataFrame) -> DataFrame:
     return counts.withColumn("_best", best).where(F.col("arrivals") == F.col("_best")).drop("_best")
 
 
-def most_visited_city(spark: SparkSession, landing: str, ports: DataFrame, sink: str, checkpoint: str, files_per_batch: int = 1) -> StreamingQuery:
+def most_visited_city(spark: SparkSession, landing: str, ports: DataFrame, sink: str, checkpoint: str, files_per_batch: int | None = None) -> StreamingQuery:
     """Running arrivals per (month, city, state) with the month's most visited city recomputed after each batch.
 
     The checkpointed state holds the per-city counts (bounded by months x port
