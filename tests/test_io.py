@@ -125,3 +125,27 @@ def test_registering_a_table_binds_by_name_and_fails_on_a_missing_column(spark,
     with pytest.raises(MissingColumnError):
         catalog.register_external_table(spark, "bind_t", "ports2", [("airport_code", "string"), ("state_code", "string")], path)
     assert not spark.catalog.tableExists("bind_t.ports2")
+
+
+def test_ordinary_csv_with_doubled_quotes_and_short_lines(spark, scratch):
+    folder = os.path.join(scratch, "airports")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w") as fh:
+        fh.write('id,name,code\n1,"The ""Big"" field, north",NA\n2,short\n')
+    got = sorted(tuple(r) for r in delimited.read_csv_with_header(spark, folder).collect())
+    assert got == [("1", 'The "Big" field, north', "NA"), ("2", "short", None)]
+
+
+def test_blank_last_line_of_a_code_list_is_kept(spark, scratch):
+    folder = os.path.join(scratch, "lists")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "x.txt"), "w", newline="") as fh:
+        fh.write("x = 1\n\n")
+    assert sorted(tuple(r) for r in codelists.read_code_list_text(spark, folder).collect()) == [("x", 1, "x = 1"), ("x", 2, "")]
+
+
+def test_files_of_a_month_follow_its_size_not_the_tasks(spark, scratch):
+    rows = spark.range(1200, numPartitions=8).selectExpr("2016 AS i94yr", "cast(id % 3 AS int) AS i94mon", "id")
+    sinks.write_monthly_partitions(rows, f"{scratch}/months")
+    files = [f for _, _, names in os.walk(f"{scratch}/months") for f in names if f.endswith(".parquet")]
+    assert len(files) <= 6

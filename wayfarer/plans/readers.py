@@ -1,31 +1,11 @@
-"""Jobs that read or replace files in the delivered formats: code-list text, delimited text, Parquet folders."""
+"""Jobs over files in the delivered formats: the demographics header, and a Parquet folder that is replaced."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfarer.operators import cleaning
-from wayfarer.sources import codelists, delimited, sinks
-
-
-def read_code_list_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Code-list files in ``folder`` as ``list_name, line_no, value``."""
-    return codelists.read_code_list_text(spark, folder)
-
-
-def read_csv_with_header(spark: SparkSession, path: str) -> DataFrame:
-    """Comma-separated files with a header, as text columns."""
-    return delimited.read_csv_with_header(spark, path)
-
-
-def read_headerless_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Comma-separated files read without a header: ``_c0...``, first line kept as data."""
-    return delimited.read_headerless_csv(spark, path)
-
-
-def read_semicolon_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Semicolon-separated files with a header, as text columns."""
-    return delimited.read_semicolon_csv(spark, path)
+from wayfarer.sources import delimited, sinks
 
 
 def sanitize_column_names(spark: SparkSession, path: str) -> DataFrame:

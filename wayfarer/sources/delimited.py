@@ -10,7 +10,8 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ",", header: bool
 
     With a header the names come from the first line; without one they are
     ``_c0, _c1, ...`` and the first line is data. Outer spaces are kept and an
-    empty field reads as null.
+    empty field reads as null. Fields may be quoted, with quotes inside them
+    doubled, and the fields missing from a line that ends early are null.
     """
     return (
         spark.read.option("header", header)
@@ -19,7 +20,9 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ",", header: bool
         .option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "FAILFAST")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("mode", "PERMISSIVE")
         .csv(path)
     )
 

@@ -15,17 +15,18 @@ def write_parquet_create_only(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Write ``df`` as delimited UTF-8 text with a header line.
+def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True) -> None:
+    """Write ``df`` as delimited UTF-8 text, each file with a header line unless ``header`` is false.
 
     Nulls become empty fields, fields holding the separator or a quote are
-    quoted, and outer spaces are kept.
+    quoted with quotes inside them doubled, and outer spaces are kept.
     """
     (
         df.write.mode("overwrite")
-        .option("header", True)
+        .option("header", header)
         .option("sep", sep)
         .option("encoding", "UTF-8")
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -39,11 +40,19 @@ def write_monthly_partitions(df: DataFrame, path: str, replace_all: bool = True)
     partitions present in ``df`` are replaced (dynamic partition overwrite) and
     every other partition is left untouched, so a month can be reloaded alone
     and a reload after a stop leaves neither duplicate nor partial rows.
+
+    Rows are first brought together by month, so the number of files follows
+    the size of the data; large months are split over several tasks.
     """
     mode = "static" if replace_all else "dynamic"
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", "i94yr", "i94mon").write.mode("overwrite")
         .option("partitionOverwriteMode", mode)
         .partitionBy("i94yr", "i94mon")
         .parquet(path)
     )
+
+
+def empty_month(df: DataFrame, path: str, year: int, month: int) -> None:
+    """Replace one month's partition under ``path`` with an empty one that has the columns of ``df``."""
+    df.drop("i94yr", "i94mon").limit(0).write.mode("overwrite").parquet(f"{path}/i94yr={year}/i94mon={month}")
