@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from wayfarer.plans import pipeline
@@ -79,3 +80,40 @@ def test_model_tables_are_readable_through_the_catalog(spark, lake_root, scratch
     one_month = spark.table("model_t.immigrations").where("i94mon = 3")
     assert one_month.count() == lake.fact.where("i94mon = 3").count()
     assert "PartitionFilters: [isnotnull(i94mon" in plan_text(one_month)
+
+
+def test_interrupted_merge_leaves_the_table_as_it_was(spark, scratch, monkeypatch):
+    delivered, path = versions(spark), os.path.join(scratch, "merged")
+    before = bag(pipeline.upsert_arrivals(spark, delivered.where("i94mon < 3"), path, exists=False).collect())
+    write = pipeline.write_parquet_overwrite
+
+    def stops(df, target):
+        if target.endswith("versions"):
+            raise OSError("stopped")
+        write(df, target)
+
+    monkeypatch.setattr(pipeline, "write_parquet_overwrite", stops)
+    with pytest.raises(OSError):
+        pipeline.upsert_arrivals(spark, delivered, path, exists=True)
+    monkeypatch.undo()
+    latest = pipeline.complete_merges(spark, path)[-1]
+    assert bag(pipeline.upsert_view(spark.read.parquet(f"{latest}/winners")).collect()) == before
+
+
+def test_dropping_a_model_table_removes_its_rows(spark, scratch):
+    fact = spark.createDataFrame([(1, 2016, 1)], "cicid long, i94yr int, i94mon int")
+    fact = fact.select("*", *[F.lit(None).alias(c) for c in pipeline.FACT_LOADED if c not in fact.columns])
+    for _ in range(2):
+        got = pipeline.insert_select_append(spark, fact, scratch, namespace="append_t").collect()
+        assert [tuple(r) for r in got] == [(1, 2, 2)]
+
+
+def test_reloading_an_emptied_month_removes_its_rows(spark, scratch):
+    class Staged:
+        def __init__(self, rows):
+            self.staged = spark.createDataFrame(rows, "i94yr double, i94mon double, v string")
+
+    path = os.path.join(scratch, "months")
+    pipeline.monthly_partition_refresh(spark, Staged([(2016.0, 1.0, "a"), (2016.0, 2.0, "b")]), path).collect()
+    left = pipeline.monthly_partition_refresh(spark, Staged([(2016.0, 1.0, "a")]), path, month=2)
+    assert [tuple(r) for r in left.collect()] == [(2016, 1, 1)]

@@ -45,9 +45,9 @@ def table_exists(spark: SparkSession, namespace: str, name: str) -> bool:
     return spark.catalog.tableExists(f"{namespace}.{name}")
 
 
-def create_model_table(spark: SparkSession, namespace: str, name: str, ddl: str, path: str) -> None:
-    """Create the typed table ``namespace.name`` stored as Parquet at ``path``, if it is absent."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(namespace)}.{quote(name)} ({ddl}) USING parquet LOCATION '{path}'")
+def create_model_table(spark: SparkSession, namespace: str, name: str, ddl: str) -> None:
+    """Create the typed Parquet table ``namespace.name`` if it is absent; the catalog owns its files."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(namespace)}.{quote(name)} ({ddl}) USING parquet")
 
 
 def insert_select(spark: SparkSession, df: DataFrame, table: str, columns: list[str]) -> None:
@@ -60,12 +60,12 @@ def insert_select(spark: SparkSession, df: DataFrame, table: str, columns: list[
 
 
 def drop_model_table(spark: SparkSession, namespace: str, name: str) -> None:
-    """Drop a model table if present; its rows go with it unless it was created over external files."""
+    """Drop a model table if present, and its rows with it; a table over external files leaves them in place."""
     spark.sql(f"DROP TABLE IF EXISTS {quote(namespace)}.{quote(name)}")
 
 
 def create_model_tables(spark: SparkSession, namespace: str, root: str, ddl: dict[str, str]) -> None:
-    """Create each typed model table of ``ddl`` under ``root/<name>`` if it is absent."""
+    """Create each typed model table of ``ddl`` if it is absent, in a namespace whose files lie under ``root``."""
     create_namespace(spark, namespace, f"{root}/_{namespace}")
     for name, columns in ddl.items():
-        create_model_table(spark, namespace, name, columns, f"{root}/{name}")
+        create_model_table(spark, namespace, name, columns)

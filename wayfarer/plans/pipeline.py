@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +19,8 @@ from wayfarer.functions.names import sanitize_names
 from wayfarer.operators import catalog, cleaning, labels, model, quality
 from wayfarer.operators.cleaning import row_fingerprint
 from wayfarer.plans.lake import Lake
-from wayfarer.session import scratch_root
 from wayfarer.schemas import ARRIVAL_COLUMNS, ARRIVAL_NAMES, CODE_LISTS, FACT_LOADED, MODEL_DDL, MODEL_TABLES
-from wayfarer.sources.sinks import write_monthly_partitions, write_parquet_overwrite
+from wayfarer.sources.sinks import empty_month, write_monthly_partitions, write_parquet_overwrite
 
 STAGING_DATASETS = ["temperatures", "immigration", "demographics", "airport_codes", "ports", "countries", "states", "modes", "visas"]
 
@@ -34,7 +34,9 @@ def write_counted(df: DataFrame, path: str, name: str) -> int:
     obs = Observation(f"rows_{name}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if name in PARTITIONED_TABLES:
-        observed.write.mode("overwrite").partitionBy(*PARTITIONED_TABLES[name]).parquet(path)
+        # Brought together by partition, so that the number of files follows the size of the data.
+        together = observed.hint("rebalance", *PARTITIONED_TABLES[name])
+        together.write.mode("overwrite").partitionBy(*PARTITIONED_TABLES[name]).parquet(path)
     else:
         write_parquet_overwrite(observed, path)
     return int(obs.get["rows"])
@@ -164,17 +166,31 @@ def full_refresh(spark: SparkSession, root: str, target: str) -> DataFrame:
     return quality.core_checks(read_model_tables(spark, f"{target}/model"))
 
 
+def months_stored(spark: SparkSession, target: str, month: int) -> set[int]:
+    """Years for which ``target`` holds rows of ``month``; none if nothing has been written there."""
+    try:
+        stored = spark.read.parquet(target)
+    except AnalysisException:
+        return set()
+    return {row[0] for row in stored.where(F.col("i94mon") == month).select("i94yr").distinct().collect()}
+
+
 def monthly_partition_refresh(spark: SparkSession, lake: Lake, target: str, month: int | None = None) -> DataFrame:
     """Stage arrivals at listed ports into ``target`` partitioned by integer year and file month.
 
     Without ``month`` every partition is rewritten; with it only that month's
-    partition is replaced (dynamic overwrite) and the others stay untouched.
+    partition is replaced (dynamic overwrite) and the others stay untouched; a
+    month that has lost all its rows is emptied.
     Returns the folder read back as ``i94yr, i94mon, rows``.
     """
     staged = lake.staged.withColumn("i94yr", F.col("i94yr").cast("int")).withColumn("i94mon", F.col("i94mon").cast("int"))
     if month is not None:
         staged = staged.where(F.col("i94mon") == month)
+    stored = set() if month is None else months_stored(spark, target, month)
     write_monthly_partitions(staged, target, replace_all=month is None)
+    if stored:
+        for year in stored - {row[0] for row in staged.select("i94yr").distinct().collect()}:  # a row for each year
+            empty_month(staged, target, year, month)
     back = spark.read.parquet(target)
     return back.groupBy("i94yr", "i94mon").agg(F.count("*").alias("rows"))
 
@@ -248,22 +264,30 @@ def upsert_view(winners: DataFrame) -> DataFrame:
     )
 
 
+def complete_merges(spark: SparkSession, table_path: str) -> list[str]:
+    """Folders of the finished merges under ``table_path``, the latest last."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_path}/merge-*/versions/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(status.getPath().getParent().getParent().toString() for status in found or [])
+
+
 def upsert_arrivals(spark: SparkSession, delivered: DataFrame, table_path: str, exists: bool) -> DataFrame:
-    """Merge ``delivered`` rows into the merged table stored at ``table_path`` and rewrite it.
+    """Merge ``delivered`` rows into the merged table stored at ``table_path``.
 
-    The table is two datasets, ``winners`` and ``versions``. When it already
-    exists, the merge result is checkpointed to the shared checkpoint folder
-    before the old files are replaced, so the new files never depend on the
-    files being overwritten and a lost executor recomputes from the
-    checkpoint.
+    Every merge writes a folder of its own with two datasets, ``winners`` and
+    then ``versions``; readers use the latest folder in which both are complete.
+    A merge that stops part-way leaves the table as it was, and running it again
+    starts from there. Without ``exists`` the table starts from nothing. Older
+    folders can be removed once no reader uses them.
     """
-    current = (spark.read.parquet(f"{table_path}/winners"), spark.read.parquet(f"{table_path}/versions")) if exists else None
+    merges = complete_merges(spark, table_path)
+    current = tuple(spark.read.parquet(f"{merges[-1]}/{name}") for name in ("winners", "versions")) if exists else None
     winners, versions = merge_arrival_versions(current, delivered)
-    if exists:
-        scratch_root(spark)
-        winners, versions = winners.checkpoint(eager=True), versions.checkpoint(eager=True)
-    write_all({"winners": winners, "versions": versions}, table_path)
-    return upsert_view(spark.read.parquet(f"{table_path}/winners"))
+    number = int(merges[-1].rpartition("-")[2]) + 1 if merges else 0
+    target = f"{table_path}/merge-{number:08d}"
+    write_parquet_overwrite(winners, f"{target}/winners")
+    write_parquet_overwrite(versions, f"{target}/versions")
+    return upsert_view(spark.read.parquet(f"{target}/winners"))
 
 
 # --- appending into a typed table --------------------------------------------------------------
