@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from wayfarer.operators import learning, timeseries
@@ -81,3 +82,24 @@ def test_imputation_keeps_readings_and_fills_gaps_along_seasonal_anomalies(spark
     # Climatology: Jan 0.5, Feb 2, Mar 4, Apr 7; anomalies 0.5 (Jan 2001) and 1.0 (Apr 2001) bound the gap.
     assert out["2001-02-01"].imputed and abs(out["2001-02-01"].average_temperature - (2 + 0.5 + 0.5 / 3)) < 1e-9
     assert out["2001-03-01"].imputed and abs(out["2001-03-01"].average_temperature - (4 + 0.5 + 1.0 / 3)) < 1e-9
+
+
+def test_forecast_counts_months_without_arrivals(spark):
+    rows = [(m, "A") for m, n in ((1, 10), (2, 20)) for _ in range(n)] + [(12, "B")]
+    fact = spark.createDataFrame(rows, "i94mon int, i94port string").withColumn("i94yr", F.lit(2016))
+    got = {r.i94port: r for r in timeseries.forecast_monthly_port_arrivals(fact).collect()}
+    assert got["A"].forecast_arrivals < 5 and got["B"].forecast_arrivals == 1
+    assert (got["A"].forecast_year, got["A"].forecast_month) == (2017, 1)
+
+
+def test_imputation_that_does_not_settle_raises(spark):
+    temps = [("S", f"{1900 + m // 12}-{m % 12 + 1:02d}-01", str(m % 7) if m % 5 else None) for m in range(60)]
+    frame = spark.createDataFrame(temps, "State string, dt string, AverageTemperature string")
+    with pytest.raises(timeseries.UnsettledError):
+        timeseries.iterative_state_temperature_imputation(spark, frame, tolerance=-1.0, max_rounds=2)
+
+
+def test_bins_follow_the_number_of_levels(spark):
+    rows = spark.range(1501).select(F.col("id").cast("string").alias("port_cat"), F.lit(1.0).alias("age"))
+    features, bins = learning.encoder(rows, ["port"], ["age"])
+    assert bins > 1501 and features.transform(rows).count() == 1501

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.operators.analytics import stay_days
+from wayfarer.operators.cleaning import semi_join_valid_ports
+from wayfarer.operators.model import fact_immigrations
 
 # Relative standard deviation of the distinct-count sketch (1%).
 DISTINCT_RSD = 0.01
@@ -51,12 +53,14 @@ def approx_heavy_hitter_ports(fact: DataFrame, share: float = 0.01) -> DataFrame
     return per_port.where(F.col("n") >= F.lit(total * share)).select("i94port", F.col("n").cast("double").alias("est_arrivals"))
 
 
-def stratified_arrival_sample(fact: DataFrame, seed: int, fraction: float = 0.01) -> DataFrame:
+def stratified_arrival_sample(arrivals: DataFrame, ports: DataFrame, seed: int, fraction: float = 0.01) -> DataFrame:
     """Each fact row kept independently with probability ``fraction``, so every file month is sampled at that rate.
 
-    A Bernoulli draw per row needs no per-stratum totals and never draws a row
-    twice. The draw depends on the seed and the row's position in its input
-    split, so the same seed over the same input files gives the same sample.
+    ``arrivals`` is read straight from files. A row is drawn by a hash of the
+    seed, its file's name and its place there, so the same seed over the same
+    files gives the same sample however Spark splits them, and copies of a row
+    are drawn separately. Rows are drawn before ports are looked up.
     """
-    sampled = fact.where(F.rand(seed) < fraction)
-    return sampled.select("cicid", "i94mon", "i94port")
+    steps = 1 << 30
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(steps)) < int(fraction * steps)
+    return fact_immigrations(semi_join_valid_ports(arrivals.where(drawn), ports)).select("cicid", "i94mon", "i94port")

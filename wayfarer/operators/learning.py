@@ -8,7 +8,7 @@ is stable across runs.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StringIndexer, VectorAssembler
@@ -34,10 +34,12 @@ def trip_features(fact_all: DataFrame) -> DataFrame:
     )
 
 
-def _encoders(numeric: list[str]) -> list:
-    indexers = [StringIndexer(inputCol=f"{c}_cat", outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
-    assembler = VectorAssembler(inputCols=[f"{c}_idx" for c in CATEGORICAL] + numeric, outputCol="features")
-    return indexers + [assembler]
+def encoder(rows: DataFrame, categorical: list[str], numeric: list[str]) -> tuple[PipelineModel, int]:
+    """The stages that turn ``rows`` into feature vectors, and the bins that a tree needs to tell all levels apart."""
+    indexer = StringIndexer(inputCols=[f"{c}_cat" for c in categorical], outputCols=[f"{c}_idx" for c in categorical], handleInvalid="keep").fit(rows)
+    assembler = VectorAssembler(inputCols=[f"{c}_idx" for c in categorical] + numeric, outputCol="features")
+    most = max(len(levels) for levels in indexer.labelsArray)
+    return PipelineModel(stages=[indexer, assembler]), max(32, most + 1)  # one more for unseen levels
 
 
 def is_holdout(cicid):
@@ -57,11 +59,11 @@ def predict_visa_category(fact_all: DataFrame, seed: int = 7) -> DataFrame:
         "label", (F.col("i94visa") - 1).cast("double")
     )
     test = rows.where(is_holdout(F.col("cicid")) & F.col("i94visa").isNotNull())
+    features, bins = encoder(train, CATEGORICAL, ["age", "stay"])
     forest = RandomForestClassifier(
-        featuresCol="features", labelCol="label", numTrees=20, maxDepth=8, maxBins=1024, seed=seed, subsamplingRate=0.8
+        featuresCol="features", labelCol="label", numTrees=20, maxDepth=8, maxBins=bins, seed=seed, subsamplingRate=0.8
     )
-    model = Pipeline(stages=_encoders(["age", "stay"]) + [forest]).fit(train)
-    scored = model.transform(test)
+    scored = forest.fit(features.transform(train)).transform(features.transform(test))
     return scored.select("cicid", F.col("i94visa").cast("int"), (F.col("prediction") + 1).cast("int").alias("predicted"))
 
 
@@ -74,17 +76,12 @@ def predict_stay_length(fact_all: DataFrame, seed: int = 7) -> DataFrame:
     """
     rows = trip_features(fact_all).where(F.col("stay") >= 0)
     rows = rows.withColumn("visatype_cat", F.coalesce("visatype", F.lit("none")))
-    stages = [StringIndexer(inputCol="visatype_cat", outputCol="visatype_idx", handleInvalid="keep")]
-    indexers = [StringIndexer(inputCol=f"{c}_cat", outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
-    assembler = VectorAssembler(
-        inputCols=[f"{c}_idx" for c in CATEGORICAL] + ["visatype_idx", "age"],
-        outputCol="features",
-    )
-    forest = RandomForestRegressor(featuresCol="features", labelCol="stay", numTrees=20, maxDepth=8, maxBins=1024, seed=seed)
     train = rows.where(~is_holdout(F.col("cicid")))
     test = rows.where(is_holdout(F.col("cicid")))
-    model = Pipeline(stages=stages + indexers + [assembler, forest]).fit(train)
-    return model.transform(test).select("cicid", "visatype", F.col("stay").cast("bigint").alias("stay"), F.col("prediction").alias("predicted_stay"))
+    features, bins = encoder(train, [*CATEGORICAL, "visatype"], ["age"])
+    forest = RandomForestRegressor(featuresCol="features", labelCol="stay", numTrees=20, maxDepth=8, maxBins=bins, seed=seed)
+    scored = forest.fit(features.transform(train)).transform(features.transform(test))
+    return scored.select("cicid", "visatype", F.col("stay").cast("bigint").alias("stay"), F.col("prediction").alias("predicted_stay"))
 
 
 def cluster_origins_by_visa_mix(crosstab: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 50) -> DataFrame:

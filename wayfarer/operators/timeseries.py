@@ -16,6 +16,10 @@ from wayfarer.functions.dates import day_number_to_date
 from wayfarer.session import scratch_root
 
 
+class UnsettledError(RuntimeError):
+    """An iteration used up its rounds before its values settled."""
+
+
 def daily_arrivals_by_port(fact: DataFrame) -> DataFrame:
     """``arrival_date, i94port, arrivals`` from arrival days (not the file month)."""
     day = day_number_to_date(F.col("arrdate").cast("bigint")).alias("arrival_date")
@@ -41,7 +45,7 @@ def arrival_volume_anomalies(daily: DataFrame, year: int = 2016, sigmas: float =
     in_year = daily.where(F.col("arrival_date").between(F.lit(first), F.lit(last)))
     port = Window.partitionBy("i94port")
     s = F.sum("arrivals").over(port)
-    ss = F.sum(F.col("arrivals") * F.col("arrivals")).over(port)
+    ss = F.sum(F.col("arrivals").cast("double") ** 2).over(port)
     stats = in_year.select(
         "i94port", "arrival_date", "arrivals",
         (s / n_days).alias("mean"),
@@ -83,34 +87,36 @@ def temperature_trend_by_state(us_readings: DataFrame) -> DataFrame:
 def forecast_monthly_port_arrivals(fact: DataFrame) -> DataFrame:
     """Next month's arrivals per port from its monthly history.
 
-    Per port, a least-squares line through (month index, arrivals) is
-    extended one month past the last month in the data, and shown beside the
-    last observed count and a three-month moving average. Months in which a
-    port had no arrivals count as 0 in the moving average.
+    Per port, a least-squares line through (month, arrivals) is extended one
+    month past the last month in the data, and shown beside the last observed
+    count and a three-month moving average. From a port's first month on,
+    months without arrivals count as 0. A port first seen in the last month is
+    expected to repeat it.
     """
-    monthly = fact.groupBy("i94port", "i94yr", "i94mon").agg(F.count("*").alias("arrivals"))
+    monthly = fact.groupBy("i94port", "i94yr", "i94mon").agg(F.count("*").cast("double").alias("arrivals"))
     monthly = monthly.withColumn("t", F.col("i94yr") * 12 + F.col("i94mon") - 1)
-    last_t = monthly.agg(F.max("t")).first()[0]
-    if last_t is None:
-        last_t = 0
-    stats = monthly.groupBy("i94port").agg(
+    # Windows over one row per port and month.
+    monthly = monthly.withColumns({"last_t": F.max("t").over(Window.partitionBy()), "u": F.col("t") - F.min("t").over(Window.partitionBy("i94port"))})
+    stats = monthly.groupBy("i94port", "last_t").agg(
         F.count("*").alias("months_observed"),
-        F.regr_slope("arrivals", F.col("t").cast("double")).alias("slope"),
-        F.regr_intercept("arrivals", F.col("t").cast("double")).alias("intercept"),
-        F.sum(F.when(F.col("t") == last_t, F.col("arrivals"))).alias("last_arrivals"),
-        (F.sum(F.when(F.col("t") > last_t - 3, F.col("arrivals"))) / 3.0).alias("moving_avg_3"),
-        F.max_by("arrivals", "t").alias("latest_arrivals"),
+        (F.col("last_t") - F.min("t") + 1).cast("double").alias("n"),
+        F.sum("arrivals").alias("sum_y"),
+        F.sum(F.col("arrivals") * F.col("u")).alias("sum_uy"),
+        F.coalesce(F.sum(F.when(F.col("t") == F.col("last_t"), F.col("arrivals"))), F.lit(0.0)).alias("last_arrivals"),
+        (F.coalesce(F.sum(F.when(F.col("t") > F.col("last_t") - 3, F.col("arrivals"))), F.lit(0.0)) / 3.0).alias("moving_avg_3"),
     )
-    fitted = F.col("intercept") + F.col("slope") * (last_t + 1)
-    forecast = F.when(F.col("slope").isNull(), F.col("latest_arrivals").cast("double")).otherwise(F.greatest(fitted, F.lit(0.0)))
+    # Least squares over u = 0 .. n - 1: the mean of u is (n - 1) / 2, its squared deviations sum up to n (n^2 - 1) / 12.
+    n, middle = F.col("n"), (F.col("n") - 1) / 2
+    slope = F.when(n > 1, (F.col("sum_uy") - middle * F.col("sum_y")) * 12 / (n * (n * n - 1))).otherwise(0.0)
+    fitted = F.col("sum_y") / n + slope * (n - middle)
     return stats.select(
         "i94port",
-        F.lit((last_t + 1) // 12).alias("forecast_year"),
-        F.lit((last_t + 1) % 12 + 1).alias("forecast_month"),
+        F.floor((F.col("last_t") + 1) / 12).cast("int").alias("forecast_year"),
+        ((F.col("last_t") + 1) % 12 + 1).cast("int").alias("forecast_month"),
         "months_observed",
-        F.coalesce("last_arrivals", F.lit(0)).cast("bigint").alias("last_arrivals"),
-        F.coalesce("moving_avg_3", F.lit(0.0)).alias("moving_avg_3"),
-        forecast.alias("forecast_arrivals"),
+        F.col("last_arrivals").cast("bigint").alias("last_arrivals"),
+        "moving_avg_3",
+        F.greatest(fitted, F.lit(0.0)).alias("forecast_arrivals"),
     )
 
 
@@ -142,7 +148,8 @@ def iterative_state_temperature_imputation(
     settles, so few rounds are needed. Every state is one window partition of
     a few hundred to a few thousand months. Lineage is cut with a reliable
     checkpoint every few rounds, so a lost executor recomputes at most a few
-    rounds. Returns ``State, dt, average_temperature, imputed, rounds``.
+    rounds. Raises UnsettledError if values still move after ``max_rounds``.
+    Returns ``State, dt, average_temperature, imputed, rounds``.
     """
     scratch_root(spark)
     series = monthly_state_series(us_readings).withColumn("cal", F.col("m") % 12)
@@ -170,9 +177,12 @@ def iterative_state_temperature_imputation(
         step = step.checkpoint() if rounds % checkpoint_every == 0 else step.cache()
         moved = step.agg(F.max("moved")).first()[0]
         cur.unpersist()
-        cur = step.drop("moved")
+        cur = step
         if moved is None or moved <= tolerance:
             break
+    else:
+        cur.unpersist()
+        raise UnsettledError(f"temperatures still move by {moved} degrees after {max_rounds} rounds")
     dt = F.format_string("%04d-%02d-01", (F.col("m") / 12).cast("int"), F.col("m") % 12 + 1)
     return cur.select(
         "State", dt.alias("dt"), (F.col("normal") + F.col("a")).alias("average_temperature"),
