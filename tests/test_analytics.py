@@ -5,12 +5,16 @@ All rows built here are made up for the tests.
 
 from __future__ import annotations
 
+import datetime
 import math
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from tests.conftest import plan_text
 from wayfarer.operators import analytics, approx, timeseries
+from wayfarer.schemas import ARRIVAL_COLUMNS
 
 
 def fact(spark, rows):
@@ -101,10 +105,18 @@ def test_distinct_estimates_and_heavy_hitters(spark):
     assert heavy == {"BIG": 9000.0, "MID": 200.0}
 
 
-def test_sample_is_repeatable_and_near_one_percent(spark):
-    df = fact(spark, [{"cicid": i, "i94mon": 1 + i % 12, "i94port": "P"} for i in range(20000)]).repartition(4, "cicid")
-    a = sorted(r.cicid for r in approx.stratified_arrival_sample(df, seed=1).collect())
-    b = sorted(r.cicid for r in approx.stratified_arrival_sample(df, seed=1).collect())
+def test_sample_is_repeatable_under_any_file_split_and_near_one_percent(spark, scratch):
+    rows = spark.range(20000).select(F.col("id").cast("double").alias("cicid"), (F.col("id") % 12 + 1).cast("double").alias("i94mon"), F.lit("P").alias("i94port"))
+    others = [F.lit(None).cast(kind).alias(name) for name, kind in ARRIVAL_COLUMNS if name not in rows.columns]
+    rows.select("*", *others).coalesce(1).write.option("parquet.block.size", 4096).parquet(f"{scratch}/arrivals")
+    ports = spark.createDataFrame([("P",)], "airport_code string")
+    samples = []
+    for size in ("128m", "20k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        sample = approx.stratified_arrival_sample(spark.read.parquet(f"{scratch}/arrivals"), ports, seed=1)
+        samples.append(sorted(r.cicid for r in sample.collect()))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    a, b = samples
     assert a == b and len(set(a)) == len(a)
     assert abs(len(a) - 200) < 4 * math.sqrt(20000 * 0.01 * 0.99)
 
@@ -132,3 +144,32 @@ def test_plan_has_no_python_udf(spark):
     df = fact(spark, [{"i94port": "P", "i94mon": 1, "i94yr": 2016}])
     plan = plan_text(analytics.top_ports_per_month(df))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_association_of_large_counts_does_not_overflow(spark):
+    cells = spark.createDataFrame([(1, 1, 10**11), (1, 2, 0 + 10**9), (2, 1, 10**9), (2, 2, 10**11)], "i94cit int, i94visa int, n long")
+    row = analytics.association_of_counts(cells).first()
+    assert abs(row.cramers_v - 99 / 101) < 1e-9 and row.pairs == 2 * (10**11 + 10**9)
+
+
+def test_anomalies_of_large_counts_do_not_overflow(spark):
+    daily = spark.createDataFrame([("A", datetime.date(2016, 1, 1), 10**10)], "i94port string, arrival_date date, arrivals long")
+    assert timeseries.arrival_volume_anomalies(daily).count() == 1
+
+
+def test_arrivals_by_origin_and_visa_worked_by_hand(spark):
+    rows = fact(spark, [{"i94cit": 1, "i94visa": 1}, {"i94cit": 1, "i94visa": 2}, {"i94cit": 1, "i94visa": 2}, {"i94cit": 9, "i94visa": 3}])
+    countries = spark.createDataFrame([(1, "1", "HERE")], "line_no int, country_code string, country_name string")
+    by_origin = {r.i94cit: (r.country_name, r.arrivals) for r in analytics.arrivals_by_origin(rows, countries).collect()}
+    assert by_origin == {1: ("HERE", 3), 9: (None, 1)}
+    table = {r.i94cit: (r.business, r.pleasure, r.student) for r in analytics.origin_visa_crosstab(rows, countries).collect()}
+    assert table == {1: (1, 2, 0), 9: (0, 0, 1)}
+
+
+def test_overstays_by_port_worked_by_hand(spark):
+    from tests.test_cleaning import arrivals
+
+    day = (datetime.date(2016, 3, 1) - datetime.date(1960, 1, 1)).days
+    rows = [{"i94port": "A", "i94yr": 2016.0, "i94mon": 2.0, "depdate": float(day + late), "dtaddto": until} for late, until in ((0, "03012016"), (1, "03012016"), (5, "D/S"))]
+    got = [tuple(r) for r in analytics.overstays_by_port(arrivals(spark, rows)).collect()]
+    assert got == [(2016, 2, "A", 2, 1, 0.5)]

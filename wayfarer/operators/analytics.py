@@ -124,13 +124,18 @@ def origin_visa_association(fact: DataFrame, origin: str = "i94cit") -> DataFram
         .groupBy(origin, "i94visa")
         .agg(F.count("*").alias("n"))
     )
+    return association_of_counts(cells, origin)
+
+
+def association_of_counts(cells: DataFrame, origin: str = "i94cit") -> DataFrame:
+    """Cramer's V from the counts ``n`` of each origin and visa category, as ``origin_visa_association`` returns it."""
     framed = cells.select(
         origin, "i94visa", "n",
         F.sum("n").over(Window.partitionBy(origin)).alias("row_total"),
         F.sum("n").over(Window.partitionBy("i94visa")).alias("col_total"),
     )
     summary = framed.agg(
-        F.sum(F.col("n") * F.col("n") / (F.col("row_total") * F.col("col_total"))).alias("ratio"),
+        F.sum(F.col("n") / F.col("row_total") * F.col("n") / F.col("col_total")).alias("ratio"),
         F.sum("n").cast("bigint").alias("pairs"),
         F.count_distinct(origin).cast("bigint").alias("origins"),
         F.count_distinct("i94visa").cast("bigint").alias("categories"),
@@ -207,19 +212,25 @@ def stay_length_by_visa(fact_all: DataFrame) -> DataFrame:
     )
 
 
-def overstays_by_origin(staged: DataFrame) -> DataFrame:
-    """Per citizenship country: records with both a departure and an admitted-until date, and overstays."""
-    dated = staged.select(
-        F.col("i94cit").cast("int").alias("i94cit"),
-        day_number_to_date(F.col("depdate")).alias("departure"),
-        mmddyyyy(F.col("dtaddto")).alias("admitted_until"),
-    ).where(F.col("departure").isNotNull() & F.col("admitted_until").isNotNull())
-    counts = dated.groupBy("i94cit").agg(
-        F.count("*").alias("checked"), F.count_if(F.col("departure") > F.col("admitted_until")).cast("bigint").alias("overstays")
+def overstays(staged: DataFrame, *keys: str | Column) -> DataFrame:
+    """Per ``keys``: records with both a departure and an admitted-until date, overstays and their rate."""
+    dated = staged.withColumns({"_departure": day_number_to_date(F.col("depdate")), "_until": mmddyyyy(F.col("dtaddto"))})
+    counts = dated.where(F.col("_departure").isNotNull() & F.col("_until").isNotNull()).groupBy(*keys).agg(
+        F.count("*").alias("checked"), F.count_if(F.col("_departure") > F.col("_until")).cast("bigint").alias("overstays")
     )
     return counts.withColumn("overstay_rate", F.col("overstays") / F.col("checked"))
 
 
+def overstays_by_origin(staged: DataFrame) -> DataFrame:
+    """Overstays per citizenship country."""
+    return overstays(staged, F.col("i94cit").cast("int").alias("i94cit"))
+
+
+def overstays_by_port(staged: DataFrame) -> DataFrame:
+    """Overstays per file month and port of entry."""
+    return overstays(staged, F.col("i94yr").cast("int").alias("i94yr"), F.col("i94mon").cast("int").alias("i94mon"), "i94port")
+
+
 def missing_departures_by_month(fact: DataFrame) -> DataFrame:
     """Per file month: arrivals, those without a departure, and their share."""
     counts = fact.groupBy("i94yr", "i94mon").agg(

@@ -9,11 +9,14 @@ lines, so it runs inside whole-stage code generation with no Python UDF.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.functions.labels import code_status
 from wayfarer.functions.text import (
+    concat_fields,
     field,
     field_count,
     has_visible_char,
@@ -125,3 +128,9 @@ def line_kind_counts(lines: DataFrame, list_names: list[str]) -> DataFrame:
     return every.join(counts, "list_name", "left").select(
         "list_name", *[F.coalesce(F.col(k), F.lit(0).cast("bigint")).alias(k) for k in ("parsed", "rejected", "blank", "header")]
     )
+
+
+def delimited_records(lists: dict[str, tuple[DataFrame, list[str]]], sep: str = ",") -> DataFrame:
+    """``list_name, line_no, record``: the named fields of every parsed line, joined by ``sep``."""
+    parts = [df.select(F.lit(name).alias("list_name"), "line_no", concat_fields([F.col(c) for c in fields], sep).alias("record")) for name, (df, fields) in lists.items()]
+    return reduce(DataFrame.unionByName, parts)

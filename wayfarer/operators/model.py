@@ -149,12 +149,3 @@ def dim_state_by_state(demographics: DataFrame, temperatures: DataFrame) -> Data
         "avg_household_size",
         "average_temperature",
     )
-
-
-def dim_state_at(demographics: DataFrame, temperatures: DataFrame, grain: str = "source") -> DataFrame:
-    """The state dimension at ``grain`` 'source' (one row per demographics row) or 'state' (one per state code)."""
-    if grain == "source":
-        return dim_state(demographics, temperatures)
-    if grain == "state":
-        return dim_state_by_state(demographics, temperatures)
-    raise ValueError(f"unknown grain: {grain}")

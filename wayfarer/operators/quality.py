@@ -10,15 +10,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.operators.relational import count_nulls, count_rows
 from wayfarer.schemas import MODEL_KEYS, MODEL_NOT_NULL, MODEL_WIDTHS
 
-REPORT_SCHEMA = "check_name string, table_name string, column_name string, observed bigint, passed boolean"
-
-
 def _lookup(key, pairs: dict[str, object]):
     """``pairs[key]`` as a column expression (a literal map lookup)."""
     items = []
@@ -62,15 +59,14 @@ def check_no_nulls(targets: list[tuple[str, DataFrame, str]]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def violations(key: str) -> Column:
+    """Over ``rows`` per key value: rows with a null key plus non-null values occurring more than once."""
+    return F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("rows"))), F.lit(0)) + F.count_if(F.col(key).isNotNull() & (F.col("rows") > 1))
+
+
 def key_violations(df: DataFrame, key: str) -> DataFrame:
-    """One row holding ``n``: rows with a null key plus non-null key values occurring more than once."""
-    per_key = df.groupBy(key).agg(F.count("*").alias("rows"))
-    return per_key.agg(
-        (
-            F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("rows"))), F.lit(0))
-            + F.count_if(F.col(key).isNotNull() & (F.col("rows") > 1))
-        ).alias("n")
-    )
+    """One row holding ``n``, the violations of ``key``."""
+    return df.groupBy(key).agg(F.count("*").alias("rows")).agg(violations(key).alias("n"))
 
 
 def check_primary_key(tables: dict[str, DataFrame], keys: list[tuple[str, str]] = MODEL_KEYS) -> DataFrame:
@@ -135,8 +131,21 @@ def core_checks(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every check over the model tables: not-empty, no-nulls and primary keys."""
-    return core_checks(tables).unionByName(check_primary_key(tables))
+    """Every check over the model tables: not-empty, no-nulls and primary keys.
+
+    Tables with several checks are grouped by their key once, and the groups
+    give the row and null counts as well.
+    """
+    parts = []
+    keys = dict(MODEL_KEYS)
+    for table, column in (("airport", "airport_name"), ("immigrations", "i94port")):
+        key = keys.pop(table)
+        per_key = tables[table].groupBy(key).agg(F.count("*").alias("rows"), F.count_if(F.col(column).isNull()).alias("nulls"))
+        wide = per_key.agg(F.sum("rows").alias("rows"), F.sum("nulls").alias("nulls"), violations(key).alias("n"))
+        parts.append(_report(wide, [
+            ("rows", "not_empty", None, table, "positive"), ("nulls", "no_nulls", column, table, "zero"), ("n", "primary_key", key, table, "zero"),
+        ]))
+    return reduce(DataFrame.unionByName, [*parts, check_primary_key(tables, list(keys.items()))])
 
 
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -155,7 +164,3 @@ def null_counts_by_column(tables: dict[str, DataFrame]) -> DataFrame:
         names = F.element_at(F.array(*[F.lit(c) for c in df.columns]), F.substring("_pos", 2, 10).cast("int") + 1)
         parts.append(stacked.select(F.lit(name).alias("table_name"), names.alias("column_name"), "nulls"))
     return reduce(DataFrame.unionByName, parts)
-
-
-def empty_report(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], REPORT_SCHEMA)

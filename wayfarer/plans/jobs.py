@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfarer.operators import analytics, approx, cleaning, labels, learning, model, quality, timeseries
+from wayfarer.operators import analytics, approx, cleaning, labels, learning, model, quality, relational, timeseries
 from wayfarer.plans.lake import Lake
 from wayfarer.schemas import RAW_TABLES
 from wayfarer.sources import arrivals as arrivals_source
@@ -253,6 +253,28 @@ def overstays_by_origin(spark: SparkSession, root: str) -> DataFrame:
     return analytics.overstays_by_origin(Lake(spark, root).staged)
 
 
+def overstays_by_port(spark: SparkSession, root: str) -> DataFrame:
+    """Share of travellers per port and file month who left after their admitted-until date."""
+    return analytics.overstays_by_port(Lake(spark, root).staged)
+
+
+def sql_over_views(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival records at listed ports, by a SQL statement over two named tables."""
+    lake = Lake(spark, root)
+    statement = "SELECT * FROM raw_immigrations WHERE i94port IN (SELECT airport_code FROM staging_ports)"
+    return relational.sql_over_views(spark, statement, raw_immigrations=lake.arrivals, staging_ports=lake.ports)
+
+
+def concat_fields(spark: SparkSession, root: str) -> DataFrame:
+    """The country, state and port lists as comma-delimited records."""
+    lake = Lake(spark, root)
+    return labels.delimited_records({
+        "countries": (lake.countries, ["country_code", "country_name"]),
+        "states": (lake.states, ["state_id", "state_name"]),
+        "ports": (lake.ports, ["airport_code", "city", "state_code"]),
+    })
+
+
 def missing_departures_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Share of arrivals without a recorded departure per file month."""
     return analytics.missing_departures_by_month(Lake(spark, root).fact)
@@ -330,7 +352,8 @@ SAMPLE_SEED = 2016
 
 def stratified_arrival_sample(spark: SparkSession, root: str, seed: int = SAMPLE_SEED) -> DataFrame:
     """A one-percent sample of fact arrivals within each file month."""
-    return approx.stratified_arrival_sample(Lake(spark, root).fact, seed)
+    lake = Lake(spark, root)
+    return approx.stratified_arrival_sample(lake.arrivals, lake.ports, seed)
 
 
 def daily_arrivals_by_port(spark: SparkSession, root: str) -> DataFrame:
