@@ -96,12 +96,11 @@ def notices_in(text: str | None, templates: Mapping[str, tuple[str, ...]], cover
             # Look around every place of the template's rarest word; a second word serves where that one was edited.
             rare = sorted((w for w in set(wanted) if counts[w]), key=lambda w: (counts[w], w))
             missing = int((1 - coverage) * len(wanted)) + 1
-            reach = 2 * len(wanted)
-            for centre in sorted({i for w in rare[:missing] for i in places[w]}):
-                low = max(0, centre - reach)
-                pairs = aligned(wanted, words[low : centre + reach])
-                # Words far off the notice don't count.
-                pairs = [p for p in pairs if abs((low + p[1] - centre) - (p[0] - wanted.index(words[centre]))) <= len(wanted) // 2 + 2]
+            spare = len(wanted) // 2 + 2  # words that may have come in between
+            for word, centre in sorted({(w, i) for w in rare[:missing] for i in places[w]}):
+                before = wanted.index(word)
+                low = max(0, centre - before - spare)
+                pairs = aligned(wanted, words[low : centre - before + len(wanted) + spare])
                 if len(pairs) >= coverage * len(wanted):
                     first, last = low + pairs[0][1], low + pairs[-1][1]
                     found.append((licence, len(pairs) / len(wanted), first, last + 1 - first, len(wanted)))

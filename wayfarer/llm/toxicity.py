@@ -9,7 +9,7 @@ labelled texts; every text is then scored as a whole.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import FMClassifier
 from pyspark.ml.feature import HashingTF, RegexTokenizer, UnivariateFeatureSelector
 from pyspark.ml.functions import vector_to_array
@@ -20,9 +20,12 @@ from wayfarer.llm.saved import saved
 
 # Labelled rows the model learns from, at most: about so many, drawn by hash.
 MAX_TRAINING_ROWS = 20_000
-# Terms fall into so many hash buckets, of which the model keeps the most telling.
+# Terms fall into so many hash buckets.
 HASHED_TERMS = 1 << 18
-SELECTED_TERMS = 512
+# The model keeps the terms whose tie to the label is no chance: the probability that any one of them is.
+CHANCE = 0.05
+# Where too few labels tell this, it keeps so many of the most telling ones.
+FEWEST_TERMS = 16
 # One in so many documents is held out of training.
 FOLDS = 5
 
@@ -57,11 +60,14 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
     sample = saved(hashed.transform(texts).select("terms", "label"), "toxicity_sample")
     if sample.select("label").distinct().count() < 2:
         return None
-    select = UnivariateFeatureSelector(featuresCol="terms", labelCol="label", outputCol="features", selectionMode="numTopFeatures")
-    select = select.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(SELECTED_TERMS)
-    machine = FMClassifier(factorSize=4, maxIter=100, stepSize=0.1, regParam=1e-3, seed=1)
-    fitted = Pipeline(stages=[select, machine]).fit(sample.coalesce(4))
-    return PipelineModel(stages=[*terms, *fitted.stages])
+    sample = sample.coalesce(4)
+    select = UnivariateFeatureSelector(featuresCol="terms", labelCol="label", outputCol="features", selectionMode="fwe")
+    select = select.setFeatureType("categorical").setLabelType("categorical")
+    telling = select.setSelectionThreshold(CHANCE).fit(sample)
+    if len(telling.selectedFeatures) < FEWEST_TERMS:
+        telling = select.setSelectionMode("numTopFeatures").setSelectionThreshold(FEWEST_TERMS).fit(sample)
+    machine = FMClassifier(factorSize=4, maxIter=100, stepSize=0.1, regParam=1e-3, seed=1).fit(telling.transform(sample))
+    return PipelineModel(stages=[*terms, telling, machine])
 
 
 def score(docs: DataFrame, model: PipelineModel | None) -> DataFrame:
