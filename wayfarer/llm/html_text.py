@@ -131,12 +131,15 @@ def main_text(page: str | None, template: frozenset[int] | set[int] = frozenset(
 
 
 def subtrees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``page_id, host, page, subtree`` for the subtrees outside the article; ``page`` is the hash of the whole page."""
+    """``page_id, host, page, subtree`` for the subtrees outside the article; ``page`` is the hash of the whole page.
+
+    Elements that aren't part of an article by their kind are left out whole, so what lies within them isn't listed.
+    """
     for batch in batches:
         rows = []
         for page_id, host, page in zip(*(batch.column(c).to_pylist() for c in ("page_id", "host", "html"))):
             elements, _ = parse(page)
-            found = {e.digest for e in elements[1:] if not e.content and not e.holds_content and len(e.parts) > 1}
+            found = {e.digest for e in elements[1:] if not (e.content or e.holds_content or e.parent.aside) and len(e.parts) > 1}
             rows += [(page_id, host, elements[0].digest, digest) for digest in [elements[0].digest, *found]]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 4, (pa.int64(), pa.string(), pa.int64(), pa.int64()))], ["page_id", "host", "page", "subtree"])
 
