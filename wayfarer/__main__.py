@@ -1,6 +1,6 @@
 """Run one job on a lake folder and write its result as Parquet.
 
-    spark-submit -m wayfarer JOB LAKE_FOLDER OUTPUT_FOLDER [--shuffled-gb N]
+    python -m wayfarer JOB LAKE_FOLDER OUTPUT_FOLDER [--shuffled-gb N]
 
 JOB is any job of ``wayfarer.plans.jobs`` or ``wayfarer.plans.runs``
 (for example ``most_visited_city`` or ``full_refresh``). Jobs that write keep
