@@ -18,14 +18,13 @@ from pyspark.sql import functions as F
 
 from wayfarer.llm.running import bucket_bits, hash_bucket, with_running_total
 from wayfarer.llm.saved import saved
+from wayfarer.llm.shingles import in_groups
 from wayfarer.llm.tokens import word_ids
 
 # Context tiers: lengths of windows, longest first.
 TIERS = (2048, 1024, 512, 256)
 # The id that ends every document.
 END = 1
-# Texts are encoded in groups of about so many characters.
-GROUP_CHARS = 4_000_000
 # Tokens of a training step.
 STEP_TOKENS = 1 << 18
 
@@ -36,18 +35,14 @@ def cut(vocabulary: str, longest: int) -> Callable[[Iterable[pa.RecordBatch]], I
 
     def rows(batches):
         encode = word_ids(vocabulary).encode
-        for batch in batches:
-            texts, doc_ids, start, chars = batch.column("text").to_pylist(), batch.column("doc_id"), 0, 0
-            for row, text in enumerate(texts):
-                chars += len(text or "")
-                if chars < GROUP_CHARS and row < len(texts) - 1:
-                    continue
-                out = []
-                for doc_id, ids in zip(doc_ids[start : row + 1].to_pylist(), encode(texts[start : row + 1])):
-                    ids += end
-                    out += [(doc_id, len(ids) // 4, at // 4, ids[at : at + 4 * longest]) for at in range(0, len(ids), 4 * longest)]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))], ["doc_id", "doc_tokens", "start", "ids"])
-                start, chars = row + 1, 0
+        for part, texts in in_groups(batches):
+            out = []
+            for doc_id, ids in zip(part.column("doc_id").to_pylist(), encode(texts)):
+                ids += end
+                out += [(doc_id, len(ids) // 4, at // 4, ids[at : at + 4 * longest]) for at in range(0, len(ids), 4 * longest)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))], ["doc_id", "doc_tokens", "start", "ids"])
+        # The worker waits for its next task; what this one needed goes back to the machine.
+        pa.default_memory_pool().release_unused()
 
     return rows
 
