@@ -213,14 +213,17 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
 def one_of_each_group(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without near-duplicates: of each group of similar documents the one with the smallest ``doc_id`` stays.
 
-    Documents without words are in no group and all stay. Rows that repeat a
-    ``doc_id`` are copies; one of them stays.
+    Documents without words are in no group and all stay. Of rows that share a
+    ``doc_id`` each different text stays if one of them does; equal texts stay
+    once. Rows without a ``doc_id`` count as sharing one that stays.
     """
     groups = saved(similar_groups(docs, length, percent), "join_result")
-    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_dropped_id")).distinct()
-    kept = docs.join(broadcast_if_bounded(dropped), docs["doc_id"].eqNullSafe(F.col("_dropped_id")), "left_anti")
-    repeated = groups.groupBy(F.col("doc_id").alias("_repeated_id")).count().where("count > 1").select("_repeated_id")
+    stays = F.max(F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))).alias("stays")
+    by_id = groups.groupBy("doc_id").agg(F.count("*").alias("times"), stays)
+    dropped = by_id.where(~F.col("stays")).select(F.col("doc_id").alias("_dropped_id"))
+    kept = docs.join(broadcast_if_bounded(dropped), docs["doc_id"] == F.col("_dropped_id"), "left_anti")
+    repeated = by_id.where(F.col("stays") & (F.col("times") > 1)).select(F.col("doc_id").alias("_repeated_id"))
     if repeated.isEmpty():
         return kept
     again = kept["doc_id"].eqNullSafe(F.col("_repeated_id"))
-    return kept.join(repeated, again, "left_anti").union(kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id"]))
+    return kept.join(repeated, again, "left_anti").union(kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"]))
