@@ -159,5 +159,6 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """
     pieces, _, _ = mix(docs)
     times = pieces.where("first_word = 0").groupBy("doc_id", "row").count().groupBy(F.col("doc_id").alias("_mixed_id")).agg(F.max("count").alias("_times"))
-    copies = docs.join(times, docs["doc_id"].eqNullSafe(F.col("_mixed_id"))).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times").cast("int"))))
+    worded = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    copies = worded.join(times, docs["doc_id"].eqNullSafe(F.col("_mixed_id"))).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times").cast("int"))))
     return copies.select(*[docs[c] for c in docs.columns])
