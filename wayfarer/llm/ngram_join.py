@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.llm.components import connected_components
@@ -37,6 +37,8 @@ FREQUENT = 1 << 18
 STRETCH, REPEATED = 2_000_000, 4
 # The list of a frequent shingle is dealt out in so many parts.
 PARTS = 64
+# Columns that hold the parity bits of a set.
+BITS = ("bits_0", "bits_1", "bits_2", "bits_3")
 
 
 def needed(n: np.ndarray | int, percent: int):
@@ -79,11 +81,33 @@ def described(length: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.R
     return rows
 
 
+def ranking(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent shingles of ``counts`` (``shingle, times``), sorted, and the rank of each: the logarithm of its count."""
+    top = counts.orderBy(F.desc("times"), "shingle").limit(FREQUENT).toPandas()  # at most FREQUENT rows
+    shingles = top["shingle"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], np.log2(top["times"].to_numpy(np.float64) + 1).astype(np.int8)[order]
+
+
+def rarest(s: np.ndarray, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of a set that go to the short lists, and their ranks."""
+    shingles, ranks = frequent
+    keep = len(s) - needed(len(s), percent) + 1 + len(s) * OCCURRENCES // 100
+    rank = np.zeros(len(s), np.int8)
+    if len(shingles):
+        at = np.searchsorted(shingles, s)
+        at[at == len(shingles)] = 0
+        rank = np.where(shingles[at] == s, ranks[at], 0)
+        if rank.any():
+            order = np.lexsort((s, rank))
+            s, rank = s[order], rank[order]
+    return s[:keep], rank[:keep]
+
+
 def short_lists(length: int, percent: int, frequent) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Entries ``shingle, part, key`` of the short lists; ``frequent`` holds the frequent shingles, sorted, and their ranks."""
+    """Entries ``shingle, part, key`` of the short lists of texts; ``frequent`` is a broadcast ranking."""
 
     def rows(batches):
-        shingles, ranks = frequent.value
         seen = set()
         for part, texts in in_groups(batches):
             entries, parts, owners = [], [], []
@@ -92,24 +116,50 @@ def short_lists(length: int, percent: int, frequent) -> Callable[[Iterable[pa.Re
                 if not len(s) or key in seen:
                     continue
                 seen.add(key)
-                keep = len(s) - needed(len(s), percent) + 1 + len(s) * OCCURRENCES // 100
-                rank = np.zeros(len(s), np.int8)
-                if len(shingles):
-                    at = np.searchsorted(shingles, s)
-                    at[at == len(shingles)] = 0
-                    rank = np.where(shingles[at] == s, ranks[at], 0)
-                    if rank.any():
-                        order = np.lexsort((s, rank))
-                        s, rank = s[order], rank[order]
-                entries.append(s[:keep])
-                parts.append(np.where(rank[:keep] > 0, key % PARTS, -1).astype(np.int32))
-                owners.append(np.full(len(entries[-1]), key))
+                rare, rank = rarest(s, percent, frequent.value)
+                entries.append(rare)
+                parts.append(np.where(rank > 0, key % PARTS, -1).astype(np.int32))
+                owners.append(np.full(len(rare), key))
             if entries:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(entries).view(np.int64)), pa.array(np.concatenate(parts)), pa.array(np.concatenate(owners))], ["shingle", "part", "key"])
 
     return rows
 
 
+def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``shingle, times`` of sets (``shingles``), summed up batch by batch."""
+    for batch in batches:
+        values, times = np.unique(np.frombuffer(b"".join(batch.column("shingles").to_pylist()), np.int64), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(times)], ["shingle", "times"])
+
+
+def parities(s: np.ndarray) -> np.ndarray:
+    """256 bits that tell whether an odd number of shingles falls to each; two sets differ in as many shingles as bits, at least."""
+    return np.packbits(np.bincount((s >> np.uint64(56)).astype(np.int64), minlength=256) & 1).view(np.int64)
+
+
+def candidate_lists(percent: int, frequent) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Entries ``shingle, key, n`` of the short lists of sets (``key, shingles``), with the set's parity bits in ``BITS``."""
+
+    def rows(batches):
+        for batch in batches:
+            sets = [np.frombuffer(s, np.uint64) for s in batch.column("shingles").to_pylist()]
+            rare = [rarest(s, percent, frequent.value)[0] for s in sets]
+            of_set = np.array([[key, len(s), *parities(s)] for key, s in zip(batch.column("key").to_pylist(), sets)], np.int64).reshape(len(sets), 2 + len(BITS))
+            columns = np.repeat(of_set, [len(r) for r in rare], axis=0).T
+            shingles = np.concatenate(rare).view(np.int64) if rare else np.empty(0, np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(shingles), *[pa.array(np.ascontiguousarray(c)) for c in columns]], ["shingle", "key", "n", *BITS])
+
+    return rows
+
+
+def may_be_similar(a: Column, b: Column, percent: int) -> Column:
+    """Whether the sizes and parity bits of two sets (structs of ``n`` and ``BITS``) allow the similarity."""
+    differing = sum((F.bit_count(a[bits].bitwiseXOR(b[bits])) for bits in BITS), F.lit(0))
+    sizes = (a["n"] * 100 >= b["n"] * percent) & (b["n"] * 100 >= a["n"] * percent)
+    return sizes & (differing * (100 + percent) <= (a["n"] + b["n"]) * (100 - percent))
+
+
 def similar(percent: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Of pairs ``a, b, set_a, set_b`` those similar enough, as ``a, b``: one set's shingles are probed in the other."""
 
@@ -129,11 +179,20 @@ def similar(percent: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Re
 
 
 def sets_of(docs: DataFrame, keys: DataFrame, reps: DataFrame, length: int) -> DataFrame:
-    """``key, shingles`` of the wanted ``keys``, from the text of one document for each."""
+    """``key, shingles`` of the wanted ``keys``, from the text of one document for each.
+
+    Other texts under the same ``doc_id`` are left out.
+    """
 
     def rows(batches):
+        seen = set()
         for part, texts in in_groups(batches):
-            yield pa.RecordBatch.from_arrays([part.column("key"), pa.array([s.tobytes() for s in shingle_sets(texts, length)], pa.binary())], ["key", "shingles"])
+            found = {}
+            for key, s in zip(part.column("key").to_pylist(), shingle_sets(texts, length)):
+                if key not in seen and set_key(s) == key:
+                    seen.add(key)
+                    found[key] = s.tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.binary())], ["key", "shingles"])
 
     wanted = saved(keys.join(reps, "key").select("key", F.col("rep").alias("wanted_id")), "join_wanted")
     texts = docs.join(broadcast_if_bounded(wanted), F.col("doc_id") == F.col("wanted_id")).select("key", "text")
@@ -164,40 +223,40 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     reps = members.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("rep"), F.min("n").alias("n"))
 
     counts = seen.where("times is not null").groupBy("shingle").agg(F.sum("times").alias("times"))
-    top = counts.orderBy(F.desc("times"), "shingle").limit(FREQUENT).toPandas()  # at most FREQUENT rows
-    shingles = top["shingle"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(shingles)
-    frequent = spark.sparkContext.broadcast((shingles[order], np.log2(top["times"].to_numpy(np.float64) + 1).astype(np.int8)[order]))
-    entries = docs.mapInArrow(short_lists(length, percent, frequent), "shingle long, part int, key long").repartition("shingle", "part")
+    frequent = spark.sparkContext.broadcast(ranking(counts))
+    # Without nulls both uses of the entries are one exchange.
+    entries = docs.mapInArrow(short_lists(length, percent, frequent), "shingle long not null, part int not null, key long not null").repartition("shingle", "part")
     parts = entries.groupBy("shingle", "part").agg(F.min("key").alias("first"), F.max("key").alias("last"))
     # Most lists have one entry and one part; they end here.
     parts = parts.where("part >= 0 or first < last")
-    first = parts.groupBy("shingle").agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first < last").select("shingle", "first")
-    shared = entries.join(parts.select("shingle", "part").join(first, "shingle"), ["shingle", "part"])
-    shared = saved(shared.select("shingle", "key", "first"), "join_shared")
+    several = parts.groupBy("shingle").agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first < last").select("shingle")
+    shared = entries.join(parts.select("shingle", "part").join(several, "shingle"), ["shingle", "part"]).select("key", "shingle")
     least_partner = F.ceil(F.col("n") * percent / 100)
-    meeting = shared.distinct().groupBy("key").count().join(reps, "key").where(F.col("count") > F.floor(least_partner * OCCURRENCES / 100)).select("key", "n")
-    meeting = saved(meeting, "join_meeting")
-    shared = shared.join(meeting, "key").distinct()
-    # Sets that can't have a partner have left the lists, so the first entry is found anew.
-    first = shared.groupBy("shingle").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last").select("shingle", "first")
-    shared = saved(shared.drop("first").join(first, "shingle"), "join_lists")
-    pairs = saved(shared.where("key <> first").select(F.col("key").alias("a"), F.col("first").alias("b")).distinct(), "join_pairs")
-    sets = saved(sets_of(docs, shared.select("key").distinct(), reps, length), "join_candidates")
-    links = saved(checked(pairs, sets, percent), "join_links")
+    meeting = shared.distinct().groupBy("key").count().join(reps, "key").where(F.col("count") > F.floor(least_partner * OCCURRENCES / 100)).select("key")
+    sets = saved(sets_of(docs, meeting, reps, length), "join_candidates")
+
+    # The sets that can have a partner are divided anew, by exact counts among them.
+    counts = sets.mapInArrow(counted, "shingle long, times long").groupBy("shingle").agg(F.sum("times").alias("times")).where("times > 2")
+    frequent = spark.sparkContext.broadcast(ranking(counts))
+    entries = saved(sets.mapInArrow(candidate_lists(percent, frequent), ", ".join(f"{c} long" for c in ("shingle", "key", "n", *BITS))), "join_entries")
+    of_set = F.struct("key", "n", *BITS)
+    first = entries.groupBy("shingle").agg(F.min(of_set).alias("first"), F.max("key").alias("last")).where("first.key < last").select("shingle", "first")
+    lists = saved(entries.join(first, "shingle").select("shingle", of_set.alias("set"), "first"), "join_lists")
+    pairs = lists.where((F.col("set.key") != F.col("first.key")) & may_be_similar(F.col("set"), F.col("first"), percent))
+    links = saved(checked(pairs.select(F.col("set.key").alias("a"), F.col("first.key").alias("b")).distinct(), sets, percent), "join_links")
     groups = connected_components(links)
 
     # What is still apart: members of a list outside the group of its first entry, with all that aren't in their group.
+    named = lists.select("shingle", "set", F.col("set.key").alias("key"), F.col("first.key").alias("first"))
     named = saved(
-        shared.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("group", F.coalesce("component", "key")).drop("component")
-        .join(groups.select(F.col("node").alias("first"), F.col("component").alias("first_group")), "first", "left").withColumn("first_group", F.coalesce("first_group", "first")), "join_named",
+        named.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("group", F.coalesce("component", "key")).drop("component")
+        .join(groups.select(F.col("node").alias("first"), F.col("component").alias("first_group")), "first", "left")
+        .select("shingle", "key", "set", "group", (F.col("group") != F.coalesce("first_group", "first")).alias("apart")), "join_named",
     )
-    apart = named.where(F.col("group") != F.col("first_group")).select("shingle", F.col("key").alias("a"), F.col("group").alias("group_a"), F.col("n").alias("n_a"))
-    other = named.select("shingle", F.col("key").alias("b"), F.col("group").alias("group_b"), F.col("n").alias("n_b"), (F.col("group") != F.col("first_group")).alias("apart_b"), "first")
-    near = (F.col("n_a") * 100 >= F.col("n_b") * percent) & (F.col("n_b") * 100 >= F.col("n_a") * percent)
-    met = apart.join(other, "shingle").where((F.col("group_a") != F.col("group_b")) & near & (~F.col("apart_b") | (F.col("a") < F.col("b"))))
-    least = F.least("n_a", "n_b")
-    often = met.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count("*").alias("times"), F.min(least).alias("n"))
+    one = named.where("apart").select("shingle", F.col("key").alias("a"), F.col("group").alias("group_a"), F.col("set").alias("set_a"))
+    other = named.select("shingle", F.col("key").alias("b"), F.col("group").alias("group_b"), F.col("set").alias("set_b"), F.col("apart").alias("apart_b"))
+    met = one.join(other, "shingle").where((F.col("group_a") != F.col("group_b")) & (~F.col("apart_b") | (F.col("a") < F.col("b"))) & may_be_similar(F.col("set_a"), F.col("set_b"), percent))
+    often = met.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count("*").alias("times"), F.min(F.least("set_a.n", "set_b.n")).alias("n"))
     often = often.where(F.col("times") > F.floor(F.col("n") * OCCURRENCES / 100)).select("a", "b")
     more = checked(often, sets, percent)
     groups = connected_components(links.union(more))
