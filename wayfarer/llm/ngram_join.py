@@ -240,14 +240,16 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     frequent = spark.sparkContext.broadcast(ranking(counts))
     entries = saved(sets.mapInArrow(candidate_lists(percent, frequent), ", ".join(f"{c} long" for c in ("shingle", "key", "n", *BITS))), "join_entries")
     of_set = F.struct("key", "n", *BITS)
-    first = entries.groupBy("shingle").agg(F.min(of_set).alias("first"), F.max("key").alias("last")).where("first.key < last").select("shingle", "first")
+    first = entries.groupBy("shingle").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last").select("shingle", "first")
     lists = saved(entries.join(first, "shingle").select("shingle", of_set.alias("set"), "first"), "join_lists")
-    pairs = lists.where((F.col("set.key") != F.col("first.key")) & may_be_similar(F.col("set"), F.col("first"), percent))
-    links = saved(checked(pairs.select(F.col("set.key").alias("a"), F.col("first.key").alias("b")).distinct(), sets, percent), "join_links")
+    pairs = lists.where(F.col("set.key") != F.col("first")).select("set", F.col("first").alias("b")).distinct()
+    firsts = entries.select(F.col("key").alias("b"), of_set.alias("set_b")).distinct()
+    pairs = pairs.join(firsts, "b").where(may_be_similar(F.col("set"), F.col("set_b"), percent)).select(F.col("set.key").alias("a"), "b")
+    links = saved(checked(pairs, sets, percent), "join_links")
     groups = connected_components(links)
 
     # What is still apart: members of a list outside the group of its first entry, with all that aren't in their group.
-    named = lists.select("shingle", "set", F.col("set.key").alias("key"), F.col("first.key").alias("first"))
+    named = lists.select("shingle", "set", F.col("set.key").alias("key"), "first")
     named = saved(
         named.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("group", F.coalesce("component", "key")).drop("component")
         .join(groups.select(F.col("node").alias("first"), F.col("component").alias("first_group")), "first", "left")
