@@ -96,3 +96,14 @@ def test_toxicity_is_learnt_for_held_out_documents(spark):
     tested = [(got[i].predicted, t) for i, _, t in rows if got[i].held_out]
     assert len(got) == 402 and np.mean([a == b for a, b in tested]) > 0.9 and 0 <= got[1000].score == got[1001].score < 0.5
     assert toxicity.train(docs, labels.where("toxic = 0")) is None and toxicity.score(docs.limit(2), None).count() == 2
+
+
+def test_a_toxic_text_takes_no_clean_one_with_it(spark):
+    """Clean texts stay beside a toxic one under the same id, or under none."""
+    rnd = random.Random(2)
+    words = [f"w{i}" for i in range(300)]
+    rows = [(i, " ".join(rnd.choices(words, k=30) + ["grobnik"] * (i % 4 == 0))) for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i, _ in rows], "doc_id long, toxic int")
+    others = [(i, f"{text} {n}") for i in (None, 1000) for n, text in enumerate(["w1 w2 w3", "w4 w5 w6", "w7 grobnik w8"])]
+    kept = toxicity.without_toxic(spark.createDataFrame(rows + others, "doc_id long, text string"), labels).collect()
+    assert sorted(r.text for r in kept if r.doc_id in (None, 1000)) == ["w1 w2 w3 0"] * 2 + ["w4 w5 w6 1"] * 2

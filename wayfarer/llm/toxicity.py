@@ -70,6 +70,13 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
     return PipelineModel(stages=[*terms, telling, machine])
 
 
+def with_score(texts: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """``texts`` with the probability of the toxic label as ``score``; 0 without a model."""
+    if model is None:
+        return texts.withColumn("score", F.lit(0.0))
+    return model.transform(texts).withColumn("score", vector_to_array("probability")[1])
+
+
 def score(docs: DataFrame, model: PipelineModel | None) -> DataFrame:
     """``doc_id, held_out, score, predicted`` for every row of ``docs``.
 
@@ -77,18 +84,14 @@ def score(docs: DataFrame, model: PipelineModel | None) -> DataFrame:
     0.5 on. Null and empty texts are scored as texts without terms; without a
     model every score is 0. Other columns of ``docs`` are ignored.
     """
-    texts = docs.select("doc_id", whole_text())
-    if model is None:
-        scored = texts.withColumn("score", F.lit(0.0))
-    else:
-        scored = model.transform(texts).withColumn("score", vector_to_array("probability")[1])
+    scored = with_score(docs.select("doc_id", whole_text()), model)
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the documents that a model of ``labels`` predicts to be toxic.
 
-    Rows that share a ``doc_id`` stay or go together.
+    Every row is judged by its own text, whatever other rows share its ``doc_id``.
     """
-    rejected = score(docs, train(docs, labels)).where("predicted = 1").select(F.col("doc_id").alias("_rejected_id")).distinct()
-    return docs.join(saved(rejected, "toxic_documents"), docs["doc_id"].eqNullSafe(F.col("_rejected_id")), "left_anti")
+    rows = docs.select(F.struct("*").alias("row"), whole_text())
+    return with_score(rows, train(docs, labels)).where(F.col("score") < 0.5).select("row.*")
