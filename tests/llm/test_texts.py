@@ -22,6 +22,18 @@ def test_main_text_keeps_the_article_alone():
     assert html_text.main_text("a < b &lt; c") == "a < b < c"
 
 
+def test_wrappers_of_the_whole_page_are_no_asides():
+    story = "<p>A story of some length</p>"
+    for page in (
+        f'<form id="aspnetForm"><nav>Home</nav><article>{story}</article><div class="comments"><article>{story * 3}</article></div></form>',
+        f'<div class="content-sidebar-wrap"><main>{story}</main><div class="sidebar">{story * 3}</div></div>',
+        f'<form><div class="site no-sidebar"><div>{story}</div><div class="sidebar">More</div></div></form>',
+        f'<main><div class="text social-on">{story}</div><div class="share">Share</div></main>',
+        f'<div>{story}</div><div id="comments">{story * 3}</div><form>Search</form>',
+    ):
+        assert html_text.main_text(page) == "A story of some length", page
+
+
 def test_recurring_subtrees_are_deleted_and_copies_of_a_page_are_not(spark):
     template = "<div><span>Welcome to this site</span></div>"
     rows = [(i, f"http://h.example/{i}", f"<body>{template}<div>Story number {i}</div></body>") for i in range(15)]

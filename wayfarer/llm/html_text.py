@@ -33,35 +33,64 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 CONTAINERS = frozenset("ul ol dl table body article main section div".split())
 CONTENT = frozenset(("article", "main"))
-ASIDE = frozenset("head title nav footer aside form button menu dialog object canvas audio video".split())
+ASIDE = frozenset("head title nav footer aside button menu dialog object canvas audio video".split())
 # Words in the class, id or role of elements that aren't part of an article.
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement advertising sponsor sponsored promo banner cookie cookies consent notice popup modal newsletter subscribe "
     "nav navbar navigation menu breadcrumb breadcrumbs sidebar footer masthead share sharing social related recommended comment comments "
     "disqus respond login search skip complementary contentinfo".split())
+# Names of what can be longer than the article beside it.
+BESIDE = frozenset("comment comments disqus respond related recommended sidebar".split())
 
 
 class Element:
-    """A node of the page: its parent, what it is to the article, and the hash of its subtree once it has ended."""
+    """A node of the page: its parent, what it is to the article, and the hash of its subtree once it has ended.
 
-    __slots__ = ("tag", "parent", "aside", "content", "holds_content", "parts", "digest")
+    ``loose`` marks forms and elements with a telling name, which are aside unless they wrap the article.
+    """
+
+    __slots__ = ("tag", "parent", "aside", "loose", "beside", "content", "holds_content", "holds_main", "length", "parts", "digest")
 
     def __init__(self, tag: str, parent: Element | None, attributes: str):
-        self.tag, self.parent, self.parts, self.digest = tag, parent, [tag], 0
+        self.tag, self.parent, self.parts, self.digest, self.length = tag, parent, [tag], 0, 0
         self.content = tag in CONTENT or bool(parent and parent.content)
-        self.holds_content = False
+        self.holds_content = self.holds_main = self.beside = False
         self.aside = bool(parent and parent.aside) or tag in ASIDE or (tag == "header" and not self.content)
+        self.loose = tag == "form"
         if attributes and not self.aside and tag not in ("html", "body") and tag not in CONTENT:
             for name, value in ATTRIBUTE.findall(attributes):
                 name, value = name.lower(), value.strip("\"'").lower()
-                hidden = name == "hidden" or (name == "aria-hidden" and value == "true")
-                self.aside = self.aside or hidden or (name != "aria-hidden" and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", value)))
+                self.aside = self.aside or name == "hidden" or (name == "aria-hidden" and value == "true")
+                if name != "aria-hidden" and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", value)):
+                    self.loose = True
+                    self.beside = self.beside or any(re.split(r"[^a-z]+", part)[0] in BESIDE for part in value.split())
 
     def end(self) -> None:
         self.digest = int.from_bytes(hashlib.blake2b("\x00".join(self.parts).encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
         if self.parent:
             self.parent.parts.append(str(self.digest))
             self.parent.holds_content |= self.holds_content or self.tag in CONTENT
+            self.parent.holds_main |= self.holds_main or self.tag == "main"
+
+
+def settle_asides(elements: list[Element]) -> None:
+    """Decides which loose elements are aside: all but those that hold most of the page's text, or of its article's if one is marked."""
+    marked = any(e.tag in CONTENT and not e.aside for e in elements)
+    held = {id(e): e.length if e.content or not marked else 0 for e in elements}
+    wrapper: dict[int, Element] = {}  # by element: the outermost loose one within it that holds most
+    for e in reversed(elements[1:]):
+        if e.aside:
+            continue
+        up = id(e.parent)
+        held[up] += held[id(e)]
+        found = wrapper.get(id(e)) if not e.loose else e if e.holds_main or not e.beside else None
+        if found and (up not in wrapper or held[id(found)] > held[id(wrapper[up])]):
+            wrapper[up] = found
+    e = elements[0]
+    while (found := wrapper.get(id(e))) and 2 * held[id(found)] > held[id(e)]:
+        found.loose, e = False, found
+    for e in elements[1:]:
+        e.aside = e.aside or e.loose or e.parent.aside
 
 
 def parse(page: str | None) -> tuple[list[Element], list[tuple[int, str, Element]]]:
@@ -76,6 +105,7 @@ def parse(page: str | None) -> tuple[list[Element], list[tuple[int, str, Element
             texts.append((block, words, stack[-1]))
             if words.strip():
                 stack[-1].parts.append(" ".join(words.split()))
+                stack[-1].length += len(stack[-1].parts[-1])
 
     for found in MARKUP.finditer(page):
         text(found.start())
@@ -108,6 +138,7 @@ def parse(page: str | None) -> tuple[list[Element], list[tuple[int, str, Element
     text(len(page))
     while stack:
         stack.pop().end()
+    settle_asides(elements)
     return elements, texts
 
 
