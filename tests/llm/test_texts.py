@@ -44,6 +44,13 @@ def test_recurring_subtrees_are_deleted_and_copies_of_a_page_are_not(spark):
     assert got[200] == "Welcome to this site" and got[201] == got[202] == ""
 
 
+def test_words_and_headings_that_many_articles_share_stay(spark):
+    notice = "<div>" + "All offers of this section hold while stocks last. " * 5 + "</div>"
+    rows = [(i, f"http://h.example/{i}", f"<div>Do <em>not</em> stir dish {i}</div>" + ("<h2>Ingredients</h2>" + notice) * (i < 12)) for i in range(40)]
+    got = {r.page_id: r.text for r in html_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == f"Do not stir dish {i}" + "\nIngredients" * (i < 12) for i in range(40))
+
+
 def test_archive_derivatives_refer_to_their_response(spark):
     body = gzip.compress("<html><p>Grüße</p><p>Ende</p></html>".encode())
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Encoding: gzip\r\nX-Own: a\r\n b\r\n\r\n" + body

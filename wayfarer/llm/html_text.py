@@ -13,14 +13,16 @@ from __future__ import annotations
 import hashlib
 import html
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A subtree belongs to the template if it is on so many different pages of its host, and on this share of them.
+# A block belongs to the template if it is on so many different pages of its host, and on this share of them.
 MIN_PAGES, MIN_SHARE = 10, 0.01
+# Blocks of fewer characters recur in articles as well, so they must be on more than this share.
+SHORT, MOST = 200, 0.5
 
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|textarea|template|noscript|iframe|svg|select)\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</\1\s*>|\Z)"""
@@ -49,10 +51,11 @@ class Element:
     ``loose`` marks forms and elements with a telling name, which are aside unless they wrap the article.
     """
 
-    __slots__ = ("tag", "parent", "aside", "loose", "beside", "content", "holds_content", "holds_main", "length", "parts", "digest")
+    __slots__ = ("tag", "parent", "aside", "loose", "beside", "content", "holds_content", "holds_main", "own_length", "length", "parts", "digest")
 
     def __init__(self, tag: str, parent: Element | None, attributes: str):
-        self.tag, self.parent, self.parts, self.digest, self.length = tag, parent, [tag], 0, 0
+        self.tag, self.parent, self.parts, self.digest = tag, parent, [tag], 0
+        self.own_length = self.length = 0
         self.content = tag in CONTENT or bool(parent and parent.content)
         self.holds_content = self.holds_main = self.beside = False
         self.aside = bool(parent and parent.aside) or tag in ASIDE or (tag == "header" and not self.content)
@@ -66,9 +69,11 @@ class Element:
                     self.beside = self.beside or any(re.split(r"[^a-z]+", part)[0] in BESIDE for part in value.split())
 
     def end(self) -> None:
+        self.length += self.own_length
         self.digest = int.from_bytes(hashlib.blake2b("\x00".join(self.parts).encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
         if self.parent:
             self.parent.parts.append(str(self.digest))
+            self.parent.length += self.length
             self.parent.holds_content |= self.holds_content or self.tag in CONTENT
             self.parent.holds_main |= self.holds_main or self.tag == "main"
 
@@ -76,7 +81,7 @@ class Element:
 def settle_asides(elements: list[Element]) -> None:
     """Decides which loose elements are aside: all but those that hold most of the page's text, or of its article's if one is marked."""
     marked = any(e.tag in CONTENT and not e.aside for e in elements)
-    held = {id(e): e.length if e.content or not marked else 0 for e in elements}
+    held = {id(e): e.own_length if e.content or not marked else 0 for e in elements}
     wrapper: dict[int, Element] = {}  # by element: the outermost loose one within it that holds most
     for e in reversed(elements[1:]):
         if e.aside:
@@ -105,7 +110,7 @@ def parse(page: str | None) -> tuple[list[Element], list[tuple[int, str, Element
             texts.append((block, words, stack[-1]))
             if words.strip():
                 stack[-1].parts.append(" ".join(words.split()))
-                stack[-1].length += len(stack[-1].parts[-1])
+                stack[-1].own_length += len(stack[-1].parts[-1])
 
     for found in MARKUP.finditer(page):
         text(found.start())
@@ -142,16 +147,23 @@ def parse(page: str | None) -> tuple[list[Element], list[tuple[int, str, Element
     return elements, texts
 
 
-def main_text(page: str | None, template: frozenset[int] | set[int] = frozenset()) -> str:
-    """Text of the article: blocks in page order, one a line, without the subtrees whose hashes are in ``template``.
+def countable(e: Element) -> bool:
+    """Whether an element can belong to a template: blocks outside the article, never parts of a line."""
+    return e.parent is not None and e.tag not in INLINE and not (e.content or e.holds_content)
 
-    If the page marks its article, only that counts; else all that is left.
+
+def main_text(page: str | None, template: Collection[int] = (), common: Collection[int] = ()) -> str:
+    """Text of the article: blocks in page order, one a line, without those of the site's template.
+
+    ``template`` has the hashes of subtrees that recur on the host, ``common``
+    those on most of its pages; only the latter are deleted when short. If the
+    page marks its article, only that counts; else all that is left.
     """
     elements, texts = parse(page)
     marked = any(e.tag in CONTENT and not e.aside for e in elements)
     dropped: dict[int, bool] = {}
     for e in elements:
-        own = e.aside or (e.digest in template and not e.content and not e.holds_content)
+        own = e.aside or (countable(e) and e.digest in (common if e.length < SHORT else template))
         dropped[id(e)] = own or bool(e.parent and dropped[id(e.parent)])
     blocks: dict[int, list[str]] = {}
     for block, words, e in texts:
@@ -170,14 +182,15 @@ def subtrees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for page_id, host, page in zip(*(batch.column(c).to_pylist() for c in ("page_id", "host", "html"))):
             elements, _ = parse(page)
-            found = {e.digest for e in elements[1:] if not (e.content or e.holds_content or e.parent.aside) and len(e.parts) > 1}
+            found = {e.digest for e in elements[1:] if countable(e) and not e.parent.aside and len(e.parts) > 1}
             rows += [(page_id, host, elements[0].digest, digest) for digest in [elements[0].digest, *found]]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 4, (pa.int64(), pa.string(), pa.int64(), pa.int64()))], ["page_id", "host", "page", "subtree"])
 
 
 def extracted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [main_text(page, set(template or ())) for page, template in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist())]
+        columns = (batch.column(c).to_pylist() for c in ("html", "template", "common"))
+        texts = [main_text(page, set(template or ()), set(common or ())) for page, template, common in zip(*columns)]
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
@@ -196,8 +209,9 @@ def page_texts(pages: DataFrame) -> DataFrame:
     totals = counts.where("whole = 1").groupBy("host").agg(F.count("*").alias("pages"))
     recurring = counts.where((F.col("whole") == 0) & (F.col("on_pages") >= MIN_PAGES)).join(totals, "host").where(F.col("on_pages") >= F.col("pages") * MIN_SHARE)
     template = (
-        found.select("page_id", "host", "subtree").join(recurring.select("host", "subtree"), ["host", "subtree"])
-        .groupBy(F.col("page_id").alias("template_of")).agg(F.collect_set("subtree").alias("template"))  # at most a page's elements
+        found.select("page_id", "host", "subtree").join(recurring.select("host", "subtree", (F.col("on_pages") > F.col("pages") * MOST).alias("most")), ["host", "subtree"])
+        .groupBy(F.col("page_id").alias("template_of"))  # at most a page's elements
+        .agg(F.collect_set("subtree").alias("template"), F.collect_set(F.when(F.col("most"), F.col("subtree"))).alias("common"))
     )
     joined = pages.select("page_id", "url", "html").join(template, F.col("page_id") == F.col("template_of"), "left")
-    return joined.select("page_id", "url", "html", "template").mapInArrow(extracted, "page_id long, url string, text string")
+    return joined.select("page_id", "url", "html", "template", "common").mapInArrow(extracted, "page_id long, url string, text string")
