@@ -51,6 +51,15 @@ def test_words_and_headings_that_many_articles_share_stay(spark):
     assert all(got[i] == f"Do not stir dish {i}" + "\nIngredients" * (i < 12) for i in range(40))
 
 
+def test_site_blocks_within_the_article_go_and_shared_passages_stay(spark):
+    author, shared = "<div><p>Written by the staff</p></div>", "<p>" + "A passage that some of the articles quote. " * 6 + "</p>"
+    rows = [(i, f"http://h.example/{i}", f"<main><h1>Story {i}</h1>{shared * (i < 12)}{author}</main>") for i in range(40)]
+    rows += [(100 + i, f"http://h.example/c{i}", f"<div>Ad {i}</div><article><p>One story with many addresses</p></article>") for i in range(60)]
+    got = {r.page_id: r.text for r in html_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[i].startswith(f"Story {i}") and "staff" not in got[i] and ("quote" in got[i]) == (i < 12) for i in range(40))
+    assert all(got[100 + i] == "One story with many addresses" for i in range(60))
+
+
 def test_archive_derivatives_refer_to_their_response(spark):
     body = gzip.compress("<html><p>Grüße</p><p>Ende</p></html>".encode())
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Encoding: gzip\r\nX-Own: a\r\n b\r\n\r\n" + body

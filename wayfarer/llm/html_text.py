@@ -1,9 +1,10 @@
 """Main text of web pages, with the templates of their sites removed.
 
 What a site repeats around its articles (menus, banners, footers) comes from
-templates. Each page is parsed into elements, and the subtree of every element
-outside the article is hashed. Spark counts on how many different pages of a
-host each subtree occurs, and subtrees that recur on many of them are deleted.
+templates. Each page is parsed into elements, and the subtree of every block
+is hashed. Spark counts on how many different pages of a host each subtree
+occurs, and subtrees that recur on many of them are deleted. Within a marked
+article that takes most pages, for a few articles may well share a passage.
 Elements that HTML itself marks as no part of the article are left out as
 well, so pages of hosts with few pages come out clean too.
 """
@@ -45,6 +46,10 @@ ASIDE_NAMES = frozenset(
 BESIDE = frozenset("comment comments disqus respond related recommended sidebar".split())
 
 
+def hashed(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
+
+
 class Element:
     """A node of the page: its parent, what it is to the article, and the hash of its subtree once it has ended.
 
@@ -70,7 +75,7 @@ class Element:
 
     def end(self) -> None:
         self.length += self.own_length
-        self.digest = int.from_bytes(hashlib.blake2b("\x00".join(self.parts).encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
+        self.digest = hashed("\x00".join(self.parts))
         if self.parent:
             self.parent.parts.append(str(self.digest))
             self.parent.length += self.length
@@ -148,22 +153,26 @@ def parse(page: str | None) -> tuple[list[Element], list[tuple[int, str, Element
 
 
 def countable(e: Element) -> bool:
-    """Whether an element can belong to a template: blocks outside the article, never parts of a line."""
-    return e.parent is not None and e.tag not in INLINE and not (e.content or e.holds_content)
+    """Whether an element can belong to a template: blocks within or outside the article, never parts of a line."""
+    return e.parent is not None and e.tag not in INLINE and (e.parent.content or not (e.content or e.holds_content))
 
 
 def main_text(page: str | None, template: Collection[int] = (), common: Collection[int] = ()) -> str:
     """Text of the article: blocks in page order, one a line, without those of the site's template.
 
     ``template`` has the hashes of subtrees that recur on the host, ``common``
-    those on most of its pages; only the latter are deleted when short. If the
-    page marks its article, only that counts; else all that is left.
+    those on most of its pages; only the latter are deleted when short or
+    within the article. If the page marks its article, only that counts; else
+    all that is left.
     """
-    elements, texts = parse(page)
+    return text_of(*parse(page), template, common)
+
+
+def text_of(elements: list[Element], texts: list[tuple[int, str, Element]], template: Collection[int] = (), common: Collection[int] = ()) -> str:
     marked = any(e.tag in CONTENT and not e.aside for e in elements)
     dropped: dict[int, bool] = {}
     for e in elements:
-        own = e.aside or (countable(e) and e.digest in (common if e.length < SHORT else template))
+        own = e.aside or (countable(e) and e.digest in (common if e.content or e.length < SHORT else template))
         dropped[id(e)] = own or bool(e.parent and dropped[id(e.parent)])
     blocks: dict[int, list[str]] = {}
     for block, words, e in texts:
@@ -174,16 +183,17 @@ def main_text(page: str | None, template: Collection[int] = (), common: Collecti
 
 
 def subtrees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``page_id, host, page, subtree`` for the subtrees outside the article; ``page`` is the hash of the whole page.
+    """``page_id, host, page, subtree`` for the blocks of each page; ``page`` is the hash of its text and listed as well.
 
-    Elements that aren't part of an article by their kind are left out whole, so what lies within them isn't listed.
+    Elements that aren't part of an article by their kind are left out whole, so neither they nor what lies within them are listed.
     """
     for batch in batches:
         rows = []
         for page_id, host, page in zip(*(batch.column(c).to_pylist() for c in ("page_id", "host", "html"))):
-            elements, _ = parse(page)
-            found = {e.digest for e in elements[1:] if countable(e) and not e.parent.aside and len(e.parts) > 1}
-            rows += [(page_id, host, elements[0].digest, digest) for digest in [elements[0].digest, *found]]
+            elements, texts = parse(page)
+            whole = hashed(text_of(elements, texts))
+            found = {e.digest for e in elements[1:] if countable(e) and not e.aside and len(e.parts) > 1}
+            rows += [(page_id, host, whole, digest) for digest in [whole, *found]]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 4, (pa.int64(), pa.string(), pa.int64(), pa.int64()))], ["page_id", "host", "page", "subtree"])
 
 
@@ -198,7 +208,7 @@ def page_texts(pages: DataFrame) -> DataFrame:
     """``page_id, url, text`` for every row of ``pages`` (``page_id, url, html``, others ignored).
 
     ``text`` is empty for null and empty pages. Pages without a host in their
-    URL count as pages of one host. Copies of a page count once when subtrees
+    URL count as pages of one host. Pages with the same text count once when subtrees
     are counted, so a page's own text is never taken for a template because
     the page is stored often; repeated rows give repeated results.
     """
