@@ -83,6 +83,18 @@ def test_licences_are_found_when_edited_and_not_in_scattered_words(spark):
     assert got[1].coverage == 1.0 and got[1].notices[0].first_word == 800 and len(got[6].notices) == 2
 
 
+def test_headers_and_whole_licence_texts_are_found(spark):
+    """Each notice as files carry it, between other words."""
+    known = licences.known_notices()
+    around = " ".join(f"word{i}" for i in range(300))
+    whole = [(name, f"{around} Copyright 2016 A. All rights reserved. {text} {around}") for name, notices in known.items() if name not in ("proprietary", "BSD") for text in notices]
+    gpl = "This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version."
+    whole += [("GPL-3.0", gpl), ("MIT", f"{known['MIT'][-1]} Second part: {known['MIT'][-1]} Third part: {known['MIT'][-1].replace('Software', 'Program')}")]
+    got = {r.doc_id: r for r in licences.scan_licences(spark.createDataFrame([(i, t) for i, (_, t) in enumerate(whole)], "doc_id long, text string")).collect()}
+    assert [got[i].licence for i in range(len(whole))] == [name for name, _ in whole]
+    assert len(got[len(whole) - 1].notices) == 3
+
+
 def test_patience_alignment_follows_order():
     assert licences.in_order([(0, 3), (1, 0), (2, 1), (3, 2)]) == [(1, 0), (2, 1), (3, 2)]
     assert licences.aligned("a b c d".split(), "x a c b d".split())[0] == (0, 1)

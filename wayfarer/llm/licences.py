@@ -12,6 +12,8 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import cache
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,8 +21,10 @@ from pyspark.sql import DataFrame
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 # A notice is found when this share of its template's words is aligned.
 COVERAGE = 0.8
-# Notices by SPDX identifier.
-NOTICES: dict[str, tuple[str, ...]] = {
+# Templates of more words are whole licence texts, which are first placed by where most of their words say they begin.
+LONG = 100
+# Short notices by SPDX identifier.
+SENTENCES: dict[str, tuple[str, ...]] = {
     "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",),
     "MIT": (
         "Released under the MIT License.",
@@ -35,12 +39,53 @@ NOTICES: dict[str, tuple[str, ...]] = {
     "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",),
     "proprietary": ("All rights reserved.",),
 }
+GNU = (
+    "{0} is free software{1} you can redistribute it and/or modify it under the terms of the GNU {2} as published by "
+    "the Free Software Foundation{3} either version {4} of the License, or (at your option) any later version."
+)
+# What files say of their licence where the licence itself asks for a certain wording.
+HEADERS: dict[str, tuple[str, ...]] = {
+    "Apache-2.0": (
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+    ),
+    "GPL-2.0": (GNU.format("This program", ";", "General Public License", ";", "2"),),
+    "GPL-3.0": (GNU.format("This program", ":", "General Public License", ",", "3"),),
+    "LGPL-2.1": (GNU.format("This library", ";", "Lesser General Public License", ";", "2.1"),),
+    "LGPL-3.0": (GNU.format("This program", ":", "Lesser General Public License", ",", "3"),),
+    "AGPL-3.0": (GNU.format("This program", ":", "Affero General Public License", ",", "3"),),
+    "MPL-1.1": ("The contents of this file are subject to the Mozilla Public License Version 1.1; you may not use this file except in compliance with the License.",),
+    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",),
+    "EPL-2.0": ("This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",),
+    "BSL-1.0": ("Distributed under the Boost Software License, Version 1.0.",),
+    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
+} | {
+    f"CC-{code}-{version}": (f"This work is licensed under a Creative Commons {kind} {version} {scope} License.",)
+    for version, scope in (("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic"))
+    for code, kind in (
+        ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC", "Attribution-NonCommercial"),
+        ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    )
+}
+
+
+@cache
+def known_notices() -> dict[str, tuple[str, ...]]:
+    """Sentences, headers and whole texts of licences by SPDX identifier."""
+    texts = {path.stem: (path.read_text("utf-8"),) for path in sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))}
+    return {name: SENTENCES.get(name, ()) + HEADERS.get(name, ()) + texts.get(name, ()) for name in {**SENTENCES, **HEADERS, **texts}}
 
 
 def words_of(text: str) -> list[str]:
     return WORD.findall(text.lower())
 
 
+@cache
+def template_words(notice: str) -> tuple[list[str], Counter[str]]:
+    words = words_of(notice)
+    return words, Counter(words)
+
+
 def in_order(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The longest run of pairs, sorted by their first number, whose second numbers rise."""
     ends, last, before = [], [], []
@@ -78,6 +123,26 @@ def aligned(template: list[str], text: list[str]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
+def placed(template: list[str], counts: Counter[str], text: list[str], places: Mapping[str, list[int]], least: float) -> Iterator[list[tuple[int, int]]]:
+    """Alignments of a long template with the stretches of a text where its words say that it begins, the most agreed first.
+
+    A stretch is hardly longer than the template, so that copies one after
+    the other don't blur each other; a wide one serves where much came in between.
+    Stretches that hold fewer than ``least`` of the template's words are left out.
+    """
+    begins = Counter(i - a for a, word in enumerate(template) if counts[word] == 1 for i in places.get(word, ()))
+    apart, tried = len(template) // 8, set()
+    for begin, _ in sorted(begins.items(), key=lambda b: (-b[1], b[0])):
+        if tried.isdisjoint((begin // apart - 1, begin // apart, begin // apart + 1)):
+            tried.add(begin // apart)
+            for spare in (len(template) // 2, len(template) // 10):
+                low = max(0, begin - spare)
+                stretch = text[low : max(0, begin + len(template) + spare)]
+                if (counts & Counter(stretch)).total() < least:
+                    break
+                yield [(a, low + b) for a, b in aligned(template, stretch)]
+
+
 def notices_in(text: str | None, templates: Mapping[str, tuple[str, ...]], coverage: float = COVERAGE) -> list[tuple[str, float, int, int]]:
     """``(licence, coverage, first word, words)`` of every notice in a text, in order; of notices that overlap the best stays."""
     words = words_of(text or "")
@@ -85,14 +150,20 @@ def notices_in(text: str | None, templates: Mapping[str, tuple[str, ...]], cover
     found = []
     for licence, notices in templates.items():
         for notice in notices:
-            wanted = words_of(notice)
+            wanted, wanted_counts = template_words(notice)
             # No alignment can cover more than the words that both hold.
-            if sum(min(n, counts[w]) for w, n in Counter(wanted).items()) < coverage * len(wanted):
+            if len(words) < coverage * len(wanted) or sum(min(n, counts[w]) for w, n in wanted_counts.items()) < coverage * len(wanted):
                 continue
             if places is None:
                 places = {}
                 for i, word in enumerate(words):
                     places.setdefault(word, []).append(i)
+            if len(wanted) > LONG:
+                for pairs in placed(wanted, wanted_counts, words, places, coverage * len(wanted)):
+                    if len(pairs) >= coverage * len(wanted):
+                        first, last = pairs[0][1], pairs[-1][1]
+                        found.append((licence, len(pairs) / len(wanted), first, last + 1 - first, len(wanted)))
+                continue
             # Look around every place of the template's rarest word; a second word serves where that one was edited.
             rare = sorted((w for w in set(wanted) if counts[w]), key=lambda w: (counts[w], w))
             missing = int((1 - coverage) * len(wanted)) + 1
@@ -122,13 +193,15 @@ def scanned(templates: Mapping[str, tuple[str, ...]]) -> Callable[[Iterable[pa.R
     return rows
 
 
-def scan_licences(docs: DataFrame, templates: Mapping[str, tuple[str, ...]] = NOTICES) -> DataFrame:
+def scan_licences(docs: DataFrame, templates: Mapping[str, tuple[str, ...]] | None = None) -> DataFrame:
     """``doc_id, licence, coverage, notices`` for every row of ``docs`` (``doc_id, text``, others ignored).
 
     ``notices`` lists every notice in the whole text with its place in words;
     ``licence`` and ``coverage`` are those of the best covered one (the first
-    of equals) and null where there is none, as in null and empty texts.
+    of equals) and null where there is none, as in null and empty texts. A
+    reservation of rights counts only where no licence is found, since most
+    licence texts come with one.
     """
-    found = docs.select("doc_id", "text").mapInArrow(scanned(templates), "doc_id long, notices array<struct<licence string, coverage double, first_word int, words int>>")
-    best = "reduce(notices, cast(null as struct<licence string, coverage double, first_word int, words int>), (a, n) -> if(a is null or n.coverage > a.coverage, n, a))"
+    found = docs.select("doc_id", "text").mapInArrow(scanned(known_notices() if templates is None else templates), "doc_id long, notices array<struct<licence string, coverage double, first_word int, words int>>")
+    best = "reduce(notices, cast(null as struct<licence string, coverage double, first_word int, words int>), (a, n) -> if(a is null or (n.licence = 'proprietary', -n.coverage) < (a.licence = 'proprietary', -a.coverage), n, a))"
     return found.selectExpr("doc_id", f"{best} AS best", "notices").select("doc_id", "best.licence", "best.coverage", "notices")
