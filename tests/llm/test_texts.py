@@ -95,6 +95,11 @@ def test_headers_and_whole_licence_texts_are_found(spark):
     assert len(got[len(whole) - 1].notices) == 3
 
 
+def test_a_notice_is_found_without_its_rarest_word():
+    text = "released " + "x " * 50 + "Distributed under the MIT License. " + "x " * 50 + "under the mit license " * 2
+    assert [n[:3] for n in licences.notices_in(text, {"MIT": ("Released under the MIT License.",)})][:1] == [("MIT", 0.8, 52)]
+
+
 def test_patience_alignment_follows_order():
     assert licences.in_order([(0, 3), (1, 0), (2, 1), (3, 2)]) == [(1, 0), (2, 1), (3, 2)]
     assert licences.aligned("a b c d".split(), "x a c b d".split())[0] == (0, 1)

@@ -166,7 +166,7 @@ def notices_in(text: str | None, templates: Mapping[str, tuple[str, ...]], cover
                 continue
             # Look around every place of the template's rarest word; a second word serves where that one was edited.
             rare = sorted((w for w in set(wanted) if counts[w]), key=lambda w: (counts[w], w))
-            missing = int((1 - coverage) * len(wanted)) + 1
+            missing = (100 - round(100 * coverage)) * len(wanted) // 100 + 1
             spare = len(wanted) // 2 + 2  # words that may have come in between
             for word, centre in sorted({(w, i) for w in rare[:missing] for i in places[w]}):
                 before = wanted.index(word)
