@@ -95,3 +95,24 @@ def test_search_ranks_as_brute_force_does(spark):
         scores = sorted((-sum(a * b for a, b in zip(whole[q], whole[i])), i) for i in range(90) if i != q)[:7]
         assert sorted((r.rank, r.id, r.score) for r in found if r.query_id == q) == [(n, i, -s) for n, (s, i) in enumerate(scores, 1)]
     assert len(found) == 63 and top_k.top_k(frame.limit(0), F.col("id") % 10 == 0).isEmpty()
+
+
+def alike_vectors(crowd: int, pairs: int, cosine: float) -> np.ndarray:
+    """Vectors of one typical cosine, of which the first ``pairs`` have a partner of cosine 0.981 at the end."""
+    rnd = np.random.default_rng(3)
+    units = rnd.standard_normal((crowd, 64)) * np.sqrt((1 - cosine) / 64)
+    units[:, 0] += np.sqrt(cosine)
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    other = rnd.standard_normal((pairs, 64))
+    other -= (other * units[:pairs]).sum(axis=1)[:, None] * units[:pairs]
+    other /= np.linalg.norm(other, axis=1)[:, None]
+    return np.concatenate([units, 0.981 * units[:pairs] + np.sqrt(1 - 0.981**2) * other])
+
+
+def test_links_are_found_where_all_vectors_of_a_label_are_alike(spark):
+    vectors = alike_vectors(5000, 300, 0.9)
+    rows = spark.createDataFrame([(i, v, 1) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.component_id for r in vector_groups.similar_vectors(rows).collect()}
+    assert all(got[5000 + i] == got[i] for i in range(300))
+    cosines = vectors[:1000] @ vectors[:1000].T
+    assert vector_groups.passes_needed(400_000, 0.98, cosines=cosines) > 3 * vector_groups.passes_needed(400_000, 0.98)
