@@ -51,3 +51,10 @@ def test_shards_are_level_gapless_and_keep_copies_together(spark):
 def test_overflow_moves_clockwise_to_the_next_shard_with_room():
     pieces = sharding.bounded_loads([6, 0, 0], [0, 1, 2], 3)
     assert pieces == [(0, 0, 2, 0, 0), (0, 2, 4, 1, 0), (0, 4, 6, 2, 0)]
+
+
+def test_documents_without_an_id_are_mixed_by_source(spark):
+    rows = [(None, f"{source} {i} " + "word " * 8, source) for source in "abc" for i in range(200)]
+    mixed = mixing.mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    counts = {r.source: r["count"] for r in mixed.groupBy("source").count().collect()}
+    assert all(abs(counts[source] - wanted) <= 10 for source, wanted in {"a": 100, "b": 200, "c": 300}.items()), counts

@@ -102,13 +102,14 @@ def schedule(targets: DataFrame, block_words: int = BLOCK_WORDS, max_repeats: in
     )
 
 
-def measured(docs: DataFrame) -> DataFrame:
-    """``row, doc_id, source, size, shuffled`` of every document, written once."""
-    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    return saved(rows.withColumns({"row": F.monotonically_increasing_id(), "shuffled": F.xxhash64(F.col("doc_id").cast("string"), F.lit("mix"))}), "mix_sizes")
+def measured(docs: DataFrame, row: Column | None = None) -> DataFrame:
+    """``row, doc_id, source, size, shuffled`` of every document, written once; rows are numbered unless ``row`` does so."""
+    number = F.monotonically_increasing_id() if row is None else row
+    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), number.alias("row"))
+    return saved(rows.withColumns({"shuffled": F.xxhash64(F.col("doc_id").cast("string"), F.lit("mix"))}), "mix_sizes")
 
 
-def mix(docs: DataFrame, block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame, DataFrame]:
+def mix(docs: DataFrame, block_words: int = BLOCK_WORDS, row: Column | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The mix of ``docs`` (``doc_id, text, source``, others ignored): ``(pieces, sizes, targets)``.
 
     ``pieces`` has ``slot, row, doc_id, first_word, words, repeat``: the words of
@@ -117,10 +118,11 @@ def mix(docs: DataFrame, block_words: int = BLOCK_WORDS) -> tuple[DataFrame, Dat
     ``targets`` that of sources.
 
     Null and empty texts have no words and appear in no piece; a null source
-    is a source of its own; repeated rows are separate documents. An empty
+    is a source of its own; repeated rows are separate documents, numbered by
+    ``row`` if it is given. An empty
     table gives an empty mix. The same rows give the same mix on every run.
     """
-    sizes = measured(docs)
+    sizes = measured(docs, row)
     targets = saved(source_targets(sizes), "mix_targets")
     bits = bucket_bits(sizes.count())
     numbered = (
@@ -154,11 +156,11 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents of the mix, whole, with the columns of ``docs``.
 
     A document appears once for each time the mix takes its first word, so
-    a source's share follows its target. Rows that share a ``doc_id`` appear
-    equally often. Documents without words are never in the mix.
+    a source's share follows its target, whether or not rows share a
+    ``doc_id`` or have one. Documents without words are never in the mix.
     """
-    pieces, _, _ = mix(docs)
-    times = pieces.where("first_word = 0").groupBy("doc_id", "row").count().groupBy(F.col("doc_id").alias("_mixed_id")).agg(F.max("count").alias("_times"))
-    worded = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    copies = worded.join(times, docs["doc_id"].eqNullSafe(F.col("_mixed_id"))).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times").cast("int"))))
-    return copies.select(*[docs[c] for c in docs.columns])
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("doc")), "mix_documents")
+    pieces, _, _ = mix(rows.select("number", "doc.doc_id", "doc.text", "doc.source"), row=F.col("number"))
+    times = pieces.where("first_word = 0").groupBy("row").agg(F.count("*").cast("int").alias("times"))
+    copies = rows.join(times, F.col("number") == F.col("row")).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times"))))
+    return copies.select("doc.*")
