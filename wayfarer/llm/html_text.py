@@ -214,10 +214,9 @@ def page_texts(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     found = pages.select("page_id", host.alias("host"), "html").mapInArrow(subtrees, "page_id long, host string, page long, subtree long")
-    places = found.select("host", "page", "subtree").distinct()
-    counts = places.groupBy("host", "subtree").agg(F.count("*").alias("on_pages"), F.max((F.col("page") == F.col("subtree")).cast("int")).alias("whole"))
-    totals = counts.where("whole = 1").groupBy("host").agg(F.count("*").alias("pages"))
-    recurring = counts.where((F.col("whole") == 0) & (F.col("on_pages") >= MIN_PAGES)).join(totals, "host").where(F.col("on_pages") >= F.col("pages") * MIN_SHARE)
+    totals = found.where("page = subtree").select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    counts = found.where("page != subtree").select("host", "page", "subtree").distinct().groupBy("host", "subtree").agg(F.count("*").alias("on_pages"))
+    recurring = counts.where(F.col("on_pages") >= MIN_PAGES).join(totals, "host").where(F.col("on_pages") >= F.col("pages") * MIN_SHARE)
     template = (
         found.select("page_id", "host", "subtree").join(recurring.select("host", "subtree", (F.col("on_pages") > F.col("pages") * MOST).alias("most")), ["host", "subtree"])
         .groupBy(F.col("page_id").alias("template_of"))  # at most a page's elements
