@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.llm import html_text, licences, mixing, ngram_join, packing, sharding, top_k, toxicity, vector_groups
+from wayfarer.llm import html_text, licences, mixing, ngram_join, packing, personal_data, sharding, top_k, toxicity, vector_groups
 from wayfarer.sources.tables import read_table
 
 
@@ -57,3 +57,8 @@ def group_similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def scan_document_licences(spark: SparkSession, root: str) -> DataFrame:
     """The licence notices in every document."""
     return licences.scan_licences(read_table(spark, root, "documents"))
+
+
+def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Mail and network addresses, card and phone numbers in every document."""
+    return personal_data.report(read_table(spark, root, "documents"))
