@@ -180,4 +180,4 @@ def test_personal_data_without_anything_to_learn_from(spark):
     assert [tuple(r)[1:5] for r in personal_data.report(docs).collect()] == [(0, 0, 0, 0)] * 2
     assert personal_data.report(docs.limit(0)).isEmpty()
     assert personal_data.pattern_spans("1.2.3.4.5 256.1.1.1 a@b.c_d@e.f 4111 1111-1111 1111 4111111111111112 +49 30 1234 +12 3") == [
-        (0, 20, 25), (0, 25, 31), (1, 0, 7), (3, 69, 81)]
+        (0, 20, 25), (0, 25, 31), (1, 0, 7), (3, 69, 80)]
