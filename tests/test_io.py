@@ -48,6 +48,14 @@ def test_csv_round_trip_keeps_padding_quotes_and_nulls(spark, scratch):
     assert len(headerless) == 3 and tuple(headerless[0]) == ("c1", "c2", "c3", "c4")
 
 
+def test_headerless_csv_with_names_keeps_all_fields_after_a_short_first_line(spark, scratch):
+    path = os.path.join(scratch, "lines.csv")
+    with open(path, "w") as fh:
+        fh.write('a\n"b ""x""",2,3\nc,4\n')
+    got = delimited.read_headerless_csv(spark, path, columns=["k", "m", "n"])
+    assert [tuple(r) for r in got.collect()] == [("a", None, None), ('b "x"', "2", "3"), ("c", "4", None)]
+
+
 def test_semicolon_csv_keeps_non_ascii(spark, scratch):
     df = spark.createDataFrame([("Zürich", "a;b")], "city string, note string")
     path = os.path.join(scratch, "semi")

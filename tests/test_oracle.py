@@ -34,7 +34,7 @@ def ducks(data_dir):
     cons = {}
     for lake in LAKES:
         con = duckdb.connect()
-        for t in RAW_TABLES:
+        for t in [*RAW_TABLES, "admissions"]:
             con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, lake)}/{t}.parquet')")
         cons[lake] = con
     return cons

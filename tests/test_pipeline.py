@@ -11,7 +11,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from wayfarer.plans import pipeline
+from wayfarer.plans import merges, pipeline
 from wayfarer.plans.lake import Lake
 from tests.conftest import bag, plan_text
 from tests.test_cleaning import arrivals
@@ -53,7 +53,7 @@ def versions(spark):
 
 def test_merge_keeps_latest_version_whatever_the_order(spark, scratch):
     delivered = versions(spark)
-    once = bag(pipeline.upsert_arrivals(spark, delivered, os.path.join(scratch, "once"), exists=False).collect())
+    once = bag(merges.upsert_arrivals(spark, delivered, os.path.join(scratch, "once")).collect())
     got = {r[0]: r for r in once}
     assert got[1][1:3] == (2, 3) and got[1][5] == 20470
     assert got[2][1] == 2 and got[2][6] == "20160201"
@@ -61,12 +61,10 @@ def test_merge_keeps_latest_version_whatever_the_order(spark, scratch):
     months = [m for m in (3, 1, 2)]
     random.Random(1).shuffle(months)
     path = os.path.join(scratch, "monthly")
-    exists = False
     for m in months:
-        out = pipeline.upsert_arrivals(spark, delivered.where(F.col("i94mon") == float(m)), path, exists=exists)
-        exists = True
+        out = merges.upsert_arrivals(spark, delivered.where(F.col("i94mon") == float(m)), path)
     assert bag(out.collect()) == once
-    again = pipeline.upsert_arrivals(spark, delivered, path, exists=True)
+    again = merges.upsert_arrivals(spark, delivered, path)
     assert bag(again.collect()) == once
 
 
@@ -82,22 +80,34 @@ def test_model_tables_are_readable_through_the_catalog(spark, lake_root, scratch
     assert "PartitionFilters: [isnotnull(i94mon" in plan_text(one_month)
 
 
-def test_interrupted_merge_leaves_the_table_as_it_was(spark, scratch, monkeypatch):
+@pytest.mark.parametrize("stops_at", ["versions", "winners"])
+def test_interrupted_merge_leaves_the_table_as_it_was(spark, scratch, monkeypatch, stops_at):
     delivered, path = versions(spark), os.path.join(scratch, "merged")
-    before = bag(pipeline.upsert_arrivals(spark, delivered.where("i94mon < 3"), path, exists=False).collect())
-    write = pipeline.write_parquet_overwrite
+    before = bag(merges.upsert_arrivals(spark, delivered.where("i94mon < 3"), path).collect())
+    write = merges.write_parts
 
     def stops(df, target):
-        if target.endswith("versions"):
+        if target.endswith(stops_at):
             raise OSError("stopped")
         write(df, target)
 
-    monkeypatch.setattr(pipeline, "write_parquet_overwrite", stops)
+    monkeypatch.setattr(merges, "write_parts", stops)
     with pytest.raises(OSError):
-        pipeline.upsert_arrivals(spark, delivered, path, exists=True)
+        merges.upsert_arrivals(spark, delivered, path)
     monkeypatch.undo()
-    latest = pipeline.complete_merges(spark, path)[-1]
-    assert bag(pipeline.upsert_view(spark.read.parquet(f"{latest}/winners")).collect()) == before
+    assert bag(merges.merged_arrivals(spark, path).collect()) == before
+    once = bag(merges.upsert_arrivals(spark, delivered, os.path.join(scratch, "once")).collect())
+    assert bag(merges.upsert_arrivals(spark, delivered, path).collect()) == once
+
+
+def test_a_merge_of_one_row_leaves_the_files_of_other_parts_alone(spark, scratch):
+    many = arrivals(spark, [{"cicid": float(i), "i94mon": 1.0, "dtadfile": "20160105"} for i in range(2000)])
+    before = {f.rpartition("/")[0]: f for f in merges.upsert_arrivals(spark, many, scratch).inputFiles()}
+    merged = merges.upsert_arrivals(spark, arrivals(spark, [{"cicid": 77.0, "i94mon": 2.0, "dtadfile": "20160201"}]), scratch)
+    after = {f.rpartition("/")[0]: f for f in merged.inputFiles()}
+    assert len(before) == len(after) == merges.PARTS and len(after.items() - before.items()) == 1
+    assert merged.count() == 2000 and tuple(merged.where("cicid = 77").first())[:3] == (77, 2, 2)
+    assert merges.upsert_arrivals(spark, many.limit(0), scratch).count() == 2000
 
 
 def test_dropping_a_model_table_removes_its_rows(spark, scratch):

@@ -29,6 +29,15 @@ def test_sql_over_named_frames_semi_join(spark):
     assert not spark.catalog.tableExists("arrivals")
 
 
+def test_sql_over_named_frames_leaves_the_callers_views_alone(spark):
+    spark.range(3).createOrReplaceTempView("arrivals")
+    frame = spark.createDataFrame([("b",), ("a",), ("c",)], "port string")
+    out = relational.sql_over_views(spark, "WITH kept AS (SELECT * FROM arrivals WHERE port < 'c') SELECT * FROM kept ORDER BY port DESC;", arrivals=frame)
+    assert [r.port for r in out.collect()] == ["b", "a"]
+    assert spark.table("arrivals").count() == 3 and not [t for t in spark.catalog.listTables() if t.name.startswith("_frame")]
+    spark.catalog.dropTempView("arrivals")
+
+
 def test_model_tables_are_created_typed_and_dropped(spark, scratch):
     catalog.create_model_tables(spark, "model_ddl_t", scratch, MODEL_DDL)
     schema = spark.table("model_ddl_t.immigrations").schema

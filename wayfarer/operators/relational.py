@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,17 +46,23 @@ def count_nulls(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def sql_over_views(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
-    """Run ``sql`` with each keyword frame visible under its name as a temporary view.
+    """Run the query ``sql`` with each keyword frame visible in it under its name.
 
-    The views are dropped again once the query is analysed; the returned
+    A name hides the caller's own view or table of that name within the query
+    only: frames are bound as common table expressions over views with names of
+    their own, which are dropped once the query is analysed. The returned
     DataFrame keeps its plan, so it stays valid.
     """
+    if not frames:
+        return spark.sql(sql)
+    views = {name: f"_frame_{uuid.uuid4().hex}" for name in frames}
     for name, df in frames.items():
-        df.createOrReplaceTempView(name)
+        df.createOrReplaceTempView(views[name])
     try:
-        result = spark.sql(sql)
+        bound = ", ".join(f"`{name}` AS (SELECT * FROM {view})" for name, view in views.items())
+        result = spark.sql(f"WITH {bound} SELECT * FROM (\n{sql.strip().rstrip(';')}\n)")
         result.schema
         return result
     finally:
-        for name in frames:
-            spark.catalog.dropTempView(name)
+        for view in views.values():
+            spark.catalog.dropTempView(view)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfarer.operators import analytics, approx, cleaning, labels, learning, model, quality, relational, timeseries
+from wayfarer.operators import analytics, approx, cleaning, dictionary, labels, learning, matching, model, presence, quality, relational, summaries, timeseries, travellers
 from wayfarer.plans.lake import Lake
 from wayfarer.schemas import RAW_TABLES
 from wayfarer.sources import arrivals as arrivals_source
@@ -324,6 +324,40 @@ def star_join_arrivals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def visitors_present_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Visitors in each destination state on each day of the year."""
+    lake = Lake(spark, root)
+    return presence.visitors_present_by_state(lake.fact, lake.states)
+
+
+def traveller_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Origins, ports, airlines and visa categories that occur together, and how each follows from the others."""
+    return summaries.traveller_patterns(Lake(spark, root).fact_all)
+
+
+def temperature_on_arrival(spark: SparkSession, root: str) -> DataFrame:
+    """The temperature to expect at each arrival's destination at that time of year."""
+    lake = Lake(spark, root)
+    return matching.temperature_on_arrival(lake.fact, lake.states, lake.temperatures)
+
+
+def port_airport_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each port's code is that of an airport in its city."""
+    lake = Lake(spark, root)
+    return matching.port_airport_agreement(lake.ports, lake.airports)
+
+
+def traveller_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Each identified traveller's visits in order."""
+    lake = Lake(spark, root)
+    return travellers.traveller_visits(lake.arrivals, lake.admissions)
+
+
+def visitor_return_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """How many first-time visitors of each month come back, and when."""
+    return travellers.visitor_return_cohorts(traveller_visits(spark, root))
+
+
 # --- approximate, sampled, time series and learned --------------------------------------
 
 
@@ -452,6 +486,16 @@ def check_column_constraints(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_column_constraints(_model_tables(Lake(spark, root)))
 
 
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Fact arrivals whose codes have no row in the dimension they point to."""
+    return dictionary.check_foreign_keys(_model_tables(Lake(spark, root)))
+
+
+def model_data_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    """Every column of the model tables with its meaning, origin and fill."""
+    return dictionary.model_data_dictionary(_model_tables(Lake(spark, root)))
+
+
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Every data-quality check over the model tables."""
     return quality.quality_report(_model_tables(Lake(spark, root)))

@@ -63,6 +63,10 @@ class Lake:
     def airports(self) -> DataFrame:
         return self.table("airport_codes")
 
+    @cached_property
+    def admissions(self) -> DataFrame:
+        return self.table("admissions")
+
     @cached_property
     def ports(self) -> DataFrame:
         return labels.parse_port_labels(self.code_lines)

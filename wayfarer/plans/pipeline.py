@@ -1,4 +1,4 @@
-"""Jobs that write: staging, code-list conversion, model loads, refreshes, partitions and merges.
+"""Jobs that write: staging, code-list conversion, model loads, refreshes and partitions.
 
 Every job writes to folders it is given and replaces its earlier output, so a
 rerun after a stop part-way gives the same result as an uninterrupted run.
@@ -14,12 +14,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.functions.dates import yyyymmdd
 from wayfarer.functions.names import sanitize_names
 from wayfarer.operators import catalog, cleaning, labels, model, quality
-from wayfarer.operators.cleaning import row_fingerprint
 from wayfarer.plans.lake import Lake
-from wayfarer.schemas import ARRIVAL_COLUMNS, ARRIVAL_NAMES, CODE_LISTS, FACT_LOADED, MODEL_DDL, MODEL_TABLES
+from wayfarer.schemas import ARRIVAL_COLUMNS, CODE_LISTS, FACT_LOADED, MODEL_DDL, MODEL_TABLES
 from wayfarer.sources.sinks import empty_month, write_monthly_partitions, write_parquet_overwrite
 
 STAGING_DATASETS = ["temperatures", "immigration", "demographics", "airport_codes", "ports", "countries", "states", "modes", "visas"]
@@ -195,101 +193,6 @@ def monthly_partition_refresh(spark: SparkSession, lake: Lake, target: str, mont
     return back.groupBy("i94yr", "i94mon").agg(F.count("*").alias("rows"))
 
 
-# --- merging corrected arrival records ------------------------------------------------------
-
-def _version_rows(arrivals: DataFrame) -> DataFrame:
-    """Each delivered row as ``cicid``, its fingerprint ``fp`` and ``v``: ordering key, then output fields."""
-    return arrivals.select(
-        F.col("cicid").cast("bigint").alias("cicid"),
-        row_fingerprint(ARRIVAL_NAMES).alias("fp"),
-        F.struct(
-            F.coalesce(yyyymmdd(F.col("dtadfile")), F.lit("0001-01-01").cast("date")).alias("k_added"),
-            F.col("depdate").isNotNull().alias("k_has_dep"),
-            F.coalesce(F.col("depdate"), F.lit(float("-inf"))).alias("k_dep"),
-            F.col("i94mon").cast("int").alias("i94mon"),
-            F.col("i94port"),
-            F.col("arrdate").cast("bigint").alias("arrdate"),
-            F.col("depdate").cast("bigint").alias("depdate"),
-            F.col("dtadfile"),
-            F.col("entdepd"),
-            F.col("matflag"),
-        ).alias("v"),
-    )
-
-
-def merge_arrival_versions(
-    current: tuple[DataFrame, DataFrame] | None, delivered: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Merge delivered arrival rows into the per-record state: ``(winners, versions)``.
-
-    ``winners`` holds one row per record id with its latest version: the
-    latest filing date (a missing date is earliest), then a departure over
-    none, then the later departure; remaining ties go to the larger month,
-    port, days, filing text and flags (a value over null), so the choice is
-    deterministic. It also carries ``versions``, the number of distinct rows
-    seen for the id. ``versions`` (the second frame) holds each distinct
-    (record id, row fingerprint) pair ever delivered, so merging the same rows
-    again changes nothing and merge order does not matter.
-
-    The winner is a ``max`` that combines map-side and the version pairs are
-    a ``distinct`` hashed on id and fingerprint, so a record id with very many
-    rows never lands whole in one task and no per-id list is built. Both
-    per-id results come out hash-partitioned by ``cicid``, so joining them
-    needs no further shuffle.
-    """
-    rows = _version_rows(delivered)
-    best = rows.groupBy("cicid").agg(F.max("v").alias("best"))
-    versions = rows.select("cicid", "fp").distinct()
-    if current is not None:
-        old_winners, old_versions = current
-        best = best.unionByName(old_winners.select("cicid", "best")).groupBy("cicid").agg(F.max("best").alias("best"))
-        versions = versions.unionByName(old_versions).distinct()
-    counts = versions.groupBy("cicid").agg(F.count("*").cast("bigint").alias("versions"))
-    return best.join(counts, "cicid"), versions
-
-
-def upsert_view(winners: DataFrame) -> DataFrame:
-    """The readable merged table: ``cicid, versions`` and the winning version's fields."""
-    b = "best."
-    return winners.select(
-        "cicid",
-        "versions",
-        F.col(b + "i94mon").alias("i94mon"),
-        F.col(b + "i94port").alias("i94port"),
-        F.col(b + "arrdate").alias("arrdate"),
-        F.col(b + "depdate").alias("depdate"),
-        F.col(b + "dtadfile").alias("dtadfile"),
-        F.col(b + "entdepd").alias("entdepd"),
-        F.col(b + "matflag").alias("matflag"),
-    )
-
-
-def complete_merges(spark: SparkSession, table_path: str) -> list[str]:
-    """Folders of the finished merges under ``table_path``, the latest last."""
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_path}/merge-*/versions/_SUCCESS")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    return sorted(status.getPath().getParent().getParent().toString() for status in found or [])
-
-
-def upsert_arrivals(spark: SparkSession, delivered: DataFrame, table_path: str, exists: bool) -> DataFrame:
-    """Merge ``delivered`` rows into the merged table stored at ``table_path``.
-
-    Every merge writes a folder of its own with two datasets, ``winners`` and
-    then ``versions``; readers use the latest folder in which both are complete.
-    A merge that stops part-way leaves the table as it was, and running it again
-    starts from there. Without ``exists`` the table starts from nothing. Older
-    folders can be removed once no reader uses them.
-    """
-    merges = complete_merges(spark, table_path)
-    current = tuple(spark.read.parquet(f"{merges[-1]}/{name}") for name in ("winners", "versions")) if exists else None
-    winners, versions = merge_arrival_versions(current, delivered)
-    number = int(merges[-1].rpartition("-")[2]) + 1 if merges else 0
-    target = f"{table_path}/merge-{number:08d}"
-    write_parquet_overwrite(winners, f"{target}/winners")
-    write_parquet_overwrite(versions, f"{target}/versions")
-    return upsert_view(spark.read.parquet(f"{target}/winners"))
-
-
 # --- appending into a typed table --------------------------------------------------------------
 
 def insert_select_append(spark: SparkSession, fact: DataFrame, target: str, namespace: str = "model_append", times: int = 2) -> DataFrame:

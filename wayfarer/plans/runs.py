@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.plans import pipeline
+from wayfarer.operators import summaries, travellers
+from wayfarer.plans import merges, pipeline
 from wayfarer.plans.lake import Lake, new_output_dir, readable_rows
 from wayfarer.sources import sinks
 from wayfarer.sources import delimited
@@ -46,8 +47,7 @@ def monthly_partition_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_arrival_corrections(spark: SparkSession, root: str) -> DataFrame:
     """All delivered arrival records merged into one row per record id, latest version winning."""
-    target = new_output_dir(spark, "upsert_arrival_corrections")
-    return pipeline.upsert_arrivals(spark, Lake(spark, root).arrivals, target, exists=False)
+    return merges.upsert_arrivals(spark, Lake(spark, root).arrivals, new_output_dir(spark, "upsert_arrival_corrections"))
 
 
 def insert_select_append(spark: SparkSession, root: str) -> DataFrame:
@@ -102,3 +102,18 @@ def write_code_list_csv(spark: SparkSession, root: str) -> DataFrame:
     ports = Lake(spark, root).ports.select("airport_code", "city", "state_code")
     sinks.write_csv(ports, target)
     return delimited.read_csv_with_header(spark, target).select(F.col("airport_code"), F.col("city"), F.col("state_code"))
+
+
+def arrival_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals and records by month, port, citizenship and visa category, singly and in pairs, written as one table."""
+    target = new_output_dir(spark, "arrival_summary") + "/summary"
+    sinks.write_parquet_overwrite(summaries.arrival_summary(Lake(spark, root).fact), target)
+    return spark.read.parquet(target)
+
+
+def travellers_over_any_months(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated different travellers of each citizenship over every span of months, from a stored summary."""
+    lake = Lake(spark, root)
+    target = new_output_dir(spark, "travellers_over_any_months") + "/sketches"
+    sinks.write_parquet_overwrite(travellers.traveller_sketches(lake.fact_all, lake.admissions), target)
+    return travellers.travellers_over_any_months(spark.read.parquet(target))
