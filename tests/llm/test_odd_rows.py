@@ -30,13 +30,16 @@ def test_similarity_join(docs):
 
 
 def test_one_of_each_group_stays_and_no_text_is_lost(docs):
-    """Different texts under one id, or under none, aren't taken for copies."""
+    """Different texts under one id, or under none, aren't taken for copies; similar ones without an id are."""
+    more = [(None, LONG + " last", "b"), (None, "only here and nowhere else at all", "a"), (None, "", "a"), (None, " ".join(LONG.split()[:4000]), "a"), (None, "new " + " ".join(LONG.split()[:4000]), "a")]
     rows = docs.union(docs.where("doc_id = 1").limit(1).withColumn("text", F.lit("another text under the id of the first")))
+    rows = rows.unionByName(docs.sparkSession.createDataFrame(more, "doc_id long, text string, source string"), allowMissingColumns=True)
     kept = ngram_join.one_of_each_group(rows)
     assert kept.columns == docs.columns
     got = kept.collect()
     assert sorted(r.doc_id for r in got if r.doc_id is not None) == [1, 1, 2, 4, 5, 6]
-    assert sorted(r.text or "" for r in got if r.doc_id is None) == ["", "one two three four five six", "only here and nowhere else at all"]
+    texts = sorted((r.text or "" for r in got if r.doc_id is None), key=len)
+    assert texts[:-1] == ["", "", "only here and nowhere else at all"] and len(texts[-1].split()) in (4000, 4001)
 
 
 def test_toxicity(spark, docs):

@@ -13,6 +13,8 @@ documents put the frequent ones last.
 Equal sets are one entry in every list. A list of many similar sets is not
 turned into pairs: its members are first compared with the list's smallest
 entry, and only sets that are in different components after that are paired.
+Two sets meet in many lists; each entry carries those before it, which tell that
+a pair has met already.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ FREQUENT = 1 << 18
 STRETCH, REPEATED = 2_000_000, 4
 # The list of a frequent shingle is dealt out in so many parts.
 PARTS = 64
+# Of the entries before its own, so many stand beside each entry of a candidate.
+BEFORE = 4
 # Columns that hold the parity bits of a set.
 BITS = ("bits_0", "bits_1", "bits_2", "bits_3")
 
@@ -82,8 +86,18 @@ def described(length: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.R
 
 
 def ranking(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent shingles of ``counts`` (``shingle, times``), sorted, and the rank of each: the logarithm of its count."""
-    top = counts.orderBy(F.desc("times"), "shingle").limit(FREQUENT).toPandas()  # at most FREQUENT rows
+    """The most frequent shingles of ``counts`` (``shingle, times``, a written table), sorted, and the rank of each: the logarithm of its count.
+
+    A histogram tells from which count on there are ``FREQUENT`` of them at most.
+    """
+    steps = counts.groupBy(F.floor(F.log2("times") * 16).alias("step")).count().orderBy(F.desc("step")).collect()  # under a thousand rows
+    total, least = 0, None
+    for step, count in steps:
+        total += count
+        if total > FREQUENT:
+            break
+        least = step
+    top = counts.where(F.floor(F.log2("times") * 16) >= least if least is not None else F.lit(False)).toPandas()
     shingles = top["shingle"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(shingles)
     return shingles[order], np.log2(top["times"].to_numpy(np.float64) + 1).astype(np.int8)[order]
@@ -139,7 +153,7 @@ def parities(s: np.ndarray) -> np.ndarray:
 
 
 def candidate_lists(percent: int, frequent) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Entries ``shingle, key, n`` of the short lists of sets (``key, shingles``), with the set's parity bits in ``BITS``."""
+    """Entries ``shingle, key, n`` of the short lists of sets (``key, shingles``), with the set's parity bits in ``BITS`` and the entries before in ``before``."""
 
     def rows(batches):
         for batch in batches:
@@ -148,7 +162,10 @@ def candidate_lists(percent: int, frequent) -> Callable[[Iterable[pa.RecordBatch
             of_set = np.array([[key, len(s), *parities(s)] for key, s in zip(batch.column("key").to_pylist(), sets)], np.int64).reshape(len(sets), 2 + len(BITS))
             columns = np.repeat(of_set, [len(r) for r in rare], axis=0).T
             shingles = np.concatenate(rare).view(np.int64) if rare else np.empty(0, np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(shingles), *[pa.array(np.ascontiguousarray(c)) for c in columns]], ["shingle", "key", "n", *BITS])
+            # The first entries have none before them; the set's own key stands there, which no other set has.
+            earlier = [np.lib.stride_tricks.sliding_window_view(np.append(np.full(BEFORE, key), r.view(np.int64)), BEFORE)[:-1] for key, r in zip(of_set[:, 0], rare)]
+            before = pa.FixedSizeListArray.from_arrays(pa.array(np.concatenate(earlier).ravel() if rare else shingles), BEFORE).cast(pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array(shingles), *[pa.array(np.ascontiguousarray(c)) for c in columns], before], ["shingle", "key", "n", *BITS, "before"])
 
     return rows
 
@@ -222,7 +239,7 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     members = seen.where("n is not null").select("doc_id", "key", "n")
     reps = members.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("rep"), F.min("n").alias("n"))
 
-    counts = seen.where("times is not null").groupBy("shingle").agg(F.sum("times").alias("times"))
+    counts = saved(seen.where("times is not null").groupBy("shingle").agg(F.sum("times").alias("times")), "join_counts")
     frequent = spark.sparkContext.broadcast(ranking(counts))
     # Without nulls both uses of the entries are one exchange.
     entries = docs.mapInArrow(short_lists(length, percent, frequent), "shingle long not null, part int not null, key long not null").repartition("shingle", "part")
@@ -236,12 +253,12 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     sets = saved(sets_of(docs, meeting, reps, length), "join_candidates")
 
     # The sets that can have a partner are divided anew, by exact counts among them.
-    counts = sets.mapInArrow(counted, "shingle long, times long").groupBy("shingle").agg(F.sum("times").alias("times")).where("times > 2")
+    counts = saved(sets.mapInArrow(counted, "shingle long, times long").groupBy("shingle").agg(F.sum("times").alias("times")).where("times > 2"), "join_counts")
     frequent = spark.sparkContext.broadcast(ranking(counts))
-    entries = saved(sets.mapInArrow(candidate_lists(percent, frequent), ", ".join(f"{c} long" for c in ("shingle", "key", "n", *BITS))), "join_entries")
+    entries = saved(sets.mapInArrow(candidate_lists(percent, frequent), ", ".join(f"{c} long" for c in ("shingle", "key", "n", *BITS)) + ", before array<long>"), "join_entries")
     of_set = F.struct("key", "n", *BITS)
     first = entries.groupBy("shingle").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last").select("shingle", "first")
-    lists = saved(entries.join(first, "shingle").select("shingle", of_set.alias("set"), "first"), "join_lists")
+    lists = saved(entries.join(first, "shingle").select("shingle", of_set.alias("set"), "before", "first"), "join_lists")
     pairs = lists.where(F.col("set.key") != F.col("first")).select("set", F.col("first").alias("b")).distinct()
     firsts = entries.select(F.col("key").alias("b"), of_set.alias("set_b")).distinct()
     pairs = pairs.join(firsts, "b").where(may_be_similar(F.col("set"), F.col("set_b"), percent)).select(F.col("set.key").alias("a"), "b")
@@ -249,18 +266,17 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     groups = connected_components(links)
 
     # What is still apart: members of a list outside the group of its first entry, with all that aren't in their group.
-    named = lists.select("shingle", "set", F.col("set.key").alias("key"), "first")
+    named = lists.select("shingle", "set", "before", F.col("set.key").alias("key"), "first")
     named = saved(
         named.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("group", F.coalesce("component", "key")).drop("component")
         .join(groups.select(F.col("node").alias("first"), F.col("component").alias("first_group")), "first", "left")
-        .select("shingle", "key", "set", "group", (F.col("group") != F.coalesce("first_group", "first")).alias("apart")), "join_named",
+        .select("shingle", "key", "set", "before", "group", (F.col("group") != F.coalesce("first_group", "first")).alias("apart")), "join_named",
     )
-    one = named.where("apart").select("shingle", F.col("key").alias("a"), F.col("group").alias("group_a"), F.col("set").alias("set_a"))
-    other = named.select("shingle", F.col("key").alias("b"), F.col("group").alias("group_b"), F.col("set").alias("set_b"), F.col("apart").alias("apart_b"))
-    met = one.join(other, "shingle").where((F.col("group_a") != F.col("group_b")) & (~F.col("apart_b") | (F.col("a") < F.col("b"))) & may_be_similar(F.col("set_a"), F.col("set_b"), percent))
-    often = met.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count("*").alias("times"), F.min(F.least("set_a.n", "set_b.n")).alias("n"))
-    often = often.where(F.col("times") > F.floor(F.col("n") * OCCURRENCES / 100)).select("a", "b")
-    more = checked(often, sets, percent)
+    one, other = (named.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("key", "group", "set", "before", "apart")]) for side in "ab")
+    new = (F.col("group_a") != F.col("group_b")) & (~F.col("apart_b") | (F.col("key_a") < F.col("key_b")))
+    # A pair that has an entry in common before this one has met there.
+    met = one.where("apart_a").join(other, "shingle").where(new & may_be_similar(F.col("set_a"), F.col("set_b"), percent) & ~F.arrays_overlap("before_a", "before_b"))
+    more = checked(met.select(F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b")).distinct(), sets, percent)
     groups = connected_components(links.union(more))
 
     keyed = reps.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("group", F.coalesce("component", "key"))
@@ -276,15 +292,18 @@ def one_of_each_group(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
 
     Documents without words are in no group and all stay. Of rows that share a
     ``doc_id`` each different text stays if one of them does; equal texts stay
-    once. Rows without a ``doc_id`` count as sharing one that stays.
+    once. Rows without a ``doc_id`` are told apart by their texts and come after
+    all others.
     """
-    groups = saved(similar_groups(docs, length, percent), "join_result")
-    stays = F.max(F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))).alias("stays")
-    by_id = groups.groupBy("doc_id").agg(F.count("*").alias("times"), stays)
+    # Ids of this range are above all that number documents.
+    own = F.coalesce("doc_id", F.lit(1 << 62) + F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(1 << 62)))
+    rows = docs.withColumn("_own_id", own)
+    groups = saved(similar_groups(rows.select(F.col("_own_id").alias("doc_id"), "text"), length, percent), "join_result")
+    by_id = groups.groupBy("doc_id").agg(F.count("*").alias("times"), F.max(F.col("doc_id") == F.col("component_id")).alias("stays"), F.max("n_shingles").alias("n"))
     dropped = by_id.where(~F.col("stays")).select(F.col("doc_id").alias("_dropped_id"))
-    kept = docs.join(broadcast_if_bounded(dropped), docs["doc_id"] == F.col("_dropped_id"), "left_anti")
-    repeated = by_id.where(F.col("stays") & (F.col("times") > 1)).select(F.col("doc_id").alias("_repeated_id"))
+    kept = rows.join(broadcast_if_bounded(dropped), F.col("_own_id") == F.col("_dropped_id"), "left_anti")
+    repeated = by_id.where(F.col("stays") & (F.col("times") > 1) & ((F.col("n") > 0) | (F.col("doc_id") < 1 << 62))).select(F.col("doc_id").alias("_repeated_id"))
     if repeated.isEmpty():
-        return kept
-    again = kept["doc_id"].eqNullSafe(F.col("_repeated_id"))
-    return kept.join(repeated, again, "left_anti").union(kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"]))
+        return kept.drop("_own_id")
+    again = F.col("_own_id") == F.col("_repeated_id")
+    return kept.join(repeated, again, "left_anti").union(kept.join(repeated, again, "left_semi").dropDuplicates(["_own_id", "text"])).drop("_own_id")
