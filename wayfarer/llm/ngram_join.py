@@ -40,9 +40,9 @@ STRETCH, REPEATED = 2_000_000, 4
 # The list of a frequent shingle is dealt out in so many parts.
 PARTS = 64
 # Of the entries before its own, so many stand beside each entry of a candidate.
-BEFORE = 4
-# Columns that hold the parity bits of a set.
-BITS = ("bits_0", "bits_1", "bits_2", "bits_3")
+BEFORE = 2
+# Parity bits of a set: those that go with its entries, and those that pairs are told apart by.
+FEW_BITS, MANY_BITS = 256, 2048
 
 
 def needed(n: np.ndarray | int, percent: int):
@@ -147,34 +147,40 @@ def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(times)], ["shingle", "times"])
 
 
-def parities(s: np.ndarray) -> np.ndarray:
-    """256 bits that tell whether an odd number of shingles falls to each; two sets differ in as many shingles as bits, at least."""
-    return np.packbits(np.bincount((s >> np.uint64(56)).astype(np.int64), minlength=256) & 1).view(np.int64)
+def parities(s: np.ndarray, bits: int) -> np.ndarray:
+    """Bits that tell whether an odd number of shingles falls to each; two sets differ in as many shingles as bits, at least."""
+    return np.packbits(np.bincount((s >> np.uint64(65 - bits.bit_length())).astype(np.int64), minlength=bits) & 1).view(np.int64)
+
+
+def described_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``key, n, few, many`` of sets (``key, shingles``): their size and parity bits."""
+    for batch in batches:
+        sets = [np.frombuffer(s, np.uint64) for s in batch.column("shingles").to_pylist()]
+        bits = [pa.array([parities(s, size) for s in sets], pa.list_(pa.int64())) for size in (FEW_BITS, MANY_BITS)]
+        yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array([len(s) for s in sets], pa.int64()), *bits], ["key", "n", "few", "many"])
 
 
 def candidate_lists(percent: int, frequent) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Entries ``shingle, key, n`` of the short lists of sets (``key, shingles``), with the set's parity bits in ``BITS`` and the entries before in ``before``."""
+    """Entries ``shingle, key`` of the short lists of sets (``key, shingles``), with the entries before in ``before``."""
 
     def rows(batches):
         for batch in batches:
-            sets = [np.frombuffer(s, np.uint64) for s in batch.column("shingles").to_pylist()]
-            rare = [rarest(s, percent, frequent.value)[0] for s in sets]
-            of_set = np.array([[key, len(s), *parities(s)] for key, s in zip(batch.column("key").to_pylist(), sets)], np.int64).reshape(len(sets), 2 + len(BITS))
-            columns = np.repeat(of_set, [len(r) for r in rare], axis=0).T
-            shingles = np.concatenate(rare).view(np.int64) if rare else np.empty(0, np.int64)
-            # The first entries have none before them; the set's own key stands there, which no other set has.
-            earlier = [np.lib.stride_tricks.sliding_window_view(np.append(np.full(BEFORE, key), r.view(np.int64)), BEFORE)[:-1] for key, r in zip(of_set[:, 0], rare)]
-            before = pa.FixedSizeListArray.from_arrays(pa.array(np.concatenate(earlier).ravel() if rare else shingles), BEFORE).cast(pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(shingles), *[pa.array(np.ascontiguousarray(c)) for c in columns], before], ["shingle", "key", "n", *BITS, "before"])
+            keys = batch.column("key").to_pylist()
+            rare = [rarest(np.frombuffer(s, np.uint64), percent, frequent.value)[0].view(np.int64) for s in batch.column("shingles").to_pylist()]
+            if keys:
+                # The first entries have none before them; the set's own key stands there, which no other set has.
+                earlier = [np.lib.stride_tricks.sliding_window_view(np.append(np.full(BEFORE, key), r), BEFORE)[:-1] for key, r in zip(keys, rare)]
+                before = pa.FixedSizeListArray.from_arrays(pa.array(np.concatenate(earlier).ravel()), BEFORE).cast(pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(rare)), pa.array(np.repeat(keys, [len(r) for r in rare])), before], ["shingle", "key", "before"])
 
     return rows
 
 
-def may_be_similar(a: Column, b: Column, percent: int) -> Column:
-    """Whether the sizes and parity bits of two sets (structs of ``n`` and ``BITS``) allow the similarity."""
-    differing = sum((F.bit_count(a[bits].bitwiseXOR(b[bits])) for bits in BITS), F.lit(0))
-    sizes = (a["n"] * 100 >= b["n"] * percent) & (b["n"] * 100 >= a["n"] * percent)
-    return sizes & (differing * (100 + percent) <= (a["n"] + b["n"]) * (100 - percent))
+def may_be_similar(n_a: str, n_b: str, bits_a: str, bits_b: str, percent: int) -> Column:
+    """Whether the sizes and parity bits of two sets allow the similarity."""
+    differing = F.aggregate(F.zip_with(bits_a, bits_b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+    sizes = (F.col(n_a) * 100 >= F.col(n_b) * percent) & (F.col(n_b) * 100 >= F.col(n_a) * percent)
+    return sizes & (differing * (100 + percent) <= (F.col(n_a) + F.col(n_b)) * (100 - percent))
 
 
 def similar(percent: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -216,11 +222,14 @@ def sets_of(docs: DataFrame, keys: DataFrame, reps: DataFrame, length: int) -> D
     return texts.mapInArrow(rows, "key long, shingles binary")
 
 
-def checked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose sets are similar."""
-    one = sets.select(F.col("key").alias("a"), F.col("shingles").alias("set_a"))
-    other = sets.select(F.col("key").alias("b"), F.col("shingles").alias("set_b"))
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "set_a", "set_b").mapInArrow(similar(percent), "a long, b long")
+def checked(pairs: DataFrame, about: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose sets are similar; whole sets are fetched only where parity bits (``about``) allow it."""
+    side = lambda df, key, *columns: df.select(F.col("key").alias(key), *[F.col(c).alias(f"{c}_{key}") for c in columns])
+    near = pairs.join(side(about, "a", "n", "many"), "a").join(side(about, "b", "n", "many"), "b").where(may_be_similar("n_a", "n_b", "many_a", "many_b", percent))
+    near = saved(near.select("a", "b"), "join_near")
+    sets = sets.join(near.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "key", "left_semi")
+    both = near.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
+    return both.select("a", "b", F.col("shingles_a").alias("set_a"), F.col("shingles_b").alias("set_b")).mapInArrow(similar(percent), "a long, b long")
 
 
 def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -255,28 +264,23 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     # The sets that can have a partner are divided anew, by exact counts among them.
     counts = saved(sets.mapInArrow(counted, "shingle long, times long").groupBy("shingle").agg(F.sum("times").alias("times")).where("times > 2"), "join_counts")
     frequent = spark.sparkContext.broadcast(ranking(counts))
-    entries = saved(sets.mapInArrow(candidate_lists(percent, frequent), ", ".join(f"{c} long" for c in ("shingle", "key", "n", *BITS)) + ", before array<long>"), "join_entries")
-    of_set = F.struct("key", "n", *BITS)
-    first = entries.groupBy("shingle").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last").select("shingle", "first")
-    lists = saved(entries.join(first, "shingle").select("shingle", of_set.alias("set"), "before", "first"), "join_lists")
-    pairs = lists.where(F.col("set.key") != F.col("first")).select("set", F.col("first").alias("b")).distinct()
-    firsts = entries.select(F.col("key").alias("b"), of_set.alias("set_b")).distinct()
-    pairs = pairs.join(firsts, "b").where(may_be_similar(F.col("set"), F.col("set_b"), percent)).select(F.col("set.key").alias("a"), "b")
-    links = saved(checked(pairs, sets, percent), "join_links")
+    about = saved(sets.mapInArrow(described_sets, "key long, n long, few array<long>, many array<long>"), "join_about")
+    entries = saved(sets.mapInArrow(candidate_lists(percent, frequent), "shingle long, key long, before array<long>"), "join_entries")
+    first = entries.groupBy("shingle").agg(F.min("key").alias("first"), F.count("*").alias("members")).where("members > 1")
+    lists = saved(entries.join(first, "shingle").where("key <> first"), "join_lists")
+    links = saved(checked(lists.select(F.col("key").alias("a"), F.col("first").alias("b")).distinct(), about, sets, percent), "join_links")
     groups = connected_components(links)
 
-    # What is still apart: members of a list outside the group of its first entry, with all that aren't in their group.
-    named = lists.select("shingle", "set", "before", F.col("set.key").alias("key"), "first")
-    named = saved(
-        named.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("group", F.coalesce("component", "key")).drop("component")
-        .join(groups.select(F.col("node").alias("first"), F.col("component").alias("first_group")), "first", "left")
-        .select("shingle", "key", "set", "before", "group", (F.col("group") != F.coalesce("first_group", "first")).alias("apart")), "join_named",
-    )
-    one, other = (named.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("key", "group", "set", "before", "apart")]) for side in "ab")
+    # What is still apart: members of a list outside the group of its first entry, with all others that aren't in their group.
+    named = lists.where("members > 2").join(about.select("key", "n", "few"), "key")
+    named = named.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("group", F.coalesce("component", "key")).drop("component")
+    named = named.join(groups.select(F.col("node").alias("first"), F.col("component").alias("first_group")), "first", "left")
+    named = saved(named.select("shingle", "key", "n", "few", "before", "group", (F.col("group") != F.coalesce("first_group", "first")).alias("apart")), "join_named")
+    one, other = (named.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in named.columns[1:]]) for side in "ab")
     new = (F.col("group_a") != F.col("group_b")) & (~F.col("apart_b") | (F.col("key_a") < F.col("key_b")))
     # A pair that has an entry in common before this one has met there.
-    met = one.where("apart_a").join(other, "shingle").where(new & may_be_similar(F.col("set_a"), F.col("set_b"), percent) & ~F.arrays_overlap("before_a", "before_b"))
-    more = checked(met.select(F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b")).distinct(), sets, percent)
+    met = one.where("apart_a").join(other, "shingle").where(new & ~F.arrays_overlap("before_a", "before_b") & may_be_similar("n_a", "n_b", "few_a", "few_b", percent))
+    more = checked(met.select(F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b")).distinct(), about, sets, percent)
     groups = connected_components(links.union(more))
 
     keyed = reps.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("group", F.coalesce("component", "key"))
