@@ -10,7 +10,7 @@ from functools import lru_cache
 import numpy as np
 
 # Words whose ids a worker process remembers, at most; texts repeat most of their words.
-KNOWN_WORDS = 100_000
+KNOWN_WORDS = 300_000
 # Stands between words that are encoded together; words that hold it are encoded alone.
 PARTING = "\x01"
 MARKS = (b".", b",", b";", b":", b"!", b"?")
