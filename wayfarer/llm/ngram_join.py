@@ -266,9 +266,11 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     frequent = spark.sparkContext.broadcast(ranking(counts))
     about = saved(sets.mapInArrow(described_sets, "key long, n long, few array<long>, many array<long>"), "join_about")
     entries = saved(sets.mapInArrow(candidate_lists(percent, frequent), "shingle long, key long, before array<long>"), "join_entries")
-    first = entries.groupBy("shingle").agg(F.min("key").alias("first"), F.count("*").alias("members")).where("members > 1")
-    lists = saved(entries.join(first, "shingle").where("key <> first"), "join_lists")
-    links = saved(checked(lists.select(F.col("key").alias("a"), F.col("first").alias("b")).distinct(), about, sets, percent), "join_links")
+    # A pair that has an entry in common before this one meets there, as every pair does somewhere.
+    first = entries.groupBy("shingle").agg(F.min(F.struct("key", "before")).alias("least"), F.count("*").alias("members")).where("members > 1")
+    lists = entries.join(first, "shingle").select("shingle", "key", "before", F.col("least.key").alias("first"), "members", F.arrays_overlap("before", "least.before").alias("met"))
+    lists = saved(lists.where("key <> first"), "join_lists")
+    links = saved(checked(lists.where("not met").select(F.col("key").alias("a"), F.col("first").alias("b")).distinct(), about, sets, percent), "join_links")
     groups = connected_components(links)
 
     # What is still apart: members of a list outside the group of its first entry, with all others that aren't in their group.
@@ -278,7 +280,6 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     named = saved(named.select("shingle", "key", "n", "few", "before", "group", (F.col("group") != F.coalesce("first_group", "first")).alias("apart")), "join_named")
     one, other = (named.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in named.columns[1:]]) for side in "ab")
     new = (F.col("group_a") != F.col("group_b")) & (~F.col("apart_b") | (F.col("key_a") < F.col("key_b")))
-    # A pair that has an entry in common before this one has met there.
     met = one.where("apart_a").join(other, "shingle").where(new & ~F.arrays_overlap("before_a", "before_b") & may_be_similar("n_a", "n_b", "few_a", "few_b", percent))
     more = checked(met.select(F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b")).distinct(), about, sets, percent)
     groups = connected_components(links.union(more))
