@@ -116,3 +116,9 @@ def test_links_are_found_where_all_vectors_of_a_label_are_alike(spark):
     assert all(got[5000 + i] == got[i] for i in range(300))
     cosines = vectors[:1000] @ vectors[:1000].T
     assert vector_groups.passes_needed(400_000, 0.98, cosines=cosines) > 3 * vector_groups.passes_needed(400_000, 0.98)
+
+
+def test_repeated_query_rows_are_one_query(spark):
+    rows = [(i, [i % 7, i]) for i in range(60)] + [(20, [6, 20])] * 3
+    search = lambda found: sorted(map(tuple, top_k.top_k(spark.createDataFrame(found, "id long, weights array<long>"), F.col("id") == 20, k=5).collect()))
+    assert search(rows) == search(rows[:60]) and len(search(rows)) == 5

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -72,6 +73,22 @@ def test_archive_derivatives_refer_to_their_response(spark):
     assert b"http-header-X-Own: a b" in bytes(got["metadata"].record) and got["metadata"].block_digest in bytes(got["metadata"].record).decode()
 
 
+def test_damaged_responses_leave_the_rest_of_an_archive_whole(spark):
+    page = "<p>Grüße</p>".encode()
+    packed, raw = gzip.compress(page * 3000), zlib.compressobj(wbits=-15)
+    raw = raw.compress(page) + raw.flush()
+    bodies = [
+        ("charset=undefined", "identity", page), ("charset=idna", "identity", page), ("charset=utf-8", "gzip", packed[:60] + b"\0" * 20 + packed[80:]), ("charset=utf-8", "deflate", raw),
+        ("charset=utf-8", "deflate", zlib.compress(page)), ("charset=utf-8", "br", b"\x8b\x02\x80abc"), ("charset=utf-8", "gzip", gzip.compress(page) * 2), ("charset=utf-8", "gzip", page),
+    ]
+    rows = []
+    for i, (charset, encoding, body) in enumerate(bodies):
+        http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; {charset}\r\nContent-Encoding: {encoding}\r\n\r\n".encode() + body
+        rows.append((i, bytearray(f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:{i}>\r\nContent-Length: {'²' if i == 0 else len(http)}\r\n\r\n".encode() + http)))
+    got = {r.record_no: bytes(r.record).partition(b"\r\n\r\n")[2].strip().decode() for r in warc.derive_records(spark.createDataFrame(rows, "record_no long, record binary")).collect() if r.warc_type == "conversion"}
+    assert [got[i].splitlines()[:1] for i in (0, 1, 3, 4, 6, 7)] == [["Grüße"]] * 6 and got[5] == "" and len(got) == len(bodies)
+
+
 def test_licences_are_found_when_edited_and_not_in_scattered_words(spark):
     filler = " ".join(f"word{i} the under of" for i in range(200))
     rows = [

@@ -237,7 +237,7 @@ def added_spans(field: Field, texts: list[str | None], base: list[list[Span]]) -
 
 
 def train(docs: DataFrame) -> Field:
-    """A field learnt from up to ``SAMPLE`` documents that have words with digits or at signs, chosen by a hash of the text."""
+    """A field learnt from up to ``SAMPLE`` documents that have words with digits or at signs, chosen by a hash."""
 
     def described(batches):
         for part, texts in in_groups(batches):
@@ -250,7 +250,11 @@ def train(docs: DataFrame) -> Field:
             columns = list(zip(*rows)) or [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64()] + [pa.binary()] * 4)], ["place", "features", "near", "far", "labels"])
 
-    texts = docs.where(F.col("text").rlike("[0-9@]")).select("text")
+    texts = docs.where(F.col("text").rlike("[0-9@]")).select("doc_id", "text")
+    # Of many documents only a share is looked at, twice as many as needed.
+    share = 2 * SAMPLE / max(texts.count(), 1)
+    if share < 1:
+        texts = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < int(share * (1 << 30)))
     rows = texts.mapInArrow(described, "place long, features binary, near binary, far binary, labels binary")
     sample = rows.orderBy(F.xxhash64("place"), "place", "features").limit(SAMPLE).collect()
     parts: list[list[np.ndarray]] = [[], [], [], []]

@@ -96,11 +96,12 @@ def top_k(rows: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     ``rows`` has ``id`` (long) and ``weights`` (array of long); ``is_query``
     picks the queries among them. A query's own row is no candidate. Rows with
     null weights take no part, and rows are compared with rows of equally many
-    weights. With fewer than ``k`` candidates all are returned.
+    weights. With fewer than ``k`` candidates all are returned. An ``id`` that
+    several rows share is one query, by the smallest of their weights.
     """
     usable = rows.where(F.col("weights").isNotNull())
     shape = "ids binary, width int, weights binary"
-    asked = usable.where(is_query)
+    asked = usable.where(is_query).groupBy("id").agg(F.min("weights").alias("weights"))
     total, queries = usable.count(), asked.count()
     # Pairs of blocks, not of rows: candidate blocks are dealt out over the tasks, query blocks go to each of them.
     tasks = 4 * -(-max(total, 1) // BLOCK_ROWS)

@@ -32,7 +32,7 @@ FOLDS = 5
 
 def held_out(doc_id: Column) -> Column:
     """Whether a document belongs to the part that no model learns from."""
-    return F.crc32(doc_id.cast("string").cast("binary")) % FOLDS == 0
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % FOLDS == 0, F.lit(False))
 
 
 def whole_text() -> Column:

@@ -9,7 +9,6 @@ identifier and keep its address, date and digests.
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import re
 import uuid
@@ -35,6 +34,28 @@ def digest(block: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
 
 
+def inflated(body: bytes, encoding: str) -> bytes:
+    """The decoded body, as far as it isn't damaged; nothing for encodings that can't be read here."""
+    if encoding in ("", "identity"):
+        return body
+    if encoding not in ("gzip", "x-gzip", "deflate"):
+        return b""
+    # Servers send deflated bodies with and without a header, and at times plain ones.
+    for window in (47, -15):
+        decoder, out = zlib.decompressobj(window), b""
+        try:
+            for at in range(0, len(body), 4096):
+                out += decoder.decompress(body[at : at + 4096])
+                while decoder.eof and decoder.unused_data[:2] == b"\x1f\x8b":  # gzip members follow each other
+                    rest, decoder = decoder.unused_data, zlib.decompressobj(window)
+                    out += decoder.decompress(rest)
+        except zlib.error:
+            pass
+        if out:
+            return out
+    return b"" if body[:2] == b"\x1f\x8b" else body
+
+
 def body_of(message: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     """Status line, headers and decoded body of an HTTP response; a damaged encoding leaves the body as far as it goes."""
     head, _, body = message.partition(b"\r\n\r\n")
@@ -50,11 +71,8 @@ def body_of(message: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
             if not length:
                 break
         body = whole
-    if named.get("content-encoding") in ("gzip", "x-gzip", "deflate"):
-        try:
-            body = gzip.decompress(body) if "gzip" in named["content-encoding"] else zlib.decompress(body)
-        except (OSError, EOFError, zlib.error):
-            body = zlib.decompressobj(47).decompress(body) if body[:2] == b"\x1f\x8b" else body
+    for encoding in reversed(named.get("content-encoding", "identity").split(",")):
+        body = inflated(body, encoding.strip())
     return status.decode("utf-8", "replace"), headers, body
 
 
@@ -65,7 +83,7 @@ def plain_text(body: bytes, content_type: str) -> str:
     charset = CHARSET.search(content_type.encode()) or CHARSET.search(body[:2048])
     try:
         text = body.decode(charset[1].decode() if charset else "utf-8", "replace")
-    except LookupError:
+    except (LookupError, UnicodeError):
         text = body.decode("utf-8", "replace")
     if "html" not in content_type:
         return text
@@ -97,7 +115,7 @@ def derived_from(record: bytes | None) -> list[dict[str, object]]:
     if not parted or not head.startswith(b"WARC/") or source.get("warc-type") != "response":
         return []
     length = source.get("content-length", "")
-    message = rest[: int(length)] if length.isdigit() else rest
+    message = rest[: int(length)] if re.fullmatch("[0-9]{1,18}", length) else rest
     status, headers, body = body_of(message)
     content_type = next((value for name, value in headers if name.lower() == "content-type"), "text/html").lower()
     known = [("http-status", status), *((f"http-header-{name}", value) for name, value in headers)]
