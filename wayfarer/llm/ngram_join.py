@@ -42,7 +42,7 @@ PARTS = 64
 # Of the entries before its own, so many stand beside each entry of a candidate.
 BEFORE = 2
 # Parity bits of a set: those that go with its entries, and those that pairs are told apart by.
-FEW_BITS, MANY_BITS = 256, 2048
+FEW_BITS, MANY_BITS = 1024, 2048
 
 
 def needed(n: np.ndarray | int, percent: int):
