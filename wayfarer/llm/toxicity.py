@@ -2,16 +2,22 @@
 
 A linear model adds up the weights of single words. A factorization machine
 also learns how pairs of terms act together, so an insult beside the mention of
-a group can weigh more than either alone. Terms are hashed, those most tied to
-the label are selected, and the machine is trained on a bounded sample of the
-labelled texts; every text is then scored as a whole.
+a group can weigh more than either alone. Terms are hashed, and those tied to
+the label are selected, be it alone or only beside another term. The machine is
+trained on a bounded sample of the labelled texts; every text is then scored as
+a whole.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+from statistics import NormalDist
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import FMClassifier
-from pyspark.ml.feature import HashingTF, RegexTokenizer, UnivariateFeatureSelector
+from pyspark.ml.feature import HashingTF, RegexTokenizer, UnivariateFeatureSelector, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +32,8 @@ HASHED_TERMS = 1 << 18
 CHANCE = 0.05
 # Where too few labels tell this, it keeps so many of the most telling ones.
 FEWEST_TERMS = 16
+# Pairs are sought among so many of the most common words of the training texts, and so many of the most telling ones are kept.
+PAIRED_WORDS, MOST_PAIRS = 1024, 32
 # One in so many documents is held out of training.
 FOLDS = 5
 
@@ -39,6 +47,37 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit("")).alias("text")
 
 
+def telling_pairs(words: list[str]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Those of ``words`` that tell the label only together, from rows of ``words, label`` in one partition.
+
+    Two words belong together if both in one text change the share of toxic
+    texts by more than the sum of what each does alone, and by no chance.
+    """
+    places, n = {word: i for i, word in enumerate(words)}, len(words)
+
+    def found(batches):
+        texts, toxic = np.zeros((n + 1, n + 1)), np.zeros((n + 1, n + 1))  # the last place stands for any text
+        for batch in batches:
+            held = np.zeros((batch.num_rows, n + 1), np.float32)
+            held[:, n] = 1
+            for row, own in zip(held, batch.column("words").to_pylist()):
+                row[[places[word] for word in own if word in places]] = 1
+            texts += held.T @ held
+            bad = held[batch.column("label").to_numpy() > 0]
+            toxic += bad.T @ bad
+        contrast, spread = np.zeros((n, n)), np.zeros((n, n))
+        for sign, count in ((1, lambda t: t[:n, :n]), (-1, lambda t: t[:n, n:] - t[:n, :n]), (-1, lambda t: t[n:, :n] - t[:n, :n]), (1, lambda t: t[n, n] - t[:n, n:] - t[n:, :n] + t[:n, :n])):
+            share = (count(toxic) + 0.5) / (count(texts) + 1)
+            contrast += sign * share
+            spread += share * (1 - share) / (count(texts) + 1)
+        surprise = np.triu(abs(contrast) / np.sqrt(spread), 1)
+        best = np.argsort(-surprise, axis=None, kind="stable")[:MOST_PAIRS]
+        best = best[surprise.flat[best] > NormalDist().inv_cdf(1 - CHANCE / max(2, n * (n - 1)))]
+        yield pa.RecordBatch.from_arrays([pa.array([words[i] for i in np.unique(np.unravel_index(best, (n, n)))], pa.string())], ["word"])
+
+    return found
+
+
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> PipelineModel | None:
     """A model of ``labels`` (``doc_id, toxic``), learnt from the text of ``docs`` alone.
 
@@ -57,7 +96,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
         HashingTF(inputCol="words", outputCol="terms", numFeatures=HASHED_TERMS, binary=True),
     ]
     hashed = PipelineModel(stages=terms)
-    sample = saved(hashed.transform(texts).select("terms", "label"), "toxicity_sample")
+    sample = saved(hashed.transform(texts).select("terms", F.array_distinct("words").alias("words"), "label"), "toxicity_sample")
     if sample.select("label").distinct().count() < 2:
         return None
     sample = sample.coalesce(4)
@@ -66,8 +105,13 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
     telling = select.setSelectionThreshold(CHANCE).fit(sample)
     if len(telling.selectedFeatures) < FEWEST_TERMS:
         telling = select.setSelectionMode("numTopFeatures").setSelectionThreshold(FEWEST_TERMS).fit(sample)
-    machine = FMClassifier(factorSize=4, maxIter=100, stepSize=0.1, regParam=1e-3, seed=1).fit(telling.transform(sample))
-    return PipelineModel(stages=[*terms, telling, machine])
+    # Copies of a text say nothing more of how its words act together.
+    different = sample.select("words", "label").distinct()
+    common = different.select(F.explode("words").alias("word")).groupBy("word").count().orderBy(F.desc("count"), "word").limit(PAIRED_WORDS)
+    paired = different.coalesce(1).mapInArrow(telling_pairs([r.word for r in common.collect()]), "word string").collect()
+    chosen = VectorSlicer(inputCol="terms", outputCol="features", indices=sorted({*telling.selectedFeatures, *(terms[1].indexOf(r.word) for r in paired)}))
+    machine = FMClassifier(factorSize=4, maxIter=100, stepSize=0.1, regParam=1e-3, seed=1).fit(chosen.transform(sample))
+    return PipelineModel(stages=[*terms, chosen, machine])
 
 
 def with_score(texts: DataFrame, model: PipelineModel | None) -> DataFrame:
