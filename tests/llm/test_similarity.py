@@ -118,6 +118,20 @@ def test_links_are_found_where_all_vectors_of_a_label_are_alike(spark):
     assert vector_groups.passes_needed(400_000, 0.98, cosines=cosines) > 3 * vector_groups.passes_needed(400_000, 0.98)
 
 
+def test_sorted_passes_find_the_links_of_small_and_large_labels(spark, monkeypatch):
+    """Nothing is compared in full here: each pair just similar enough is found by neighbours in a pass."""
+    monkeypatch.setattr(vector_groups, "all_links", lambda similarity: lambda cell: cell.select([]).append_column("a", cell["id"]).append_column("b", cell["id"]))
+    rows, pairs = [], []
+    for label, (crowd, near) in enumerate([(20, 10), (200, 100), (200, 100), (3000, 500)]):
+        first = len(rows)
+        vectors = alike_vectors(crowd, near, 0.05)
+        rows += [(first + i, v, label) for i, v in enumerate(vectors.tolist())]
+        pairs += [(first + i, first + crowd + i) for i in range(near)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    got = {r.vec_id: (r.component_id, r.n_links) for r in vector_groups.similar_vectors(table).collect()}
+    assert all(got[a] == got[b] == (a, 1) for a, b in pairs)
+
+
 def test_repeated_query_rows_are_one_query(spark):
     rows = [(i, [i % 7, i]) for i in range(60)] + [(20, [6, 20])] * 3
     search = lambda found: sorted(map(tuple, top_k.top_k(spark.createDataFrame(found, "id long, weights array<long>"), F.col("id") == 20, k=5).collect()))
