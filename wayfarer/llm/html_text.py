@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Collection, Iterable, Iterator
 
 import pyarrow as pa
@@ -25,9 +26,11 @@ MIN_PAGES, MIN_SHARE = 10, 0.01
 # Blocks of fewer characters recur in articles as well, so they must be on more than this share.
 SHORT, MOST = 200, 0.5
 
+# What stands in a tag: it ends at the first > that isn't in a quoted value, and at the end of the page at the latest.
+INSIDE = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|textarea|template|noscript|iframe|svg|select)\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S | re.I)
+    rf"""<!--.*?(?:-->|\Z)|<(script|style|textarea|template|noscript|iframe|svg|select)\b{INSIDE}(?:>|\Z).*?(?:</\1\b[^>]*+(?:>|\Z)|\Z)"""
+    rf"""|<(/?)([a-z][a-z0-9:-]*+)({INSIDE})(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""", re.S | re.I)
 ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements within a line of text; all others begin and end a block.
@@ -107,7 +110,7 @@ def parse(page: str | None) -> tuple[list[Element], list[tuple[int, str, Element
     """Elements of a page in the order they begin, and its text as ``(block, text, element)``."""
     root = Element("html", None, "")
     elements, texts, stack, block, at = [root], [], [root], 0, 0
-    page = page or ""
+    page, unended = page or "", Counter()
 
     def text(upto: int) -> None:
         if upto > at:
@@ -117,6 +120,10 @@ def parse(page: str | None) -> tuple[list[Element], list[tuple[int, str, Element
                 stack[-1].parts.append(" ".join(words.split()))
                 stack[-1].own_length += len(stack[-1].parts[-1])
 
+    def end() -> None:
+        unended[stack[-1].tag] -= 1
+        stack.pop().end()
+
     for found in MARKUP.finditer(page):
         text(found.start())
         at = found.end()
@@ -126,25 +133,26 @@ def parse(page: str | None) -> tuple[list[Element], list[tuple[int, str, Element
         if tag not in INLINE:
             block += 1
         if found[2]:
-            if any(e.tag == tag for e in stack[1:]):
+            if unended[tag]:
                 while stack[-1].tag != tag:
-                    stack.pop().end()
-                stack.pop().end()
+                    end()
+                end()
             continue
         if tag == "br":
             texts.append((block, " ", stack[-1]))
         if tag in VOID or tag in ("html", "body"):
             continue
         ended = ENDS.get(tag, () if tag in INLINE else ("p",))
-        for depth in range(len(stack) - 1, 0, -1):
+        for depth in range(len(stack) - 1, 0, -1) if any(unended[t] for t in ended) else ():
             if stack[depth].tag in ended:
                 while len(stack) > depth:
-                    stack.pop().end()
+                    end()
             elif stack[depth].tag in CONTAINERS:
                 break
         element = Element(tag, stack[-1], found[4])
         elements.append(element)
         stack.append(element)
+        unended[tag] += 1
     text(len(page))
     while stack:
         stack.pop().end()
@@ -183,18 +191,18 @@ def text_of(elements: list[Element], texts: list[tuple[int, str, Element]], temp
 
 
 def subtrees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``page_id, host, page, subtree`` for the blocks of each page; ``page`` is the hash of its text and listed as well.
+    """``key, host, page, subtree`` for the blocks of each page; ``page`` is the hash of its text and listed as well.
 
     Elements that aren't part of an article by their kind are left out whole, so neither they nor what lies within them are listed.
     """
     for batch in batches:
         rows = []
-        for page_id, host, page in zip(*(batch.column(c).to_pylist() for c in ("page_id", "host", "html"))):
+        for key, host, page in zip(*(batch.column(c).to_pylist() for c in ("key", "host", "html"))):
             elements, texts = parse(page)
             whole = hashed(text_of(elements, texts))
             found = {e.digest for e in elements[1:] if countable(e) and not e.aside and len(e.parts) > 1}
-            rows += [(page_id, host, whole, digest) for digest in [whole, *found]]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 4, (pa.int64(), pa.string(), pa.int64(), pa.int64()))], ["page_id", "host", "page", "subtree"])
+            rows += [(key, host, whole, digest) for digest in [whole, *found]]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 4, (pa.int64(), pa.string(), pa.int64(), pa.int64()))], ["key", "host", "page", "subtree"])
 
 
 def extracted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,14 +221,16 @@ def page_texts(pages: DataFrame) -> DataFrame:
     the page is stored often; repeated rows give repeated results.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
-    found = pages.select("page_id", host.alias("host"), "html").mapInArrow(subtrees, "page_id long, host string, page long, subtree long")
+    # Pages are told apart by what they hold, since some may lack an id or share one.
+    keyed = pages.select("page_id", "url", "html", host.alias("host"), F.xxhash64("html").alias("key"))
+    found = keyed.select("key", "host", "html").mapInArrow(subtrees, "key long, host string, page long, subtree long")
     totals = found.where("page = subtree").select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
     counts = found.where("page != subtree").select("host", "page", "subtree").distinct().groupBy("host", "subtree").agg(F.count("*").alias("on_pages"))
     recurring = counts.where(F.col("on_pages") >= MIN_PAGES).join(totals, "host").where(F.col("on_pages") >= F.col("pages") * MIN_SHARE)
     template = (
-        found.select("page_id", "host", "subtree").join(recurring.select("host", "subtree", (F.col("on_pages") > F.col("pages") * MOST).alias("most")), ["host", "subtree"])
-        .groupBy(F.col("page_id").alias("template_of"))  # at most a page's elements
+        found.select("key", "host", "subtree").join(recurring.select("host", "subtree", (F.col("on_pages") > F.col("pages") * MOST).alias("most")), ["host", "subtree"])
+        .groupBy("host", "key")  # at most a page's elements
         .agg(F.collect_set("subtree").alias("template"), F.collect_set(F.when(F.col("most"), F.col("subtree"))).alias("common"))
     )
-    joined = pages.select("page_id", "url", "html").join(template, F.col("page_id") == F.col("template_of"), "left")
+    joined = keyed.join(template, ["host", "key"], "left")
     return joined.select("page_id", "url", "html", "template", "common").mapInArrow(extracted, "page_id long, url string, text string")
