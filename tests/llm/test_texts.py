@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -23,6 +24,14 @@ def test_main_text_keeps_the_article_alone():
     assert html_text.main_text("a < b &lt; c") == "a < b < c"
 
 
+def test_broken_markup_leaves_no_markup_and_takes_no_long():
+    assert html_text.main_text('<p class="a"">One<p title="a > b">Two</p') == "One\nTwo"
+    begin = time.process_time()
+    for broken in ("<script ", "<a b='", "<div></i>", "<!", "</p", "<p><b>x"):
+        html_text.main_text(broken * (300_000 // len(broken)))
+    assert time.process_time() - begin < 30
+
+
 def test_wrappers_of_the_whole_page_are_no_asides():
     story = "<p>A story of some length</p>"
     for page in (
@@ -117,6 +126,22 @@ def test_a_notice_is_found_without_its_rarest_word():
     assert [n[:3] for n in licences.notices_in(text, {"MIT": ("Released under the MIT License.",)})][:1] == [("MIT", 0.8, 52)]
 
 
+def test_a_notice_counts_only_with_the_name_of_its_licence():
+    licence = {
+        "Released under the BSD License.": "BSD", "Released under the ISC License.": None,
+        "Licensed under CC BY-ND 4.0.": "CC-BY-ND-4.0", "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0", "Licensed under CC BY 5.0.": None,
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0",
+        "This work is licensed under the GNU Library General Public License, version 2.": None,
+        "This work is licensed under the GNU General Public License, version 3.0.": "GPL-3.0",
+        "This work is licensed under the GNU General Public License v2": "GPL-2.0",
+        "Licensed under the Apache License, Version 1.1.": None,
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 3.0 Unported License.": "CC-BY-NC-3.0",
+    }
+    for text, name in licence.items():
+        for around in ("", "some other words of the text "):
+            assert [n[0] for n in licences.notices_in(around + text + " " + around, licences.known_notices())] == [name] * (name is not None), text
+
+
 def test_patience_alignment_follows_order():
     assert licences.in_order([(0, 3), (1, 0), (2, 1), (3, 2)]) == [(1, 0), (2, 1), (3, 2)]
     assert licences.aligned("a b c d".split(), "x a c b d".split())[0] == (0, 1)
@@ -160,6 +185,16 @@ def test_toxicity_is_learnt_for_held_out_documents(spark):
     assert toxicity.train(docs, labels.where("toxic = 0")) is None and toxicity.score(docs.limit(2), None).count() == 2
 
 
+def test_toxicity_is_learnt_where_only_two_words_together_tell(spark):
+    """Each of the two made-up words is in half of the toxic and half of the clean texts."""
+    rnd = random.Random(6)
+    words = [f"w{i}" for i in range(300)]
+    rows = [(i, " ".join(rnd.choices(words, k=20) + ["plarn"] * (i // 2 % 2) + ["vosk"] * (i % 2)), int(i // 2 % 2 == i % 2)) for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    got = toxicity.score(docs, toxicity.train(docs, docs.select("doc_id", "toxic"))).where("held_out").collect()
+    assert np.mean([r.predicted == rows[r.doc_id][2] for r in got]) > 0.9
+
+
 def test_a_toxic_text_takes_no_clean_one_with_it(spark):
     """Clean texts stay beside a toxic one under the same id, or under none."""
     rnd = random.Random(2)

@@ -4,6 +4,10 @@ A template and a stretch of text are aligned at the words that occur once in
 each. The longest run of them that is in order on both sides stays as anchors,
 and the gaps between anchors are aligned in the same way, so edited and
 rewrapped notices are still covered while scattered common words are not.
+
+Notices of different licences often differ in their names alone. So the words
+that name the licence and its version are marked in short templates, as in
+``*MIT* License``, and must be found unchanged and next to each other.
 """
 
 from __future__ import annotations
@@ -23,30 +27,35 @@ WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 COVERAGE = 0.8
 # Templates of more words are whole licence texts, which are first placed by where most of their words say they begin.
 LONG = 100
-# Short notices by SPDX identifier.
+# Short notices by SPDX identifier. Words between asterisks name the licence.
 SENTENCES: dict[str, tuple[str, ...]] = {
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",),
+    "Apache-2.0": ("Licensed under the *Apache* License, Version *2.0*.",),
     "MIT": (
-        "Released under the MIT License.",
+        "Released under the *MIT* License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     ),
-    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3.",),
-    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2.",),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.",),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
-    "CC0-1.0": ("Released under CC0 1.0 into the public domain.",),
-    "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",),
+    "CC0-1.0": ("Released under *CC0 1.0* into the public domain.",),
+    "BSD": ("Released under the *BSD* License.", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",),
     "proprietary": ("All rights reserved.",),
+} | {
+    f"{code}-{version}": tuple(f"This work is licensed under the *GNU {kind}*{number}." for number in (f", version *{version.removesuffix('.0')}*", f" *v{version.removesuffix('.0')}*"))
+    for code, kind, versions in (
+        ("GPL", "General Public License", ("2.0", "3.0")), ("LGPL", "Lesser General Public License", ("2.1", "3.0")), ("AGPL", "Affero General Public License", ("3.0",)),
+    )
+    for version in versions
+} | {
+    f"CC-{code}-{version}": (f"Licensed under *CC {code} {version}*.",)
+    for version in ("4.0", "3.0", "2.5", "2.0")
+    for code in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 }
 GNU = (
-    "{0} is free software{1} you can redistribute it and/or modify it under the terms of the GNU {2} as published by "
-    "the Free Software Foundation{3} either version {4} of the License, or (at your option) any later version."
+    "{0} is free software{1} you can redistribute it and/or modify it under the terms of the *GNU {2}* as published by "
+    "the Free Software Foundation{3} either version *{4}* of the License, or (at your option) any later version."
 )
 # What files say of their licence where the licence itself asks for a certain wording.
 HEADERS: dict[str, tuple[str, ...]] = {
     "Apache-2.0": (
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
+        'Licensed under the *Apache* License, Version *2.0* (the "License"); you may not use this file except in compliance with the License. '
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ),
     "GPL-2.0": (GNU.format("This program", ";", "General Public License", ";", "2"),),
@@ -54,13 +63,13 @@ HEADERS: dict[str, tuple[str, ...]] = {
     "LGPL-2.1": (GNU.format("This library", ";", "Lesser General Public License", ";", "2.1"),),
     "LGPL-3.0": (GNU.format("This program", ":", "Lesser General Public License", ",", "3"),),
     "AGPL-3.0": (GNU.format("This program", ":", "Affero General Public License", ",", "3"),),
-    "MPL-1.1": ("The contents of this file are subject to the Mozilla Public License Version 1.1; you may not use this file except in compliance with the License.",),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",),
-    "EPL-2.0": ("This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",),
-    "BSL-1.0": ("Distributed under the Boost Software License, Version 1.0.",),
+    "MPL-1.1": ("The contents of this file are subject to the *Mozilla* Public License Version *1.1*; you may not use this file except in compliance with the License.",),
+    "MPL-2.0": ("This Source Code Form is subject to the terms of the *Mozilla* Public License, v. *2.0*. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",),
+    "EPL-2.0": ("This program and the accompanying materials are made available under the terms of the *Eclipse Public License 2.0* which is available at https://www.eclipse.org/legal/epl-2.0/",),
+    "BSL-1.0": ("Distributed under the *Boost* Software License, Version *1.0*.",),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
 } | {
-    f"CC-{code}-{version}": (f"This work is licensed under a Creative Commons {kind} {version} {scope} License.",)
+    f"CC-{code}-{version}": (f"This work is licensed under a *Creative Commons {kind} {version}* {scope} License.",)
     for version, scope in (("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic"))
     for code, kind in (
         ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC", "Attribution-NonCommercial"),
@@ -77,13 +86,26 @@ def known_notices() -> dict[str, tuple[str, ...]]:
 
 
 def words_of(text: str) -> list[str]:
-    return WORD.findall(text.lower())
+    """Words in lower case; version 2.0 is the same as version 2."""
+    return [word.removesuffix(".0") for word in WORD.findall(text.lower())]
 
 
 @cache
-def template_words(notice: str) -> tuple[list[str], Counter[str]]:
-    words = words_of(notice)
-    return words, Counter(words)
+def template_words(notice: str) -> tuple[list[str], Counter[str], list[range]]:
+    """A template's words, their counts, and the places of the names marked in it; whole licence texts have no marks."""
+    words, names, at = words_of(notice), [], 0
+    if len(words) <= LONG:
+        for i, part in enumerate(notice.split("*")):
+            begin, at = at, at + len(words_of(part))
+            if i % 2:
+                names.append(range(begin, at))
+    return words, Counter(words), names
+
+
+def named(names: list[range], pairs: list[tuple[int, int]]) -> bool:
+    """Whether the words of each name are aligned with as many words in a row."""
+    there = dict(pairs)
+    return all(name[0] in there and all(there.get(a) == there[name[0]] + i for i, a in enumerate(name)) for name in names)
 
 
 def in_order(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -150,9 +172,9 @@ def notices_in(text: str | None, templates: Mapping[str, tuple[str, ...]], cover
     found = []
     for licence, notices in templates.items():
         for notice in notices:
-            wanted, wanted_counts = template_words(notice)
+            wanted, wanted_counts, names = template_words(notice)
             # No alignment can cover more than the words that both hold.
-            if len(words) < coverage * len(wanted) or sum(min(n, counts[w]) for w, n in wanted_counts.items()) < coverage * len(wanted):
+            if any(wanted[a] not in counts for name in names for a in name) or len(words) < coverage * len(wanted) or sum(min(n, counts[w]) for w, n in wanted_counts.items()) < coverage * len(wanted):
                 continue
             if places is None:
                 places = {}
@@ -172,7 +194,7 @@ def notices_in(text: str | None, templates: Mapping[str, tuple[str, ...]], cover
                 before = wanted.index(word)
                 low = max(0, centre - before - spare)
                 pairs = aligned(wanted, words[low : centre - before + len(wanted) + spare])
-                if len(pairs) >= coverage * len(wanted):
+                if len(pairs) >= coverage * len(wanted) and named(names, pairs):
                     first, last = low + pairs[0][1], low + pairs[-1][1]
                     found.append((licence, len(pairs) / len(wanted), first, last + 1 - first, len(wanted)))
     kept: list[tuple[str, float, int, int]] = []
@@ -198,7 +220,8 @@ def scan_licences(docs: DataFrame, templates: Mapping[str, tuple[str, ...]] | No
 
     ``notices`` lists every notice in the whole text with its place in words;
     ``licence`` and ``coverage`` are those of the best covered one (the first
-    of equals) and null where there is none, as in null and empty texts. A
+    of equals) and null where there is none, as in null and empty texts. Words
+    between asterisks in a template of up to 100 words must be found as they are. A
     reservation of rights counts only where no licence is found, since most
     licence texts come with one.
     """
