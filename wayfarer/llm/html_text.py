@@ -221,8 +221,8 @@ def page_texts(pages: DataFrame) -> DataFrame:
     the page is stored often; repeated rows give repeated results.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
-    # Pages are told apart by what they hold, since some may lack an id or share one.
-    keyed = pages.select("page_id", "url", "html", host.alias("host"), F.xxhash64("html").alias("key"))
+    # Pages are told apart by all they hold, since some may lack an id or share one.
+    keyed = pages.select("page_id", "url", "html", host.alias("host"), F.xxhash64("page_id", "url", "html").alias("key"))
     found = keyed.select("key", "host", "html").mapInArrow(subtrees, "key long, host string, page long, subtree long")
     totals = found.where("page = subtree").select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
     counts = found.where("page != subtree").select("host", "page", "subtree").distinct().groupBy("host", "subtree").agg(F.count("*").alias("on_pages"))
