@@ -7,9 +7,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from wayfarer.schemas import ARRIVAL_SCHEMA
+from wayfarer.sources.arrivals import MissingColumnError
 from wayfarer.streaming import jobs as streams
 from tests.conftest import bag
 from tests.test_cleaning import arrivals
@@ -91,3 +93,14 @@ def test_most_visited_city_is_recomputed_as_records_arrive(spark, scratch):
         streams.most_visited_city(spark, landing, ports(spark), sink, ckpt)
         results.append(sorted((r.city, r.arrivals) for r in streams.sink_rows(spark, sink).collect()))
     assert results == [[("NEW YORK", 2)], [("LOS ANGELES", 3)]]
+
+
+def test_every_landed_file_must_have_all_columns(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    first, second = deliveries(spark)
+    first.coalesce(1).write.parquet(landing)
+    assert streams.arrival_stream(spark, landing).columns == first.columns
+    second.drop("depdate").coalesce(1).write.mode("append").parquet(landing)
+    first.coalesce(1).write.mode("append").parquet(landing)
+    with pytest.raises(MissingColumnError):
+        streams.arrival_stream(spark, landing)

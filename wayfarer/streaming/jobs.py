@@ -21,6 +21,7 @@ arrived since.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,10 +37,12 @@ from wayfarer.sources.arrivals import select_declared
 def arrival_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Arrival records as a stream over the Parquet files in ``landing``.
 
-    Raises MissingColumnError if the files there lack a declared column, which
-    the stream would read as nulls.
+    Raises MissingColumnError if any file there lacks a declared column, which
+    the stream would read as nulls. Only the files' footers are read for that.
     """
-    select_declared(spark.read.parquet(landing), ARRIVAL_COLUMNS)
+    files = spark.read.schema(ARRIVAL_SCHEMA).parquet(landing).inputFiles()
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(lambda file: select_declared(spark.read.parquet(file), ARRIVAL_COLUMNS), files))
     reader = spark.readStream.schema(ARRIVAL_SCHEMA)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
