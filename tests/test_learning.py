@@ -103,3 +103,16 @@ def test_bins_follow_the_number_of_levels(spark):
     rows = spark.range(1501).select(F.col("id").cast("string").alias("port_cat"), F.lit(1.0).alias("age"))
     features, bins = learning.encoder(rows, ["port"], ["age"])
     assert bins > 1501 and features.transform(rows).count() == 1501
+
+
+def test_training_rows_follow_their_number_and_put_few_levels_in_order(spark, monkeypatch):
+    rows = spark.range(400).coalesce(1).select(
+        (F.col("id") % 3).cast("string").alias("gender_cat"), (F.col("id") % 40).cast("string").alias("port_cat"), F.lit(1.0).alias("age"), (F.col("id") % 2).cast("double").alias("label"))
+    features, _ = learning.encoder(rows, ["gender", "port"], ["age"])
+    tasks = spark.sparkContext.defaultParallelism + 2
+    monkeypatch.setattr(learning, "TASK_ROWS", 400 // tasks + 0.5)
+    ready = learning.training_rows(rows, features, "label")
+    nominal = ready.schema["features"].metadata["ml_attr"]["attrs"]["nominal"]
+    assert [a["num_vals"] for a in nominal] == [learning.LEAST_LEVELS, 41]
+    assert ready.count() == 400 and ready.rdd.getNumPartitions() >= tasks
+    assert {tuple(r.features.toArray()) for r in ready.collect()} == {tuple(r.features.toArray()) for r in features.transform(rows).collect()}

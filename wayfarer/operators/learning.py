@@ -8,6 +8,8 @@ is stable across runs.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
@@ -17,8 +19,15 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayfarer.llm.saved import saved
+
 CATEGORICAL = ["i94cit", "i94res", "i94port", "gender", "i94mode"]
 HOLDOUT_MOD = 5
+# Inputs with fewer levels count as having so many. For those with up to 9, a forest that tells several
+# classes apart would weigh each row against every way to part the levels; for others it puts them in order.
+LEAST_LEVELS = 16
+# Training rows that a task holds in memory, at most about so many.
+TASK_ROWS = 1_000_000
 
 
 def trip_features(fact_all: DataFrame) -> DataFrame:
@@ -42,6 +51,21 @@ def encoder(rows: DataFrame, categorical: list[str], numeric: list[str]) -> tupl
     return PipelineModel(stages=[indexer, assembler]), max(32, most + 1)  # one more for unseen levels
 
 
+def training_rows(rows: DataFrame, features: PipelineModel, label: str) -> DataFrame:
+    """``features`` and ``label`` of ``rows``, written once and dealt evenly over tasks.
+
+    A forest reads its rows many times, so each task's share has to fit into
+    memory, however the files behind ``rows`` are cut.
+    """
+    vectors = features.transform(rows)
+    attributes = vectors.schema["features"].metadata["ml_attr"]
+    nominal = [{"idx": a["idx"], "name": a["name"], "num_vals": max(len(a["vals"]), LEAST_LEVELS)} for a in attributes["attrs"]["nominal"]]
+    levels = {"ml_attr": attributes | {"attrs": attributes["attrs"] | {"nominal": nominal}}}
+    written = saved(vectors.select(F.col("features").alias("features", metadata=levels), label), "training_rows")
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(written.count() / TASK_ROWS))
+    return written.repartition(tasks)
+
+
 def is_holdout(cicid):
     return cicid % HOLDOUT_MOD == 0
 
@@ -61,9 +85,10 @@ def predict_visa_category(fact_all: DataFrame, seed: int = 7) -> DataFrame:
     test = rows.where(is_holdout(F.col("cicid")) & F.col("i94visa").isNotNull())
     features, bins = encoder(train, CATEGORICAL, ["age", "stay"])
     forest = RandomForestClassifier(
-        featuresCol="features", labelCol="label", numTrees=20, maxDepth=8, maxBins=bins, seed=seed, subsamplingRate=0.8
+        featuresCol="features", labelCol="label", numTrees=20, maxDepth=8, maxBins=bins, seed=seed, subsamplingRate=0.8,
+        cacheNodeIds=True,
     )
-    scored = forest.fit(features.transform(train)).transform(features.transform(test))
+    scored = forest.fit(training_rows(train, features, "label")).transform(features.transform(test))
     return scored.select("cicid", F.col("i94visa").cast("int"), (F.col("prediction") + 1).cast("int").alias("predicted"))
 
 
