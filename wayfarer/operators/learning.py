@@ -104,8 +104,8 @@ def predict_stay_length(fact_all: DataFrame, seed: int = 7) -> DataFrame:
     train = rows.where(~is_holdout(F.col("cicid")))
     test = rows.where(is_holdout(F.col("cicid")))
     features, bins = encoder(train, [*CATEGORICAL, "visatype"], ["age"])
-    forest = RandomForestRegressor(featuresCol="features", labelCol="stay", numTrees=20, maxDepth=8, maxBins=bins, seed=seed)
-    scored = forest.fit(features.transform(train)).transform(features.transform(test))
+    forest = RandomForestRegressor(featuresCol="features", labelCol="stay", numTrees=20, maxDepth=8, maxBins=bins, seed=seed, cacheNodeIds=True)
+    scored = forest.fit(training_rows(train, features, "stay")).transform(features.transform(test))
     return scored.select("cicid", "visatype", F.col("stay").cast("bigint").alias("stay"), F.col("prediction").alias("predicted_stay"))
 
 
