@@ -123,6 +123,7 @@ def test_stay_model_trains_on_rows_dealt_by_their_number(spark, monkeypatch):
         F.col("id").alias("cicid"), F.lit(2).alias("i94visa"), F.lit("B2").alias("visatype"), (F.col("id") % 90).alias("i94bir"),
         *[F.lit("1").alias(c) for c in learning.CATEGORICAL], F.lit(20000).alias("arrdate"), (20000 + F.col("id") % 90).alias("depdate"))
     dealt, ready = [], learning.training_rows
+    monkeypatch.setattr(learning, "TASK_ROWS", 20)
     monkeypatch.setattr(learning, "training_rows", lambda *args: dealt.append(ready(*args)) or dealt[-1])
     assert learning.predict_stay_length(fact).count() == 40
     assert dealt[0].count() == 160 and dealt[0].rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism

@@ -52,18 +52,20 @@ def encoder(rows: DataFrame, categorical: list[str], numeric: list[str]) -> tupl
 
 
 def training_rows(rows: DataFrame, features: PipelineModel, label: str) -> DataFrame:
-    """``features`` and ``label`` of ``rows``, written once and dealt evenly over tasks.
+    """``features`` and ``label`` of ``rows``, written once.
 
     A forest reads its rows many times, so each task's share has to fit into
-    memory, however the files behind ``rows`` are cut.
+    memory: rows whose files make too few tasks are dealt over more.
     """
     vectors = features.transform(rows)
     attributes = vectors.schema["features"].metadata["ml_attr"]
     nominal = [{"idx": a["idx"], "name": a["name"], "num_vals": max(len(a["vals"]), LEAST_LEVELS)} for a in attributes["attrs"]["nominal"]]
     levels = {"ml_attr": attributes | {"attrs": attributes["attrs"] | {"nominal": nominal}}}
     written = saved(vectors.select(F.col("features").alias("features", metadata=levels), label), "training_rows")
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(written.count() / TASK_ROWS))
-    return written.repartition(tasks)
+    tasks = math.ceil(written.count() / TASK_ROWS)
+    if tasks <= written.rdd.getNumPartitions():
+        return written
+    return written.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, tasks))
 
 
 def is_holdout(cicid):
