@@ -114,8 +114,21 @@ def test_links_are_found_where_all_vectors_of_a_label_are_alike(spark):
     rows = spark.createDataFrame([(i, v, 1) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>, label int")
     got = {r.vec_id: r.component_id for r in vector_groups.similar_vectors(rows).collect()}
     assert all(got[5000 + i] == got[i] for i in range(300))
-    cosines = vectors[:1000] @ vectors[:1000].T
-    assert vector_groups.passes_needed(400_000, 0.98, cosines=cosines) > 3 * vector_groups.passes_needed(400_000, 0.98)
+    sides = np.sort((vectors @ np.random.default_rng(4).standard_normal((64, 60)) > 0) @ (1 << np.arange(59, -1, -1)))
+    planes = vector_groups.parting_planes(sides, np.zeros((len(sides), 1)))
+    assert len(planes) == len(sides) - 64
+    assert vector_groups.passes_needed(400_000, 0.98, planes=planes.max()) > 3 * vector_groups.passes_needed(400_000, 0.98)
+
+
+def test_every_vector_tells_how_many_planes_part_it_from_others():
+    """Three hundred vectors among 20,000 are alike: each of them needs more planes than nearly all others."""
+    vectors = np.concatenate([alike_vectors(300, 0, 0.97), alike_vectors(20_000, 0, 0.0)])
+    sides = (vectors @ np.random.default_rng(4).standard_normal((64, 60)) > 0) @ (1 << np.arange(59, -1, -1))
+    order = np.argsort(sides)
+    planes = dict(zip(order[32:-32].tolist(), vector_groups.parting_planes(sides[order], np.zeros((len(order), 1))).tolist()))
+    assert len(planes) == 20_300 - 64
+    spread = [planes[i] for i in planes if i >= 300]
+    assert np.median([planes[i] for i in planes if i < 300]) > np.quantile(spread, 0.95)
 
 
 def test_sorted_passes_find_the_links_of_small_and_large_labels(spark, monkeypatch):

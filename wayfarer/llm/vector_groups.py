@@ -6,9 +6,12 @@ share a long beginning of it and come to lie close together, so comparing each
 vector with a window of neighbours finds most links; other planes in the next
 pass find others. Linked vectors are united across the passes.
 
-Planes tell vectors apart only as far as these point different ways. A sample
-of each label tells how many passes it needs; the few labels whose vectors are
-too much alike for a reasonable number of passes are compared in full, in blocks.
+Planes tell vectors apart only as far as these point different ways. So every
+pass also notes, for each vector, how many planes parted it from the ends of its
+window: whatever lies on the same side of all of these was compared with it.
+Vectors whose passes don't yet add up to near certainty get more of them, and
+those that are too much alike for that are compared in full, in blocks. A link
+needs only one of its vectors to be certain, so only the others go on.
 
 A window is bounded, a crowd of similar vectors is not. So windows only settle
 which vectors belong together, and the links of each vector are then counted
@@ -36,36 +39,46 @@ WINDOW = 32
 PLANES = 60
 # A linked pair at the threshold may be missed by all passes with this probability.
 MISSED = 1e-6
-# Labels that need more passes than this, and than they have blocks, are compared in full.
+# Vectors that need more further passes than this, and than their label has blocks, are compared in full.
 MOST_PASSES = 32
 # They are compared in blocks of about so many vectors.
 FULL_BLOCK = 2048
-# Vectors of a label that tell how alike its vectors are: about so many.
-SAMPLE = 2000
 # Vectors of a component are compared in blocks of about so many.
 BLOCK = 256
 
 
-def passes_needed(rows: int, similarity: float, window: int = WINDOW, cosines: np.ndarray | None = None) -> int:
+def same_side(similarity: float) -> float:
+    """How likely two vectors of this cosine lie on the same side of a random plane."""
+    return 1 - math.acos(similarity) / math.pi
+
+
+def passes_needed(rows: int, similarity: float, window: int = WINDOW, planes: float | None = None) -> int:
     """Passes after which a pair just similar enough was within a window of each other in one of them, among ``rows`` vectors.
 
-    ``cosines`` has a row for each of some vectors with its cosines to a sample
-    of the others. Without it, planes are taken to halve the vectors.
+    ``planes`` is how many planes part a vector from the ends of its window.
+    Without it, planes are taken to halve the vectors.
     """
     if rows <= window + 1:
         return 1
-    same_side = 1 - math.acos(similarity) / math.pi
-    planes = max(1.0, math.log2(max(rows, 2) / window))
-    if cosines is not None:
-        # Pairs that are linked anyway don't part a pair: windows tie them together.
-        stay = np.where(cosines < similarity, 1 - np.arccos(np.clip(cosines, -1, 1)) / math.pi, 0)
-        together = stay**planes
-        while planes < PLANES and together.mean(axis=1).max(initial=0) * rows > window:
-            planes, together = planes + 1, together * stay
-    met = same_side**planes
+    if planes is None:
+        planes = 1 + math.log2(rows / window)
+    met = same_side(similarity) ** planes
     return math.ceil(math.log(MISSED) / math.log(1 - min(met, 0.9)))
 
 
+def parting_planes(sides: np.ndarray, groups: np.ndarray, window: int = WINDOW) -> np.ndarray:
+    """How many planes part each sorted vector from those ``window`` places before and after it.
+
+    More than ``PLANES`` if they lie on the same sides of all, 0 where its group
+    ends before. The first and last ``window`` vectors are left out.
+    """
+    differ = sides[window:] ^ sides[:-window]
+    # The exponent tells the first plane that differs; clearing bits after it keeps rounding from raising it.
+    planes = PLANES + 1 - np.frexp((differ & ~(differ >> 1)).astype(float))[1]
+    planes = np.where((groups[window:] == groups[:-window]).all(axis=1), planes, 0)
+    return np.maximum(planes[window:], planes[:-window])
+
+
 def units(vectors: pa.Array) -> np.ndarray:
     """Vectors as rows of length one; shorter ones are filled up with zeros."""
     sizes = pc.list_value_length(vectors).to_numpy(zero_copy_only=False)
@@ -75,27 +88,20 @@ def units(vectors: pa.Array) -> np.ndarray:
     return out / np.linalg.norm(out, axis=1)[:, None]
 
 
-def label_passes(similarity: float) -> Callable[[pa.Table], pa.Table]:
-    """``label, width, passes`` from a sample of a label's vectors."""
-
-    def measured(sample: pa.Table) -> pa.Table:
-        vectors = units(sample.column("vector").combine_chunks())
-        passes = passes_needed(sample.column("rows")[0].as_py(), similarity, cosines=vectors @ vectors.T)
-        return sample.select(["label", "width"]).slice(0, 1).append_column("passes", pa.array([passes], pa.int32()))
-
-    return measured
+def projected(turns: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Every vector once for each pass of its label, with the side of each plane it lies on; ``turns`` passes went before."""
 
+    def rows(batches):
+        for whole in batches:
+            passes = whole.column("passes").to_numpy()
+            for turn in range(passes.max(initial=0)):
+                batch = whole.filter(pa.array(passes > turn))
+                vectors = units(batch.column("vector"))
+                planes = np.random.default_rng([turns + turn, vectors.shape[1]]).standard_normal((vectors.shape[1], PLANES))
+                sides = (vectors @ planes > 0) @ (1 << np.arange(PLANES - 1, -1, -1, dtype=np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(sides), turn, np.int32)), *(batch.column(c) for c in ("label", "width")), pa.array(sides), *(batch.column(c) for c in ("id", "vector"))], ["turn", "label", "width", "sides", "id", "vector"])
 
-def projected(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every vector once for each pass of its label, with the side of each plane it lies on."""
-    for whole in batches:
-        passes = whole.column("passes").to_numpy()
-        for turn in range(passes.max(initial=0)):
-            batch = whole.filter(pa.array(passes > turn))
-            vectors = units(batch.column("vector"))
-            planes = np.random.default_rng([turn, vectors.shape[1]]).standard_normal((vectors.shape[1], PLANES))
-            sides = (vectors @ planes > 0) @ (1 << np.arange(PLANES - 1, -1, -1, dtype=np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(sides), turn, np.int32)), *(batch.column(c) for c in ("label", "width")), pa.array(sides), *(batch.column(c) for c in ("id", "vector"))], ["turn", "label", "width", "sides", "id", "vector"])
+    return rows
 
 
 def all_links(similarity: float) -> Callable[[pa.Table], pa.Table]:
@@ -137,23 +143,28 @@ def spanning(pairs: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def neighbours(similarity: float, window: int = WINDOW) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Links ``a, b`` between sorted vectors at most ``window`` places apart."""
+    """Links ``a, b`` between sorted vectors at most ``window`` places apart, and for each vector ``a`` the ``planes`` that part it from the ends of its window."""
 
     def rows(batches):
-        ids, groups, vectors = np.empty(0, np.int64), np.empty((0, 3), np.int64), np.empty((0, 0))
+        # Twice the window is held, so that each vector is seen once with both ends of its window.
+        held = 2 * window
+        ids, sides, groups, vectors = np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, 3), np.int64), np.empty((0, 0))
         for batch in batches:
             new = units(batch.column("vector"))
             width = max(new.shape[1], vectors.shape[1])
-            vectors = np.concatenate([np.pad(v, ((0, 0), (0, width - v.shape[1]))) for v in (vectors[-window:], new)])
-            groups = np.concatenate([groups[-window:], np.stack([batch.column(c).to_numpy().astype(np.int64) for c in ("turn", "label", "width")], axis=1)])
-            ids = np.concatenate([ids[-window:], batch.column("id").to_numpy()])
+            vectors = np.concatenate([np.pad(v, ((0, 0), (0, width - v.shape[1]))) for v in (vectors[-held:], new)])
+            groups = np.concatenate([groups[-held:], np.stack([batch.column(c).to_numpy().astype(np.int64) for c in ("turn", "label", "width")], axis=1)])
+            ids, sides = (np.concatenate([old[-held:], batch.column(c).to_numpy()]) for old, c in ((ids, "id"), (sides, "sides")))
             found = []
             for apart in range(1, min(window, len(ids) - 1) + 1):
                 near = np.einsum("ij,ij->i", vectors[apart:], vectors[:-apart]) >= similarity
                 near &= (groups[apart:] == groups[:-apart]).all(axis=1)
                 found += zip(ids[apart:][near].tolist(), ids[:-apart][near].tolist())
             links = spanning(found)
-            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([*(pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)), pa.nulls(len(links), pa.int32())], ["a", "b", "planes"])
+            planes = parting_planes(sides, groups, window)
+            seen = ids[window : window + len(planes)]
+            yield pa.RecordBatch.from_arrays([pa.array(seen), pa.nulls(len(seen), pa.int64()), pa.array(planes.astype(np.int32))], ["a", "b", "planes"])
 
     return rows
 
@@ -214,20 +225,31 @@ def similar_vectors(vectors: DataFrame, similarity: float = 0.98) -> DataFrame:
         F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.min("label").alias("label"), F.min_by("vector", "vec_id").alias("vector"))
     distinct = saved(distinct.withColumn("width", F.size("vector")), "vector_copies")
 
-    sizes = saved(distinct.groupBy("label", "width").agg(F.count("*").alias("rows")).where("rows > 1"), "vector_labels")
-    sample = distinct.join(broadcast_if_bounded(sizes), ["label", "width"]).where(F.pmod(F.xxhash64("id"), F.col("rows")) < SAMPLE)
-    needed = sample.select("label", "width", "rows", "vector").groupBy("label", "width").applyInArrow(label_passes(similarity), "label long, width int, passes int")
-    blocks = F.ceil(F.col("rows") / FULL_BLOCK)
-    plan = saved(sizes.join(needed, ["label", "width"], "left").select("label", "width", blocks.alias("blocks"), F.when(F.col("passes") <= F.greatest(blocks, F.lit(MOST_PASSES)), F.col("passes")).alias("passes")), "vector_plan")
-    planned = distinct.select("id", "label", "width", "vector").join(broadcast_if_bounded(plan), ["label", "width"])
-
+    first = F.udf(lambda rows: passes_needed(rows, similarity), "int")
+    plan = saved(distinct.groupBy("label", "width").agg(F.count("*").alias("rows")).where("rows > 1").withColumn("passes", first("rows")), "vector_plan")
+    left = distinct.select("id", "label", "width", "vector", F.lit(0.0).alias("missed"))
     order = ["turn", "label", "width", "sides", "id"]
-    passes = planned.where("passes is not null").mapInArrow(projected, f"turn int, label long, width int, sides long, id long, vector {kind}")
-    links = passes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(neighbours(similarity), "a long, b long")
-    full = planned.where("passes is null").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    links, turns = [], 0
+    # The first passes are as many as evenly spread vectors need, the second as many as the first ones showed to be missing.
+    for _ in range(2):
+        planned = left.join(broadcast_if_bounded(plan), ["label", "width"])
+        passes = planned.where("passes > 0").select("id", "label", "width", "vector", "passes").mapInArrow(projected(turns), f"turn int, label long, width int, sides long, id long, vector {kind}")
+        met = saved(passes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(neighbours(similarity), "a long, b long, planes int"), "vector_passes")
+        links.append(met.where("b is not null").select("a", "b"))
+        # The logarithm of how likely a link of the vector escaped all its passes.
+        escaped = F.log1p(-F.least(F.pow(F.lit(same_side(similarity)), "planes"), F.lit(1 - MISSED / 2)))
+        parted = met.where(f"b is null and planes <= {PLANES}").groupBy(F.col("a").alias("id")).agg(F.sum(escaped).alias("now"))
+        left = planned.join(parted, "id", "left").withColumn("missed", F.col("missed") + F.coalesce("now", F.lit(0.0))).where(F.col("missed") > math.log(MISSED))
+        more = F.ceil(F.col("passes") * (math.log(MISSED) - F.col("missed")) / F.col("now"))
+        bounded = F.when(more <= F.greatest(F.ceil(F.col("rows") / FULL_BLOCK), F.lit(MOST_PASSES)), more)
+        left = saved(left.select("id", "label", "width", "vector", "missed", bounded.cast("int").alias("more")), "vector_left")
+        turns += plan.agg(F.coalesce(F.max("passes"), F.lit(0))).first()[0]
+        plan = saved(left.groupBy("label", "width").agg(F.count("*").alias("rows"), F.max("more").alias("passes")).where("rows > 1"), "vector_plan")
+
+    full = left.join(broadcast_if_bounded(plan), ["label", "width"]).withColumn("blocks", F.ceil(F.col("rows") / FULL_BLOCK)).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
     full = full.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).where("blocks = 1 or block != with")
     full = full.select("label", "width", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "id", "vector")
-    links = links.union(full.groupBy("label", "width", "low", "high").applyInArrow(all_links(similarity), "a long, b long"))
+    links = links[0].union(links[1]).union(full.groupBy("label", "width", "low", "high").applyInArrow(all_links(similarity), "a long, b long"))
     groups = saved(connected_components(links), "vector_groups")
     groups = groups.union(groups.select("component", "component").distinct())
 
