@@ -158,6 +158,14 @@ def test_words_encode_as_whole_texts_do(vocabulary):
     assert ids.encode(texts) == [ids.ids(t) for t in texts]
 
 
+def test_words_with_accents_and_runs_of_marks_go_straight_to_the_model(vocabulary, monkeypatch):
+    ids = tokens.WordIds(vocabulary)
+    text = "Señalado,*** ÉTÉ. straße%%% plain?!, Œuvre ıĳ"
+    want = ids.ids(text)
+    monkeypatch.setattr(ids, "together", lambda words: iter([(word, b"") for word in words]))
+    assert ids.encode([text]) == [want]
+
+
 def test_packing_is_an_exact_round_trip(spark, vocabulary):
     rnd = random.Random(4)
     texts = [" ".join(rnd.choices(["alpha", "beta", "gamma", "xylophones"], k=rnd.choice([0, 3, 40, 300, 900, 2500]))) for _ in range(150)] + [None, "", "same", "same"]

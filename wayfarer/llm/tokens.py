@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import string
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -10,10 +12,15 @@ from functools import lru_cache
 import numpy as np
 
 # Words whose ids a worker process remembers, at most; texts repeat most of their words.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 800_000
 # Stands between words that are encoded together; words that hold it are encoded alone.
 PARTING = "\x01"
-MARKS = (b".", b",", b";", b":", b"!", b"?")
+MARKS = string.punctuation.encode()
+# Latin letters beyond ASCII that have one lower-case letter and no other way to write them.
+LATIN = re.compile("[a-zA-ZÀ-ÖØ-öø-įı-ſ]+")
+# Byte-level vocabularies write bytes without a printable character as the characters from 256 on.
+UNPRINTED = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(UNPRINTED)}
 
 
 class WordIds:
@@ -31,11 +38,14 @@ class WordIds:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
         one, two, both = (self.ids(text) for text in ("One,", "two.", " One, \n\ttwo. "))
-        self.by_word = both == one + two
+        run = self.ids("One,***") == self.ids("One") + self.ids(",***")
+        self.by_word = both == one + two and run
         # Whether words of ASCII letters reach the model as they are, in lower case.
         self.plain = self.ids("Understandably") == self.model_ids("understandably")
+        # Whether other Latin letters reach it as their lower-case bytes.
+        self.latin = self.plain and self.ids("ÉÑçøŒßŽ") == self.latin_ids("ÉÑçøŒßŽ")
         self.parting = np.frombuffer(self.ids(PARTING), "<u4")
-        self.marks = {mark: self.ids(mark.decode()) for mark in MARKS}
+        self.marks: dict[bytes, bytes] = {b"": b""}
 
     def ids(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -43,6 +53,18 @@ class WordIds:
     def model_ids(self, word: str) -> bytes:
         return array("I", [token.id for token in self.tokenizer.model.tokenize(word)]).tobytes()
 
+    def latin_ids(self, word: str) -> bytes:
+        return self.model_ids(word.lower().encode().decode("latin-1").translate(BYTE_LETTERS))
+
+    def marks_ids(self, marks: bytes) -> bytes:
+        """Ids of the marks that end a word; short runs of them are remembered."""
+        ids = self.marks.get(marks)
+        if ids is None:
+            ids = self.ids(marks.decode())
+            if len(marks) <= 4 and len(self.marks) < KNOWN_WORDS // 10:
+                self.marks[marks] = ids
+        return ids
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as 32-bit numbers of the machine's byte order (little-endian on all common ones); none for a null."""
         if not self.by_word or len(self.parting) != 1:
@@ -55,23 +77,26 @@ class WordIds:
         return [b"".join([found[w] if w in found else self.known[w] for w in words]) for words in split]
 
     def new_words(self, words: set[bytes]) -> dict[bytes, bytes]:
-        """Ids of words not met before. A mark after a letter or digit is a token of its own, so words are encoded without it."""
+        """Ids of words not met before. Marks after a letter or digit are tokens of their own, so words are encoded without them."""
         found: dict[bytes, bytes] = {}
         letters: dict[bytes, bytes] = {}
         others: dict[bytes, list[bytes]] = {}
         for word in words:
-            bare = word[:-1] if word[-1:] in self.marks and word[-2:-1].isalnum() else word
+            bare = word.rstrip(MARKS)
             if self.plain and bare.isalpha():
                 low = bare.lower()
                 ids = letters.get(low) or self.known.get(low)
                 if ids is None:
                     ids = letters[low] = self.model_ids(low.decode())
-                found[word] = ids if bare is word else ids + self.marks[word[-1:]]
+            elif self.latin and not bare.isascii() and LATIN.fullmatch(text := bare.decode()):
+                ids = self.known.get(bare) or self.latin_ids(text)
             else:
-                others.setdefault(bare, []).append(word)
+                others.setdefault(bare if bare[-1:].isalnum() else word, []).append(word)
+                continue
+            found[word] = ids if len(bare) == len(word) else ids + self.marks_ids(word[len(bare) :])
         for bare, ids in self.together([w for w in others if PARTING.encode() not in w]):
             for word in others[bare]:
-                found[word] = ids if word == bare else ids + self.marks[word[-1:]]
+                found[word] = ids + self.marks_ids(word[len(bare) :])
         return found | {w: self.ids(w.decode()) for w in words if PARTING.encode() in w}
 
     def together(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
