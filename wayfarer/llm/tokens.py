@@ -16,6 +16,7 @@ KNOWN_WORDS = 800_000
 # Stands between words that are encoded together; words that hold it are encoded alone.
 PARTING = "\x01"
 MARKS = string.punctuation.encode()
+STOPS = b".,;:!?"
 # Latin letters beyond ASCII that have one lower-case letter and no other way to write them.
 LATIN = re.compile("[a-zA-ZÀ-ÖØ-öø-įı-ſ]+")
 # Byte-level vocabularies write bytes without a printable character as the characters from 256 on.
@@ -91,7 +92,9 @@ class WordIds:
             elif self.latin and not bare.isascii() and LATIN.fullmatch(text := bare.decode()):
                 ids = self.known.get(bare) or self.latin_ids(text)
             else:
-                others.setdefault(bare if bare[-1:].isalnum() else word, []).append(word)
+                # Only one stop is taken off here: tokens such as <|endoftext|> end with marks of their own.
+                bare = word[:-1] if word[-1:] in STOPS and word[-2:-1].isalnum() else word
+                others.setdefault(bare, []).append(word)
                 continue
             found[word] = ids if len(bare) == len(word) else ids + self.marks_ids(word[len(bare) :])
         for bare, ids in self.together([w for w in others if PARTING.encode() not in w]):
