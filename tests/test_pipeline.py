@@ -100,6 +100,20 @@ def test_interrupted_merge_leaves_the_table_as_it_was(spark, scratch, monkeypatc
     assert bag(merges.upsert_arrivals(spark, delivered, path).collect()) == once
 
 
+def test_a_merge_combines_copies_in_tasks_of_limited_size(spark, scratch, monkeypatch):
+    plans, write = {}, merges.write_parts
+
+    def noted(df, target):
+        plans[os.path.basename(target)] = plan_text(df)
+        write(df, target)
+
+    monkeypatch.setattr(merges, "write_parts", noted)
+    assert merges.upsert_arrivals(spark, versions(spark), scratch).count() == 3
+    combined, dealt, read = plans["versions"].partition("REBALANCE_PARTITIONS_BY_COL")
+    assert dealt and combined.count("HashAggregate") == 2 and "Sort" not in combined
+    assert "Aggregate" not in read and "Sort" not in read
+
+
 def test_a_merge_of_one_row_leaves_the_files_of_other_parts_alone(spark, scratch):
     many = arrivals(spark, [{"cicid": float(i), "i94mon": 1.0, "dtadfile": "20160105"} for i in range(2000)])
     before = {f.rpartition("/")[0]: f for f in merges.upsert_arrivals(spark, many, scratch).inputFiles()}
