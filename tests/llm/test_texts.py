@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import gzip
+import json
 import os
 import random
+import subprocess
+import sys
 import time
 import zlib
 
@@ -212,3 +215,27 @@ def test_a_toxic_text_takes_no_clean_one_with_it(spark):
     others = [(i, f"{text} {n}") for i in (None, 1000) for n, text in enumerate(["w1 w2 w3", "w4 w5 w6", "w7 grobnik w8"])]
     kept = toxicity.without_toxic(spark.createDataFrame(rows + others, "doc_id long, text string"), labels).collect()
     assert sorted(r.text for r in kept if r.doc_id in (None, 1000)) == ["w1 w2 w3 0"] * 2 + ["w4 w5 w6 1"] * 2
+
+
+TRAINING = """
+import sys
+from pyspark.sql import SparkSession, functions as F
+from wayfarer.llm import toxicity
+conf = {"spark.master": "local[4]", "spark.ui.enabled": "false", "spark.sql.shuffle.partitions": "4", "spark.eventLog.enabled": "true", "spark.eventLog.dir": sys.argv[1], "spark.eventLog.compress": "false", "spark.eventLog.rolling.enabled": "false"}
+spark = SparkSession.builder.config(map=conf).getOrCreate()
+words = F.expr("transform(sequence(1, 200), i -> concat('w', pmod(xxhash64(id, i), 400000)))")
+docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.concat(F.array_join(words, " "), F.when(F.col("id") % 4 == 0, " grobnik").otherwise("")).alias("text"))
+assert toxicity.train(docs, docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))) is not None
+spark.stop()
+"""
+
+
+def test_toxicity_is_learnt_from_many_words_in_little_memory(scratch):
+    """Six thousand made-up texts hold 380,000 different words."""
+    events = os.path.join(scratch, "events")
+    os.makedirs(events)
+    subprocess.run([sys.executable, "-c", TRAINING, events], env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path), "TMPDIR": scratch}, check=True)
+    with open(os.path.join(events, os.listdir(events)[0])) as log:
+        ended = [e for e in map(json.loads, log) if e["Event"] == "SparkListenerTaskEnd"]
+    assert max(e["Task Metrics"]["Peak Execution Memory"] for e in ended) < 64 << 20
+    assert sum(e["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"] for e in ended) < 64 << 20

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import FMClassifier
-from pyspark.ml.feature import HashingTF, RegexTokenizer, UnivariateFeatureSelector, VectorSlicer
+from pyspark.ml.feature import HashingTF, RegexTokenizer, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,6 +78,27 @@ def telling_pairs(words: list[str]) -> Callable[[Iterable[pa.RecordBatch]], Iter
     return found
 
 
+def telling_terms(sample: DataFrame) -> list[int]:
+    """Buckets of the terms that a chi-squared test ties to the label, from rows of ``terms, label``; the FEWEST_TERMS best where fewer pass.
+
+    Two counts for each term are all that the test needs, so its memory doesn't
+    grow with the number of texts.
+    """
+    texts, toxic = sample.agg(F.count("*"), F.sum("label")).first()
+    met = sample.select(F.explode(F.unwrap_udt("terms")["indices"]).alias("term"), "label")
+    # Terms of no text fill up the list where texts have too few.
+    spare = sample.sparkSession.range(FEWEST_TERMS).select(F.col("id").cast("int").alias("term"), F.lit(None).cast("double").alias("label"))
+    counts = met.union(spare).groupBy("term").agg(F.count("label").cast("double").alias("held"), F.coalesce(F.sum("label"), F.lit(0.0)).alias("bad"))
+    # The Pearson statistic of a table of two by two; 0 for terms that all texts hold, or none.
+    apart = F.pow(F.col("bad") * texts - F.col("held") * toxic, F.lit(2)) * texts
+    tie = F.coalesce(F.try_divide(apart, F.col("held") * (texts - F.col("held")) * (toxic * (texts - toxic))), F.lit(0.0))
+    tied = saved(counts.select("term", tie.alias("tie")), "toxicity_terms")
+    telling = tied.where(F.col("tie") > NormalDist().inv_cdf(CHANCE / HASHED_TERMS / 2) ** 2).select("term").collect()
+    if len(telling) < FEWEST_TERMS:
+        telling = tied.orderBy(F.desc("tie"), "term").limit(FEWEST_TERMS).collect()
+    return [r.term for r in telling]
+
+
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> PipelineModel | None:
     """A model of ``labels`` (``doc_id, toxic``), learnt from the text of ``docs`` alone.
 
@@ -100,16 +121,12 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
     if sample.select("label").distinct().count() < 2:
         return None
     sample = sample.coalesce(4)
-    select = UnivariateFeatureSelector(featuresCol="terms", labelCol="label", outputCol="features", selectionMode="fwe")
-    select = select.setFeatureType("categorical").setLabelType("categorical")
-    telling = select.setSelectionThreshold(CHANCE).fit(sample)
-    if len(telling.selectedFeatures) < FEWEST_TERMS:
-        telling = select.setSelectionMode("numTopFeatures").setSelectionThreshold(FEWEST_TERMS).fit(sample)
+    telling = telling_terms(sample)
     # Copies of a text say nothing more of how its words act together.
     different = sample.select("words", "label").distinct()
     common = different.select(F.explode("words").alias("word")).groupBy("word").count().orderBy(F.desc("count"), "word").limit(PAIRED_WORDS)
     paired = different.coalesce(1).mapInArrow(telling_pairs([r.word for r in common.collect()]), "word string").collect()
-    chosen = VectorSlicer(inputCol="terms", outputCol="features", indices=sorted({*telling.selectedFeatures, *(terms[1].indexOf(r.word) for r in paired)}))
+    chosen = VectorSlicer(inputCol="terms", outputCol="features", indices=sorted({*telling, *(terms[1].indexOf(r.word) for r in paired)}))
     machine = FMClassifier(factorSize=4, maxIter=100, stepSize=0.1, regParam=1e-3, seed=1).fit(chosen.transform(sample))
     return PipelineModel(stages=[*terms, chosen, machine])
 
