@@ -104,3 +104,14 @@ def test_every_landed_file_must_have_all_columns(spark, scratch):
     first.coalesce(1).write.mode("append").parquet(landing)
     with pytest.raises(MissingColumnError):
         streams.arrival_stream(spark, landing)
+
+
+def test_dedup_compares_values_and_keeps_only_fingerprints(spark, scratch):
+    """Zero has one value whatever its sign, a null is told apart from its neighbour's, and the state holds 12 bytes a row."""
+    landing, sink, ckpt = (os.path.join(scratch, n) for n in ("landing", "sink", "ckpt"))
+    rows = arrivals(spark, [{"cicid": 1.0, "count": 0.0}, {"cicid": 1.0, "count": -0.0}, {"cicid": 2.0, "i94yr": 5.0}, {"cicid": 2.0, "i94mon": 5.0}])
+    rows.coalesce(1).write.parquet(landing)
+    streams.dedup_arrivals(spark, landing, sink, ckpt)
+    assert sorted(r.cicid for r in streams.sink_rows(spark, sink, ARRIVAL_SCHEMA).collect()) == [1.0, 2.0, 2.0]
+    state = spark.read.format("statestore").load(ckpt).select("key._fingerprint.*")
+    assert [kind for _, kind in state.dtypes] == ["bigint", "int"] and state.count() == 3

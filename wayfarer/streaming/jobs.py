@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wayfarer.functions.dates import day_number_to_date, yyyymmdd
-from wayfarer.operators.cleaning import LATE_FILING_DAYS, listed_port_codes
+from wayfarer.operators.cleaning import LATE_FILING_DAYS, listed_port_codes, row_fingerprint
 from wayfarer.operators.lookup import broadcast_if_bounded
 from wayfarer.schemas import ARRIVAL_COLUMNS, ARRIVAL_NAMES, ARRIVAL_SCHEMA
 from wayfarer.sources.arrivals import select_declared
@@ -79,19 +79,16 @@ def port_filter(spark: SparkSession, landing: str, ports: DataFrame, sink: str,
     return _append_files(kept, sink, checkpoint)
 
 
-def row_digest(cols: list[str]):
-    """SHA-256 of the row as JSON: equal rows (null equal to null) give equal digests, others differ."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256))
-
-
 def dedup_arrivals(spark: SparkSession, landing: str, sink: str, checkpoint: str, files_per_batch: int | None = None) -> StreamingQuery:
     """Append each distinct arrival row once, dropping identical copies seen in any earlier batch.
 
-    The deduplication state holds one 256-bit digest per distinct row, not the
-    rows themselves; differing versions of a record id are all kept.
+    The deduplication state holds one 96-bit fingerprint per distinct row, not the
+    rows themselves; differing versions of a record id are all kept. Spark refuses
+    to resume from a checkpoint whose state has keys of another kind, such as the
+    256-bit digests of earlier versions: start those streams anew, with a new sink.
     """
-    stream = arrival_stream(spark, landing, files_per_batch).withColumn("_digest", row_digest(ARRIVAL_NAMES))
-    return _append_files(stream.dropDuplicates(["_digest"]).drop("_digest"), sink, checkpoint)
+    stream = arrival_stream(spark, landing, files_per_batch).withColumn("_fingerprint", row_fingerprint(ARRIVAL_NAMES))
+    return _append_files(stream.dropDuplicates(["_fingerprint"]).drop("_fingerprint"), sink, checkpoint)
 
 
 def late_record_routing(spark: SparkSession, landing: str, main_sink: str, late_sink: str, checkpoint: str, files_per_batch: int | None = None) -> list[StreamingQuery]:
